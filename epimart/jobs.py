@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import mart, staging
+from .plans import audits, mart, staging
 from .sources.feeds import Feeds
 
 
@@ -20,7 +20,7 @@ class Warehouse:
         self.feeds = Feeds(spark, folder)
         self._staged: dict[str, DataFrame] | None = None
         self._dims: dict[str, DataFrame] | None = None
-        self._facts: dict[str, DataFrame] = {}
+        self._facts: dict[tuple[str, bool], DataFrame] = {}
 
     @property
     def staged(self) -> dict[str, DataFrame]:
@@ -34,19 +34,12 @@ class Warehouse:
             self._dims = mart.dimensions(self.spark, self.staged)
         return self._dims
 
-    def fact(self, name: str) -> DataFrame:
-        if name not in self._facts:
-            s, d = self.staged, self.dims
-            if name == "fact_cov_deaths_and_vaccines":
-                f = mart.fact_deaths_and_vaccines(s["cov_deaths_nation"], s["cov_deaths_yorkshire"], s["cov_vaccinations"], d)
-            elif name == "fact_cov_cases":
-                f = mart.fact_cases(s["cov_cases_reg_age_gen"], d)
-            elif name == "fact_regn_miscellaneous":
-                f = mart.fact_region_profile(s["ethnicity"], s["england_codes"], s["education"], d["dim_location"])
-            else:
-                raise KeyError(name)
-            self._facts[name] = f
-        return self._facts[name]
+    def fact(self, name: str, numbered: bool = True) -> DataFrame:
+        """A fact table by its mart name; ``numbered=False`` leaves out the id (cheaper, for checks and reports)."""
+        key = (name, numbered)
+        if key not in self._facts:
+            self._facts[key] = mart.build_fact(name, self.staged, self.dims, numbered)
+        return self._facts[key]
 
 
 # --- staging -----------------------------------------------------------------------------------------------------
@@ -134,3 +127,38 @@ def dim_region_education(spark: SparkSession, folder: str) -> DataFrame:
 def dim_region_ethnicity(spark: SparkSession, folder: str) -> DataFrame:
     w = Warehouse(spark, folder)
     return mart.dim_region_ethnicity(w.staged["england_codes"], w.staged["ethnicity"])
+
+
+# --- audits ------------------------------------------------------------------------------------------------------
+
+
+def _unnumbered_facts(w: Warehouse) -> dict[str, DataFrame]:
+    return {name: w.fact(name, numbered=False) for name in mart.FACT_TABLES}
+
+
+def row_count_audit(spark: SparkSession, folder: str) -> DataFrame:
+    w = Warehouse(spark, folder)
+    return audits.row_count_audit(
+        w.feeds.all(), w.staged, w.fact("fact_cov_deaths_and_vaccines", numbered=False),
+        w.fact("fact_cov_cases", numbered=False), w.dims["dim_location"],
+    )
+
+
+def duplicate_check(spark: SparkSession, folder: str) -> DataFrame:
+    w = Warehouse(spark, folder)
+    return audits.duplicate_verdicts(w.staged, _unnumbered_facts(w))
+
+
+def null_check(spark: SparkSession, folder: str) -> DataFrame:
+    w = Warehouse(spark, folder)
+    return audits.null_verdicts(w.staged, _unnumbered_facts(w))
+
+
+def integrity_check(spark: SparkSession, folder: str) -> DataFrame:
+    w = Warehouse(spark, folder)
+    return audits.integrity_verdicts(_unnumbered_facts(w), w.dims)
+
+
+def constraint_check(spark: SparkSession, folder: str) -> DataFrame:
+    w = Warehouse(spark, folder)
+    return audits.constraint_check(w.dims, {name: w.fact(name) for name in mart.FACT_TABLES})

@@ -103,12 +103,16 @@ def _numbered(df: DataFrame, order: list[str], name: str) -> DataFrame:
 
 
 def fact_deaths_and_vaccines(
-    deaths_nation: DataFrame, deaths_yorkshire: DataFrame, vaccinations: DataFrame, dims: dict[str, DataFrame]
+    deaths_nation: DataFrame,
+    deaths_yorkshire: DataFrame,
+    vaccinations: DataFrame,
+    dims: dict[str, DataFrame],
+    numbered: bool = True,
 ) -> DataFrame:
     """National and focus-authority deaths stacked with regional doses, keyed by date and location.
 
     Deaths rows carry 0 doses and dose rows 0 deaths; a NULL measure stays NULL. The three sources are stacked
-    first, so the dimensions are joined once.
+    first, so the dimensions are joined once. ``numbered=False`` skips the id (for checks that do not need it).
     """
     measures = {"newdeaths": IntegerType(), "firstdose": IntegerType(), "seconddose": IntegerType()}
     keys = ("reported_date", "areacode")
@@ -119,14 +123,18 @@ def fact_deaths_and_vaccines(
         measures,
     )
     keyed = resolve_dimension_keys(stacked, _lookups(dims, False), list(measures))
+    if not numbered:
+        return keyed
     order = ["dim_date_id", "dim_location_id", "newdeaths", "firstdose", "seconddose"]
     return _numbered(keyed, order, "fact_cov_deaths_and_vaccines_id")
 
 
-def fact_cases(cases: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+def fact_cases(cases: DataFrame, dims: dict[str, DataFrame], numbered: bool = True) -> DataFrame:
     """Daily male, female and total new cases per day, region and age band."""
     keyed = resolve_dimension_keys(cases, _lookups(dims, True), ["malecases", "femalecases"])
     keyed = keyed.withColumn("totalcases", F.col("malecases") + F.col("femalecases"))
+    if not numbered:
+        return keyed
     order = ["dim_date_id", "dim_location_id", "dim_agegrp_id", "malecases", "femalecases"]
     return _numbered(keyed, order, "fact_cov_cases_id")
 
@@ -156,7 +164,7 @@ def regional_ethnic_means(ethnicity: DataFrame, england_codes: DataFrame) -> Dat
 
 
 def fact_region_profile(
-    ethnicity: DataFrame, england_codes: DataFrame, education: DataFrame, dim_loc: DataFrame
+    ethnicity: DataFrame, england_codes: DataFrame, education: DataFrame, dim_loc: DataFrame, numbered: bool = True
 ) -> DataFrame:
     """Mean authority share per region and group, with the region's no-qualification and level-4 rates.
 
@@ -167,6 +175,8 @@ def fact_region_profile(
     edu = education.select(F.col("region").alias("_region"), "no_qual", "nqf4_above")
     j = means.join(loc, means["rgncd"] == loc["_code"], "inner").join(edu, F.col("_name") == F.col("_region"), "inner")
     rows = j.select("dim_location_id", "ethnicity", "ethnic_percent", "no_qual", "nqf4_above")
+    if not numbered:
+        return rows
     order = ["dim_location_id", "ethnicity", "ethnic_percent", "no_qual", "nqf4_above"]
     return _numbered(rows, order, "fact_regn_miscellaneous_id")
 
@@ -193,16 +203,22 @@ def dimensions(spark: SparkSession, staged: dict[str, DataFrame]) -> dict[str, D
     }
 
 
-def facts(staged: dict[str, DataFrame], dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    return {
-        "fact_cov_deaths_and_vaccines": fact_deaths_and_vaccines(
-            staged["cov_deaths_nation"], staged["cov_deaths_yorkshire"], staged["cov_vaccinations"], dims
-        ),
-        "fact_cov_cases": fact_cases(staged["cov_cases_reg_age_gen"], dims),
-        "fact_regn_miscellaneous": fact_region_profile(
-            staged["ethnicity"], staged["england_codes"], staged["education"], dims["dim_location"]
-        ),
-    }
+FACT_TABLES = ("fact_cov_deaths_and_vaccines", "fact_cov_cases", "fact_regn_miscellaneous")
+
+
+def build_fact(name: str, staged: dict[str, DataFrame], dims: dict[str, DataFrame], numbered: bool = True) -> DataFrame:
+    """One fact table by its mart name, from staging tables and dimensions."""
+    if name == "fact_cov_deaths_and_vaccines":
+        return fact_deaths_and_vaccines(
+            staged["cov_deaths_nation"], staged["cov_deaths_yorkshire"], staged["cov_vaccinations"], dims, numbered
+        )
+    if name == "fact_cov_cases":
+        return fact_cases(staged["cov_cases_reg_age_gen"], dims, numbered)
+    if name == "fact_regn_miscellaneous":
+        return fact_region_profile(
+            staged["ethnicity"], staged["england_codes"], staged["education"], dims["dim_location"], numbered
+        )
+    raise KeyError(name)
 
 
 # ---------------------------------------------------------------------------------------------------------------

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import audits, mart, staging
+from .plans import analytics, audits, feed_health, geography, mart, staging
 from .sources.feeds import Feeds
 
 
@@ -162,3 +162,123 @@ def integrity_check(spark: SparkSession, folder: str) -> DataFrame:
 def constraint_check(spark: SparkSession, folder: str) -> DataFrame:
     w = Warehouse(spark, folder)
     return audits.constraint_check(w.dims, {name: w.fact(name) for name in mart.FACT_TABLES})
+
+
+# --- feed health -------------------------------------------------------------------------------------------------
+
+
+def null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_health.feed_null_profile(Feeds(spark, folder).all())
+
+
+def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_health.repeated_rows(Feeds(spark, folder)["deaths_utla_feed"])
+
+
+def orphan_area_codes(spark: SparkSession, folder: str) -> DataFrame:
+    f = Feeds(spark, folder)
+    return feed_health.orphan_area_codes(f.all(), f["la_lookup"])
+
+
+def fact_row_loss(spark: SparkSession, folder: str) -> DataFrame:
+    w = Warehouse(spark, folder)
+    return feed_health.fact_row_loss(w.staged, w.dims)
+
+
+def series_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_health.series_gaps(Feeds(spark, folder).all())
+
+
+def feed_latest_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_health.feed_latest_dates(Feeds(spark, folder).all())
+
+
+def downward_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_health.downward_revisions(Feeds(spark, folder).all())
+
+
+def alignment_loss(spark: SparkSession, folder: str) -> DataFrame:
+    f = Feeds(spark, folder)
+    return feed_health.alignment_loss(f["cases_male_feed"], f["cases_female_feed"])
+
+
+# --- reports -----------------------------------------------------------------------------------------------------
+
+
+def new_cases_by_region_month_band(spark: SparkSession, folder: str) -> DataFrame:
+    w = Warehouse(spark, folder)
+    return analytics.new_cases_by_region_month_band(w.fact("fact_cov_cases", numbered=False), w.dims)
+
+
+def deaths_by_location_month(spark: SparkSession, folder: str) -> DataFrame:
+    w = Warehouse(spark, folder)
+    return analytics.deaths_by_location_month(w.fact("fact_cov_deaths_and_vaccines", numbered=False), w.dims)
+
+
+def rolling_7day_cases(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.rolling_7day_cases(stg_cases(spark, folder))
+
+
+def peak_case_day_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.peak_case_day_by_region(stg_cases(spark, folder))
+
+
+def age_band_share(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.age_band_share(stg_cases(spark, folder))
+
+
+def yorkshire_deaths_by_utla_month(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.yorkshire_deaths_by_utla_month(stg_deaths_yorkshire(spark, folder))
+
+
+def top_utla_deaths(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.top_utla_deaths(Feeds(spark, folder)["deaths_utla_feed"])
+
+
+def cumulative_doses_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.cumulative_doses_by_region(stg_vaccinations(spark, folder))
+
+
+def flu_vs_covid_deaths(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.flu_vs_covid_deaths(stg_fludeaths(spark, folder), stg_deaths_nation(spark, folder))
+
+
+def cases_vs_region_profile(spark: SparkSession, folder: str) -> DataFrame:
+    w = Warehouse(spark, folder)
+    return analytics.cases_vs_region_profile(
+        w.fact("fact_cov_cases", numbered=False), w.fact("fact_regn_miscellaneous", numbered=False),
+        w.dims["dim_location"],
+    )
+
+
+def deaths_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    f = Feeds(spark, folder)
+    return analytics.deaths_reconciliation(f["deaths_nation_feed"], f["deaths_utla_feed"], f["la_lookup"])
+
+
+def age_gender_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.age_gender_reconciliation(stg_cases_by_age(spark, folder), stg_cases(spark, folder))
+
+
+def ethnicity_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    w = Warehouse(spark, folder)
+    return analytics.ethnicity_coverage(w.staged["england_codes"], w.staged["ethnicity"])
+
+
+# --- geography ---------------------------------------------------------------------------------------------------
+
+
+def geography_members(spark: SparkSession, folder: str) -> DataFrame:
+    return geography.geography_members(Feeds(spark, folder)["la_lookup"])
+
+
+def code_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return geography.code_name_conflicts(Feeds(spark, folder)["la_lookup"])
+
+
+def hierarchy_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return geography.hierarchy_conflicts(Feeds(spark, folder)["la_lookup"])
+
+
+def resolve_code_successions(spark: SparkSession, folder: str) -> DataFrame:
+    return geography.resolve_code_successions(Feeds(spark, folder)["la_lookup"])

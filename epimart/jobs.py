@@ -6,9 +6,14 @@ logic lives in :mod:`epimart.plans`, :mod:`epimart.operators` and :mod:`epimart.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import analytics, audits, feed_health, geography, mart, staging
+from .plans import analytics, audits, feed_health, geography, mart, series, staging, warehouse
+from .schemas import FEED_SCHEMAS, VALIDITY_LOG, VALIDITY_LOG_SCHEMA
+from .session import run_folder, unique_name
+from .sources import catalog, text
 from .sources.feeds import Feeds
 
 
@@ -282,3 +287,98 @@ def hierarchy_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def resolve_code_successions(spark: SparkSession, folder: str) -> DataFrame:
     return geography.resolve_code_successions(Feeds(spark, folder)["la_lookup"])
+
+
+# --- series windows ----------------------------------------------------------------------------------------------
+
+
+def previous_value(spark: SparkSession, folder: str) -> DataFrame:
+    return series.deaths_with_previous(Feeds(spark, folder)["deaths_utla_feed"])
+
+
+def cumulative_to_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    return series.feed_increments(Feeds(spark, folder)["cases_female_feed"])
+
+
+def gapless_row_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    return series.numbered_cases_by_age(Feeds(spark, folder)["cases_age_feed"])
+
+
+# --- sketches ----------------------------------------------------------------------------------------------------
+
+
+def approx_distinct_areas(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_health.approx_distinct_areas(Feeds(spark, folder).all())
+
+
+def approx_case_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_case_quantiles(stg_cases(spark, folder))
+
+
+# --- landings and the warehouse load -----------------------------------------------------------------------------
+
+# Fixed run time of the warehouse jobs, so that reruns and comparisons are repeatable.
+RUN_AT = dt.datetime(2024, 1, 1)
+
+
+def fresh_layout(spark: SparkSession, label: str) -> warehouse.Layout:
+    """A warehouse in a new folder under the shared checkpoint folder, with database names no other run uses."""
+    return warehouse.Layout(
+        root=run_folder(spark, label), staging_db=unique_name("staging"), mart_db=unique_name("mart")
+    )
+
+
+def land_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    return warehouse.land_feeds(spark, Feeds(spark, folder).all(), run_folder(spark, "landing"))
+
+
+def land_feed_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    path = f"{run_folder(spark, 'round-trip')}/deaths_utla_feed"
+    text.land_csv(Feeds(spark, folder)["deaths_utla_feed"], path)
+    return text.read_csv_typed(spark, path, FEED_SCHEMAS["deaths_utla_feed"])
+
+
+def lookup_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    path = f"{run_folder(spark, 'lookup')}/la_lookup"
+    text.land_delimited(Feeds(spark, folder)["la_lookup"], path, sep="~", header=True, parts=3)
+    return text.read_csv_header(spark, path, sep="~").select(*FEED_SCHEMAS["la_lookup"].fieldNames())
+
+
+def stage_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    layout = fresh_layout(spark, "stage")
+    warehouse.land_feeds(spark, Feeds(spark, folder).all(), layout.landing)
+    return warehouse.stage_feeds(spark, layout, RUN_AT)
+
+
+def build_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    layout = fresh_layout(spark, "dimensions")
+    warehouse.land_feeds(spark, Feeds(spark, folder).all(), layout.landing)
+    warehouse.stage_feeds(spark, layout, RUN_AT)
+    return warehouse.build_dimensions(spark, layout)
+
+
+def build_facts(spark: SparkSession, folder: str) -> DataFrame:
+    layout = fresh_layout(spark, "facts")
+    warehouse.land_feeds(spark, Feeds(spark, folder).all(), layout.landing)
+    warehouse.stage_feeds(spark, layout, RUN_AT)
+    warehouse.build_dimensions(spark, layout)
+    return warehouse.build_facts(spark, layout, RUN_AT)
+
+
+def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    layout = fresh_layout(spark, "refresh")
+    return warehouse.refresh_warehouse(spark, Feeds(spark, folder).all(), layout, RUN_AT)
+
+
+def log_audit_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Two runs' staging row counts appended to an empty staging validity log, one batch per run."""
+    root = run_folder(spark, "audit-log")
+    db = unique_name("staging")
+    catalog.ensure_database(spark, db, f"{root}/{db}.db")
+    log = f"{db}.{VALIDITY_LOG}"
+    catalog.ensure_table(spark, log, VALIDITY_LOG_SCHEMA)
+    w = Warehouse(spark, folder)
+    results = audits.staging_row_counts(w.feeds.all(), w.staged).select("layer", "type", "name", "records_count")
+    for at in (dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)):
+        warehouse.log_audit_batch(spark, results, log, at)
+    return spark.table(log)

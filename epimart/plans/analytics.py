@@ -379,3 +379,14 @@ SELECT rgncd, rgnnm, count(DISTINCT utlacd) AS authorities,
 FROM stg_england_codes GROUP BY rgncd, rgnnm
 """,
 )
+
+
+def approx_case_quantiles(cases: DataFrame) -> DataFrame:
+    """Per age band: the number of complete daily increments and their approximate median and 90th percentile."""
+    from ..operators.sketches import approx_quantiles
+
+    value = F.col("malecases") + F.col("femalecases")
+    out = cases.groupBy("age").agg(F.count(value).alias("n"), approx_quantiles(value, [0.5, 0.9]).alias("_q"))
+    return out.select(
+        "age", F.col("n").cast("bigint"), F.col("_q")[0].cast("int").alias("p50"), F.col("_q")[1].cast("int").alias("p90")
+    )

@@ -244,3 +244,18 @@ SELECT * FROM (SELECT k.areacode, k.age,
                      AND m.date IS NOT DISTINCT FROM f.date)) AS female_only_days
 FROM k) WHERE male_only_days > 0 OR female_only_days > 0
 """
+
+
+def approx_distinct_areas(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Estimated distinct area codes per daily feed and distinct geography codes of the ethnicity feed."""
+    from ..operators.sketches import approx_distinct
+
+    parts = [
+        feeds[name].agg(approx_distinct("areacode").alias("areas")).select(F.lit(name).alias("feed"), "areas")
+        for name in DAILY_FEEDS
+    ]
+    parts.append(
+        feeds["ethnicity_feed"].agg(approx_distinct("geography_code").alias("areas"))
+        .select(F.lit("ethnicity_feed").alias("feed"), "areas")
+    )
+    return union_all(*parts)

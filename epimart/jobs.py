@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from .plans import analytics, audits, feed_health, geography, mart, series, staging, warehouse
+from .plans.sqltext import with_ctes
 from .schemas import FEED_SCHEMAS, VALIDITY_LOG, VALIDITY_LOG_SCHEMA
 from .session import run_folder, unique_name
 from .sources import catalog, text
@@ -382,3 +383,66 @@ def log_audit_batch(spark: SparkSession, folder: str) -> DataFrame:
     for at in (dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)):
         warehouse.log_audit_batch(spark, results, log, at)
     return spark.table(log)
+
+
+# --- reference SQL (DuckDB) for the landing and warehouse jobs ----------------------------------------------------
+
+
+def _trimmed_select(feed: str) -> str:
+    cols = [
+        f"trim({f.name}) AS {f.name}" if f.dataType.simpleString() == "string" else f.name
+        for f in FEED_SCHEMAS[feed].fields
+    ]
+    return f"SELECT {', '.join(cols)} FROM {feed}"
+
+
+LAND_FEED_ROUND_TRIP_SQL = _trimmed_select("deaths_utla_feed")
+LOOKUP_ROUND_TRIP_SQL = _trimmed_select("la_lookup")
+LAND_FEEDS_SQL = "\nUNION ALL ".join(f"SELECT '{n}' AS feed, count(*) AS rows FROM {n}" for n in FEED_SCHEMAS)
+
+_STAGING_VIEWS = {
+    "ethnicity": "stg_ethnicity", "education": "stg_education", "fludeaths": "stg_fludeaths",
+    "cov_deaths_nation": "stg_deaths_nation", "cov_cases_reg_age_gen": "stg_cases",
+    "cov_vaccinations": "stg_vaccinations", "cov_deaths_yorkshire": "stg_deaths_yorkshire",
+    "country_codes": "stg_country_codes", "england_codes": "stg_england_codes", "yorkshire_codes": "stg_yorkshire_codes",
+}
+
+STAGE_FEEDS_SQL = with_ctes(
+    staging.staging_ctes(*_STAGING_VIEWS.values()),
+    "\nUNION ALL ".join(f"SELECT '{t}' AS table_name, count(*) AS rows FROM {v}" for t, v in _STAGING_VIEWS.items()),
+)
+
+BUILD_DIMENSIONS_SQL = with_ctes(
+    mart.mart_ctes(),
+    "SELECT 'dim_date' AS dimension, count(*) AS rows FROM dim_date UNION ALL "
+    "SELECT 'dim_agegrp', count(*) FROM dim_agegrp UNION ALL SELECT 'dim_location', count(*) FROM dim_location",
+)
+
+BUILD_FACTS_SQL = (
+    f"SELECT 'fact_cov_deaths_and_vaccines' AS table_name, count(*) AS rows FROM ({mart.FACT_DEATHS_AND_VACCINES_SQL})"
+    f"\nUNION ALL SELECT 'fact_cov_cases', count(*) FROM ({mart.FACT_CASES_SQL})"
+    f"\nUNION ALL SELECT 'fact_regn_miscellaneous', count(*) FROM ({mart.FACT_REGION_PROFILE_SQL})"
+)
+
+
+def refresh_rows_sql(at: str, batches: dict[str, int] | None = None) -> str:
+    """The audit rows of one refresh at ``at``, with the batch id of each log (1 when not given)."""
+    b = {"staging.v": 1, "staging.q": 1, "mart.v": 1, "mart.q": 1, **(batches or {})}
+    return (
+        f"SELECT 'data_validity_audit' AS audit, log, layer, type, name, records_count, CAST(NULL AS VARCHAR) AS result,"
+        f" CAST(CASE WHEN log = 'staging' THEN {b['staging.v']} ELSE {b['mart.v']} END AS INTEGER) AS batch_id,"
+        f" TIMESTAMP '{at}' AS load_datetime FROM ({audits.ROW_COUNT_AUDIT_SQL})"
+        "\nUNION ALL "
+        f"SELECT 'data_quality_audit', database_name, CAST(NULL AS VARCHAR), dq_type, table_name, CAST(NULL AS BIGINT),"
+        f" result, CAST(CASE WHEN database_name = 'staging' THEN {b['staging.q']} ELSE {b['mart.q']} END AS INTEGER),"
+        f" TIMESTAMP '{at}' FROM (SELECT * FROM ({audits.DUPLICATE_CHECK_SQL}) UNION ALL SELECT * FROM"
+        f" ({audits.NULL_CHECK_SQL}) UNION ALL SELECT * FROM ({audits.INTEGRITY_CHECK_SQL}))"
+    )
+
+
+REFRESH_WAREHOUSE_SQL = refresh_rows_sql("2024-01-01 00:00:00")
+
+LOG_AUDIT_BATCH_SQL = (
+    f"SELECT CAST(b AS INTEGER) AS batch_id, layer, type, name, records_count, TIMESTAMP '2024-01-01' + (b - 1) * INTERVAL 1 DAY"
+    f" AS load_datetime FROM ({audits.ROW_COUNT_AUDIT_SQL}) r, (VALUES (1), (2)) t(b) WHERE r.log = 'staging'"
+)

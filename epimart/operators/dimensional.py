@@ -51,8 +51,8 @@ def gapless_row_numbers(
        rows can be split between partitions) and sort within each partition.
     2. Tag each row with its partition and position, and cut the lineage (reliable checkpoint) so the tags and
        the row order are fixed even if executors are lost later.
-    3. Count rows per partition — a table with one row per partition — turn the counts into running offsets and
-       broadcast them back; number = offset + position within partition + 1.
+    3. Count rows per partition — a table with one row per partition, however large the input — turn the counts into
+       running offsets and broadcast them back; number = offset + position within partition + 1.
 
     The result is a BIGINT column ``name`` in front of the input columns.
     """
@@ -66,11 +66,13 @@ def gapless_row_numbers(
     tagged = cut_lineage(
         ranged.select(*cols, F.spark_partition_id().alias("_gl_part"), F.monotonically_increasing_id().alias("_gl_pos"))
     )
+    # One row per partition (bounded by the partition count, not by the data), as RDD.zipWithIndex does.
     counts = tagged.groupBy("_gl_part").agg(F.count(F.lit(1)).alias("_gl_n"), F.min("_gl_pos").alias("_gl_first"))
-    before = Window.orderBy("_gl_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "_gl_part", "_gl_first", F.coalesce(F.sum("_gl_n").over(before), F.lit(0)).alias("_gl_offset")
-    )
+    offsets, running = [], 0
+    for row in sorted(counts.collect(), key=lambda r: r["_gl_part"]):
+        offsets.append((row["_gl_part"], row["_gl_first"], running))
+        running += row["_gl_n"]
+    offsets = spark.createDataFrame(offsets, "_gl_part int, _gl_first bigint, _gl_offset bigint")
     numbered = tagged.join(F.broadcast(offsets), "_gl_part")
     number = (F.col("_gl_offset") + F.col("_gl_pos") - F.col("_gl_first") + 1).cast("bigint")
     return numbered.select(number.alias(name), *cols)

@@ -101,3 +101,9 @@ def stamp_load_time(df: DataFrame, at: dt.datetime | None = None, name: str = "l
     """Adds one load time to every row: ``at`` when given (repeatable runs), otherwise the query start time."""
     value = F.current_timestamp() if at is None else F.lit(at).cast("timestamp")
     return df.withColumn(name, value)
+
+
+def derive_measures(df: DataFrame, expressions: dict[str, Column]) -> DataFrame:
+    """Adds measures computed from others, e.g. ``{"totalcases": col("malecases") + col("femalecases")}``;
+    NULL inputs give NULL."""
+    return df.withColumns(expressions)

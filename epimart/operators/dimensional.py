@@ -78,6 +78,11 @@ def gapless_row_numbers(
     return numbered.select(number.alias(name), *cols)
 
 
+def fact_key(df: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
+    """Gap-free 1..n surrogate key of a fact table in a multi-column order (see :func:`gapless_row_numbers`)."""
+    return gapless_row_numbers(df, order, name)
+
+
 @dataclass(frozen=True)
 class DimensionLookup:
     """How a fact finds one dimension: ``fact_column = dim_column`` and the key it takes from the dimension.

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from .transform import expand_copies
+
 
 def _ordered(order: Sequence[str | Column]) -> list[Column]:
     """Ascending with NULLs first, which is Spark's default ascending order."""
@@ -22,9 +24,16 @@ def _ordered(order: Sequence[str | Column]) -> list[Column]:
 def previous_value(
     df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], columns: dict[str, str]
 ) -> DataFrame:
-    """Adds, per series, the values of the preceding row: ``columns`` maps source column to output name."""
+    """Adds, per series, the values of the preceding row: ``columns`` maps source column to output name.
+
+    Exact repeats are counted first and windowed once (see :func:`_windowed_once`): the first copy takes the
+    previous distinct row's values, every further copy has its twin as predecessor. ``order`` must make rows that
+    tie in it identical, as it does when it lists every column that is not a key.
+    """
     w = Window.partitionBy(*keys).orderBy(*_ordered(order))
-    return df.withColumns({out: F.lag(F.col(src)).over(w) for src, out in columns.items()})
+    first = {out: F.lag(F.col(src)).over(w) for src, out in columns.items()}
+    repeat = {out: F.col(src) for src, out in columns.items()}
+    return _windowed_once(df, first, repeat)
 
 
 def cumulative_to_incremental(
@@ -33,13 +42,31 @@ def cumulative_to_incremental(
     """Turn running totals into increments: value minus the previous row's value of the series.
 
     The previous value counts as 0 when there is none or it is NULL, so the first increment is the whole total and
-    the row after a NULL total gets its whole total; a NULL total gives NULL; revisions go negative. All columns
+    the row after a NULL total gets its whole total; a NULL total gives NULL; revisions go negative. ``order`` must
+    contain the value columns (rows tying in it then carry equal values), so a repeated row gets 0. All columns
     share one window specification, so Spark sorts each series once.
     """
     w = Window.partitionBy(*keys).orderBy(*_ordered(order))
-    return df.withColumns(
-        {out: F.col(src) - F.coalesce(F.lag(F.col(src)).over(w), F.lit(0)) for src, out in columns.items()}
+    first = {out: F.col(src) - F.coalesce(F.lag(F.col(src)).over(w), F.lit(0)) for src, out in columns.items()}
+    repeat = {out: F.col(src) - F.coalesce(F.col(src), F.lit(0)) for src, out in columns.items()}
+    return _windowed_once(df, first, repeat)
+
+
+def _windowed_once(df: DataFrame, first: dict[str, Column], repeat: dict[str, Column]) -> DataFrame:
+    """Evaluate window expressions once per distinct row and expand the copies back.
+
+    Rows are first counted per distinct value (partial aggregation, so a row repeated a third of the table costs one
+    entry per task), the window runs over distinct rows only — a series' window partition is then bounded by its
+    distinct days — and copies are regenerated afterwards: the first copy with the ``first`` expressions, the others
+    with ``repeat`` (their predecessor is an identical copy). Every input row yields exactly one output row.
+    """
+    cols = df.columns
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    firsts = counted.select(*cols, *[e.alias(k) for k, e in first.items()])
+    rest = counted.where(F.col("_copies") > 1).select(
+        *cols, *[e.alias(k) for k, e in repeat.items()], (F.col("_copies") - 1).alias("_copies")
     )
+    return firsts.unionByName(expand_copies(rest, "_copies"))
 
 
 def trailing_day_sum(df: DataFrame, keys: Sequence[str], day: str, value: str, days: int, out: str) -> DataFrame:

@@ -121,3 +121,24 @@ def flatten_hierarchy(levels: Sequence[tuple[DataFrame, str, str, str]]) -> Data
         for frame, name, code, label in levels
     ]
     return union_all(*parts)
+
+
+# Largest number of copies of one row generated by a single task when expanding counted rows back into copies.
+COPIES_PER_TASK = 1_000_000
+
+
+def expand_copies(df: DataFrame, copies: str, chunk: int = COPIES_PER_TASK) -> DataFrame:
+    """Each row repeated ``copies`` times (the column is dropped).
+
+    Rows with at most ``chunk`` copies expand where they are. Larger groups — a hot row repeated a large share of
+    the table — are first split into chunks of at most ``chunk`` copies, and only those few chunk rows are shuffled
+    so that different tasks generate different chunks.
+    """
+    cols = [c for c in df.columns if c != copies]
+    n = F.col(copies)
+    small = df.where(n <= chunk).select(*cols, F.explode(F.array_repeat(F.lit(0), n.cast("int"))).alias("_x"))
+    big = df.where(n > chunk).withColumn("_chunk", F.explode(F.sequence(F.lit(0), ((n - 1) / chunk).cast("long"))))
+    big = big.repartition("_chunk", *cols)
+    size = F.least(F.lit(chunk), n - F.col("_chunk") * chunk).cast("int")
+    big = big.select(*cols, F.explode(F.array_repeat(F.lit(0), size)).alias("_x"))
+    return small.drop("_x").unionByName(big.drop("_x"))

@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from ..functions.columns import date_parts
+from ..functions.columns import date_parts, derive_measures
 from ..operators.dimensional import (
     DimensionLookup,
+    attach_parent,
     dimension_key,
     distinct_members,
-    gapless_row_numbers,
+    fact_key,
+    join_by_name_and_code,
     mean_by_parent,
     resolve_dimension_keys,
 )
@@ -98,7 +100,7 @@ def _lookups(dims: dict[str, DataFrame], with_band: bool) -> list[DimensionLooku
 
 
 def _numbered(df: DataFrame, order: list[str], name: str) -> DataFrame:
-    out = gapless_row_numbers(df, order, name)
+    out = fact_key(df, order, name)
     return out.withColumn(name, F.col(name).cast(IntegerType()))
 
 
@@ -132,7 +134,7 @@ def fact_deaths_and_vaccines(
 def fact_cases(cases: DataFrame, dims: dict[str, DataFrame], numbered: bool = True) -> DataFrame:
     """Daily male, female and total new cases per day, region and age band."""
     keyed = resolve_dimension_keys(cases, _lookups(dims, True), ["malecases", "femalecases"])
-    keyed = keyed.withColumn("totalcases", F.col("malecases") + F.col("femalecases"))
+    keyed = derive_measures(keyed, {"totalcases": F.col("malecases") + F.col("femalecases")})
     if not numbered:
         return keyed
     order = ["dim_date_id", "dim_location_id", "dim_agegrp_id", "malecases", "femalecases"]
@@ -158,8 +160,8 @@ def regional_ethnic_means(ethnicity: DataFrame, england_codes: DataFrame) -> Dat
 
     Authorities come from the distinct authority/region tuples, so an authority under two names counts twice.
     """
-    codes = distinct_members(england_codes, ("utlacd", "utlanm", "rgncd", "rgnnm"))
-    joined = ethnicity.join(codes, ethnicity["geo_code"] == codes["utlacd"], "inner")
+    hierarchy = distinct_members(england_codes, ("utlacd", "utlanm", "rgncd", "rgnnm"))
+    joined = attach_parent(ethnicity, hierarchy, "geo_code", "utlacd", ("utlanm", "rgncd", "rgnnm"))
     return mean_by_parent(joined, ("rgncd", "rgnnm", "ethnicity"), "value", "ethnic_percent")
 
 
@@ -171,10 +173,9 @@ def fact_region_profile(
     Means reach education through the location dimension: code to ``rgncd``, name to the education region.
     """
     means = regional_ethnic_means(ethnicity, england_codes)
-    loc = dim_loc.select("dim_location_id", F.col("name").alias("_name"), F.col("code").alias("_code"))
-    edu = education.select(F.col("region").alias("_region"), "no_qual", "nqf4_above")
-    j = means.join(loc, means["rgncd"] == loc["_code"], "inner").join(edu, F.col("_name") == F.col("_region"), "inner")
-    rows = j.select("dim_location_id", "ethnicity", "ethnic_percent", "no_qual", "nqf4_above")
+    edu = education.select("region", "no_qual", "nqf4_above")
+    j = join_by_name_and_code(dim_loc, edu, ("name", "region"), means, ("code", "rgncd"))
+    rows = j.select("d.dim_location_id", "c.ethnicity", "c.ethnic_percent", "n.no_qual", "n.nqf4_above")
     if not numbered:
         return rows
     order = ["dim_location_id", "ethnicity", "ethnic_percent", "no_qual", "nqf4_above"]

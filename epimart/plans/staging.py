@@ -33,7 +33,12 @@ MISSING_MARKER = "N/A"
 
 def stg_ethnicity(feed: DataFrame) -> DataFrame:
     """Local population shares of the five major ethnic groups, one row per kept feed row."""
-    f = trim_strings(feed)
+    # Implied by the exact tests on trimmed text below, but unlike them pushed into the Parquet scan, where
+    # dictionary filtering can skip row groups of other measures and classifications.
+    raw = feed.where(
+        F.col("measure").contains(LOCAL_SHARE_MEASURE) & F.col("ethnicity_type").contains(MAJOR_GROUP_TYPE)
+    )
+    f = trim_strings(raw)
     kept = f.where(
         (F.col("measure") == LOCAL_SHARE_MEASURE)
         & (F.col("ethnicity_type") == MAJOR_GROUP_TYPE)

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import stamp_load_time
 from ..schemas import (
     FEED_NAMES,
     FEED_SCHEMAS,
@@ -116,9 +117,7 @@ def next_batch(spark: SparkSession, log: str) -> int:
 def log_audit_batch(spark: SparkSession, results: DataFrame, log: str, at: dt.datetime) -> int:
     """Append the distinct result rows as one new batch stamped with ``at``; returns the batch id."""
     batch = next_batch(spark, log)
-    rows = results.distinct().select(
-        F.lit(batch).cast("int").alias("batch_id"), "*", F.lit(at).cast("timestamp").alias("load_datetime")
-    )
+    rows = stamp_load_time(results.distinct().select(F.lit(batch).cast("int").alias("batch_id"), "*"), at)
     append_table(rows, log)
     return batch
 

@@ -112,3 +112,12 @@ def delimited_table(spark: SparkSession, table: str, schema: StructType, path: s
         "OPTIONS (" + ", ".join(f"'{k}' '{v}'" for k, v in options.items()) + f") LOCATION '{path}'"
     )
     return spark.table(table)
+
+
+def query_tables(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame:
+    """Run SQL over catalog tables and named DataFrames: ``{name}`` placeholders in ``sql`` refer to ``frames``.
+
+    Catalyst plans the SQL together with the DataFrames' own plans, exactly as if it were written with the
+    DataFrame API.
+    """
+    return spark.sql(sql, **frames)

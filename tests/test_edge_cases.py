@@ -224,3 +224,27 @@ def test_gapless_numbering_never_moves_all_rows_to_one_task(spark):
     out = gapless_row_numbers(df, ["a"], "rid", partitions=4)
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan
+
+
+def test_expand_copies_splits_hot_rows_into_chunks(spark):
+    from epimart.operators.transform import expand_copies
+
+    df = spark.createDataFrame([("hot", 10), ("cold", 2), ("one", 1)], "k string, n long")
+    out = expand_copies(df, "n", chunk=3).groupBy("k").count().collect()
+    assert {r.k: r["count"] for r in out} == {"hot": 10, "cold": 2, "one": 1}
+
+
+def test_increments_with_a_heavily_repeated_row(spark):
+    # A made-up series where one row is repeated far more often than all others together.
+    rows = [("R", D(2021, 1, 1), 5)] + [("R", D(2021, 1, 2), 9)] * 2500 + [("R", D(2021, 1, 3), None)] * 3 + [
+        ("R", D(2021, 1, 4), 12)
+    ]
+    df = spark.createDataFrame(rows, "k string, d date, v int")
+    out = cumulative_to_incremental(df, ["k"], ["d", "v"], {"v": "inc"})
+    got = sorted(((r.d, r.inc) for r in out.collect()), key=lambda x: (x[0], x[1] is not None, x[1] or 0))
+    expected = sorted(
+        [(D(2021, 1, 1), 5), (D(2021, 1, 2), 4)] + [(D(2021, 1, 2), 0)] * 2499 + [(D(2021, 1, 3), None)] * 3
+        + [(D(2021, 1, 4), 12)],
+        key=lambda x: (x[0], x[1] is not None, x[1] or 0),
+    )
+    assert got == expected

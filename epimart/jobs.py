@@ -446,3 +446,15 @@ LOG_AUDIT_BATCH_SQL = (
     f"SELECT CAST(b AS INTEGER) AS batch_id, layer, type, name, records_count, TIMESTAMP '2024-01-01' + (b - 1) * INTERVAL 1 DAY"
     f" AS load_datetime FROM ({audits.ROW_COUNT_AUDIT_SQL}) r, (VALUES (1), (2)) t(b) WHERE r.log = 'staging'"
 )
+
+
+# --- further reports ---------------------------------------------------------------------------------------------
+
+
+def weighted_ethnic_share(spark: SparkSession, folder: str) -> DataFrame:
+    f = Feeds(spark, folder)
+    return analytics.weighted_ethnic_share(f["ethnicity_feed"], staging.stg_england_codes(f["la_lookup"]))
+
+
+def weekly_deaths_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.weekly_deaths_by_country(stg_deaths_nation(spark, folder))

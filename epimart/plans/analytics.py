@@ -390,3 +390,60 @@ def approx_case_quantiles(cases: DataFrame) -> DataFrame:
     return out.select(
         "age", F.col("n").cast("bigint"), F.col("_q")[0].cast("int").alias("p50"), F.col("_q")[1].cast("int").alias("p90")
     )
+
+
+def weighted_ethnic_share(ethnicity_feed: DataFrame, england_codes: DataFrame) -> DataFrame:
+    """Population-weighted share of each major ethnic group per English region and census year.
+
+    Sums the feed's numerators (people of the group) and denominators (population) over the region's authorities,
+    instead of averaging authority percentages as the regional profile fact does. Rows whose numerator or
+    denominator is not a number (suppressed as ``c``, or missing) are left out and not counted.
+    """
+    from .staging import major_group_rows
+
+    rows = major_group_rows(ethnicity_feed).select(
+        F.col("geography_code").alias("geo_code"), "time", "ethnicity",
+        F.col("numerator").try_cast("double").alias("num"), F.col("denominator").try_cast("double").alias("den"),
+    ).where(F.col("num").isNotNull() & F.col("den").isNotNull())
+    regions = distinct_members(england_codes, ("utlacd", "rgncd", "rgnnm"))
+    j = rows.join(regions, rows["geo_code"] == regions["utlacd"])
+    out = j.groupBy("rgncd", "rgnnm", "time", "ethnicity").agg(
+        F.count(F.lit(1)).alias("rows_used"), F.sum("num").alias("people"), F.sum("den").alias("population")
+    )
+    return out.withColumn(
+        "share", F.when(F.col("population") != 0, 100 * F.col("people") / F.col("population"))
+    )
+
+
+def weekly_deaths_by_country(deaths_nation: DataFrame) -> DataFrame:
+    """National deaths per country and week (weeks start on Monday), with the number of reported days."""
+    week = F.date_trunc("week", F.col("reported_date")).cast("date")
+    return deaths_nation.groupBy("areacode", week.alias("week_start")).agg(
+        F.sum("newdeaths").alias("deaths"), F.count_distinct("reported_date").cast("bigint").alias("days")
+    )
+
+
+WEIGHTED_ETHNIC_SHARE_SQL = with_ctes(
+    staging_ctes("stg_england_codes"),
+    """
+SELECT c.rgncd, c.rgnnm, e.time, e.ethnicity, count(*) AS rows_used, sum(e.num) AS people, sum(e.den) AS population,
+       CASE WHEN sum(e.den) = 0 THEN NULL ELSE 100 * sum(e.num) / sum(e.den) END AS share
+FROM (SELECT trim(geography_code) AS geo_code, trim(time) AS time, trim(ethnicity) AS ethnicity,
+             TRY_CAST(trim(numerator) AS DOUBLE) AS num, TRY_CAST(trim(denominator) AS DOUBLE) AS den
+      FROM ethnicity_feed
+      WHERE trim(measure) = '% of local population in this ethnic group' AND trim(ethnicity_type) = 'ONS 2011 5+1'
+        AND trim(ethnicity) IN ('Asian', 'Black', 'Mixed', 'White', 'Other')) e
+JOIN (SELECT DISTINCT utlacd, rgncd, rgnnm FROM stg_england_codes) c ON e.geo_code = c.utlacd
+WHERE e.num IS NOT NULL AND e.den IS NOT NULL
+GROUP BY c.rgncd, c.rgnnm, e.time, e.ethnicity
+""",
+)
+
+WEEKLY_DEATHS_BY_COUNTRY_SQL = with_ctes(
+    staging_ctes("stg_deaths_nation"),
+    """
+SELECT areacode, CAST(date_trunc('week', reported_date) AS DATE) AS week_start, sum(newdeaths) AS deaths,
+       count(DISTINCT reported_date) AS days
+FROM stg_deaths_nation GROUP BY ALL
+""",
+)

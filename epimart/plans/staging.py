@@ -31,19 +31,24 @@ TOP_BAND = "90+"
 MISSING_MARKER = "N/A"
 
 
-def stg_ethnicity(feed: DataFrame) -> DataFrame:
-    """Local population shares of the five major ethnic groups, one row per kept feed row."""
+def major_group_rows(feed: DataFrame) -> DataFrame:
+    """Ethnicity feed rows (strings trimmed) of the local-share measure for the five major groups."""
     # Implied by the exact tests on trimmed text below, but unlike them pushed into the Parquet scan, where
     # dictionary filtering can skip row groups of other measures and classifications.
     raw = feed.where(
         F.col("measure").contains(LOCAL_SHARE_MEASURE) & F.col("ethnicity_type").contains(MAJOR_GROUP_TYPE)
     )
     f = trim_strings(raw)
-    kept = f.where(
+    return f.where(
         (F.col("measure") == LOCAL_SHARE_MEASURE)
         & (F.col("ethnicity_type") == MAJOR_GROUP_TYPE)
         & F.col("ethnicity").isin(list(MAJOR_GROUPS))
     )
+
+
+def stg_ethnicity(feed: DataFrame) -> DataFrame:
+    """Local population shares of the five major ethnic groups, one row per kept feed row."""
+    kept = major_group_rows(feed)
     return kept.select(
         "ethnicity",
         F.col("geography_name").alias("geo_name"),

@@ -23,7 +23,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     and single-machine runs work; a cluster session without the setting is an error, because a machine-local folder
     would not be visible to the executors.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:  # sessions without a JVM-side context (remote clients) only expose the setting
+        root = spark.conf.get(_CHECKPOINT_KEY, None)
+        if root:
+            return root.rstrip("/")
+        raise RuntimeError(f"set {_CHECKPOINT_KEY} to a folder shared by the whole cluster") from None
     root = sc.getConf().get(_CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
@@ -36,9 +42,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint()`` has a reliable folder to write to."""
-    sc = spark.sparkContext
+    root = checkpoint_root(spark)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        return
     if not sc.getCheckpointDir():
-        sc.setCheckpointDir(checkpoint_root(spark))
+        sc.setCheckpointDir(root)
 
 
 def run_folder(spark: SparkSession, label: str) -> str:

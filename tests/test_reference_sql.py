@@ -60,6 +60,8 @@ PAIRS = {
     "deaths_reconciliation": (jobs.deaths_reconciliation, analytics.DEATHS_RECONCILIATION_SQL),
     "age_gender_reconciliation": (jobs.age_gender_reconciliation, analytics.AGE_GENDER_RECONCILIATION_SQL),
     "ethnicity_coverage": (jobs.ethnicity_coverage, analytics.ETHNICITY_COVERAGE_SQL),
+    "weighted_ethnic_share": (jobs.weighted_ethnic_share, analytics.WEIGHTED_ETHNIC_SHARE_SQL),
+    "weekly_deaths_by_country": (jobs.weekly_deaths_by_country, analytics.WEEKLY_DEATHS_BY_COUNTRY_SQL),
     "land_feed_round_trip": (jobs.land_feed_round_trip, jobs.LAND_FEED_ROUND_TRIP_SQL),
     "lookup_round_trip": (jobs.lookup_round_trip, jobs.LOOKUP_ROUND_TRIP_SQL),
     "land_feeds": (jobs.land_feeds, jobs.LAND_FEEDS_SQL),
@@ -76,7 +78,8 @@ ODD_ROWS = [
     "dim_location", "fact_deaths_and_vaccines", "fact_cases", "fact_region_profile", "duplicate_check", "null_check",
     "constraint_check", "fact_row_loss", "downward_revisions", "alignment_loss", "resolve_code_successions",
     "code_name_conflicts", "deaths_reconciliation", "age_gender_reconciliation", "land_feed_round_trip",
-    "lookup_round_trip", "null_profile", "series_gaps",
+    "lookup_round_trip", "null_profile", "series_gaps", "weighted_ethnic_share", "previous_value",
+    "cumulative_to_incremental",
 ]
 
 

@@ -78,7 +78,8 @@ def land_feeds(spark: SparkSession, feeds: Mapping[str, DataFrame], landing: str
                lookup_parts: int = 3) -> DataFrame:
     """Land every feed in its own folder (replacing it) and return ``(feed, rows)`` with the rows written.
 
-    Row counts are observed during the writes, so no feed is read twice.
+    Row counts are observed during the writes, so no feed is read twice. The lookup is written as at least
+    ``lookup_parts`` files, each with its header line.
     """
     counts = []
     for name in FEED_NAMES:

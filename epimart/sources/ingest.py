@@ -71,7 +71,7 @@ def fetch_feeds(manifest: DataFrame, landing: str) -> DataFrame:
     """Copy every manifest location into ``landing/<feed>/`` on the executors, one task per row; returns
     ``(feed, path, bytes)``. An unreadable location fails the job with the feed's name in the error."""
     n = max(manifest.count(), 1)
-    spread = manifest.select("feed", "location").repartition(n, "feed")
+    spread = manifest.select("feed", "location").repartition(n)
     return spread.mapInPandas(_fetcher(landing), "feed string, path string, bytes long")
 
 

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,10 +48,11 @@ def gapless_row_numbers(
 ) -> DataFrame:
     """Number all rows 1..n without gaps in a multi-column order, without moving the table to one task.
 
-    1. Range-partition on the sort key (plus the input position as a last tie-break, so even a run of identical
-       rows can be split between partitions) and sort within each partition.
-    2. Tag each row with its partition and position, and cut the lineage (reliable checkpoint) so the tags and
-       the row order are fixed even if executors are lost later.
+    1. Tag every input row with its position and cut the lineage (reliable checkpoint): from here on the input, and
+       so everything computed from it, is the same on every evaluation, even if executors are lost.
+    2. Range-partition on the sort key plus that position (so even a run of identical rows can be split between
+       partitions) and sort within each partition; the order is total, so each partition's content and order are
+       reproducible. The result is persisted so the steps below reuse one shuffle.
     3. Count rows per partition — a table with one row per partition, however large the input — turn the counts into
        running offsets and broadcast them back; number = offset + position within partition + 1.
 
@@ -60,12 +62,12 @@ def gapless_row_numbers(
     n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     cols = df.columns
     seq = "_gl_seq"
-    keyed = df.withColumn(seq, F.monotonically_increasing_id())
+    keyed = cut_lineage(df.withColumn(seq, F.monotonically_increasing_id()))
     sort_cols = _ordered(order) + [F.col(seq).asc()]
     ranged = keyed.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
-    tagged = cut_lineage(
-        ranged.select(*cols, F.spark_partition_id().alias("_gl_part"), F.monotonically_increasing_id().alias("_gl_pos"))
-    )
+    tagged = ranged.select(
+        *cols, F.spark_partition_id().alias("_gl_part"), F.monotonically_increasing_id().alias("_gl_pos")
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     # One row per partition (bounded by the partition count, not by the data), as RDD.zipWithIndex does.
     counts = tagged.groupBy("_gl_part").agg(F.count(F.lit(1)).alias("_gl_n"), F.min("_gl_pos").alias("_gl_first"))
     offsets, running = [], 0

@@ -53,20 +53,27 @@ def cumulative_to_incremental(
 
 
 def _windowed_once(df: DataFrame, first: dict[str, Column], repeat: dict[str, Column]) -> DataFrame:
-    """Evaluate window expressions once per distinct row and expand the copies back.
+    """Evaluate window expressions once per distinct row and expand the copies back, in one pass.
 
     Rows are first counted per distinct value (partial aggregation, so a row repeated a third of the table costs one
-    entry per task), the window runs over distinct rows only — a series' window partition is then bounded by its
-    distinct days — and copies are regenerated afterwards: the first copy with the ``first`` expressions, the others
-    with ``repeat`` (their predecessor is an identical copy). Every input row yields exactly one output row.
+    entry per task before the shuffle), the window runs over distinct rows only — a series' window partition is then
+    bounded by its distinct days — and the copies are regenerated afterwards: the first copy with the ``first``
+    expressions, the others with ``repeat`` (their predecessor is an identical copy). Every input row yields exactly
+    one output row.
     """
     cols = df.columns
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    firsts = counted.select(*cols, *[e.alias(k) for k, e in first.items()])
-    rest = counted.where(F.col("_copies") > 1).select(
-        *cols, *[e.alias(k) for k, e in repeat.items()], (F.col("_copies") - 1).alias("_copies")
+    windowed = counted.select(
+        *cols,
+        *[e.alias(f"_first_{k}") for k, e in first.items()],
+        *[e.alias(f"_repeat_{k}") for k, e in repeat.items()],
+        "_copies",
     )
-    return firsts.unionByName(expand_copies(rest, "_copies"))
+    rows = expand_copies(windowed, "_copies", first="_is_first")
+    chosen = [
+        F.when(F.col("_is_first"), F.col(f"_first_{k}")).otherwise(F.col(f"_repeat_{k}")).alias(k) for k in first
+    ]
+    return rows.select(*cols, *chosen)
 
 
 def trailing_day_sum(df: DataFrame, keys: Sequence[str], day: str, value: str, days: int, out: str) -> DataFrame:

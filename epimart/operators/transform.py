@@ -123,22 +123,21 @@ def flatten_hierarchy(levels: Sequence[tuple[DataFrame, str, str, str]]) -> Data
     return union_all(*parts)
 
 
-# Largest number of copies of one row generated by a single task when expanding counted rows back into copies.
-COPIES_PER_TASK = 1_000_000
+# Largest array of copies built at once when expanding counted rows back into copies.
+COPIES_PER_CHUNK = 100_000
 
 
-def expand_copies(df: DataFrame, copies: str, chunk: int = COPIES_PER_TASK) -> DataFrame:
-    """Each row repeated ``copies`` times (the column is dropped).
+def expand_copies(df: DataFrame, copies: str, first: str | None = None, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
+    """Each row repeated ``copies`` times (the count column is dropped), in a single pass.
 
-    Rows with at most ``chunk`` copies expand where they are. Larger groups — a hot row repeated a large share of
-    the table — are first split into chunks of at most ``chunk`` copies, and only those few chunk rows are shuffled
-    so that different tasks generate different chunks.
+    Copies are generated in chunks of at most ``chunk`` rows, so even a row repeated a large share of the table never
+    needs more than a fixed amount of memory; the rows stream out of the generator. ``first`` names an optional
+    boolean column that is true on exactly one copy of each row.
     """
     cols = [c for c in df.columns if c != copies]
-    n = F.col(copies)
-    small = df.where(n <= chunk).select(*cols, F.explode(F.array_repeat(F.lit(0), n.cast("int"))).alias("_x"))
-    big = df.where(n > chunk).withColumn("_chunk", F.explode(F.sequence(F.lit(0), ((n - 1) / chunk).cast("long"))))
-    big = big.repartition("_chunk", *cols)
-    size = F.least(F.lit(chunk), n - F.col("_chunk") * chunk).cast("int")
-    big = big.select(*cols, F.explode(F.array_repeat(F.lit(0), size)).alias("_x"))
-    return small.drop("_x").unionByName(big.drop("_x"))
+    n = F.col(copies).cast("long")
+    chunks = df.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk))))
+    size = F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk).cast("int")
+    rows = chunks.select(*cols, "_chunk", F.posexplode(F.array_repeat(F.lit(0), size)).alias("_pos", "_x"))
+    flag = [((F.col("_chunk") == 0) & (F.col("_pos") == 0)).alias(first)] if first else []
+    return rows.select(*cols, *flag)

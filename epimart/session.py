@@ -10,6 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,10 +65,15 @@ def unique_name(prefix: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder so later stages read it back instead of recomputing.
 
-    The partitioning and the row order inside each partition are preserved, which the gap-free numbering relies on.
+    The rows are persisted while the checkpoint is written, so the plan runs once (not once to count and once more
+    to write). The partitioning and the row order inside each partition are preserved.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:

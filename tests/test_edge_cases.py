@@ -230,8 +230,9 @@ def test_expand_copies_splits_hot_rows_into_chunks(spark):
     from epimart.operators.transform import expand_copies
 
     df = spark.createDataFrame([("hot", 10), ("cold", 2), ("one", 1)], "k string, n long")
-    out = expand_copies(df, "n", chunk=3).groupBy("k").count().collect()
-    assert {r.k: r["count"] for r in out} == {"hot": 10, "cold": 2, "one": 1}
+    out = expand_copies(df, "n", first="f", chunk=3)
+    counts = out.groupBy("k").agg(F.count(F.lit(1)).alias("n"), F.count_if("f").alias("firsts")).collect()
+    assert {r.k: (r.n, r.firsts) for r in counts} == {"hot": (10, 1), "cold": (2, 1), "one": (1, 1)}
 
 
 def test_increments_with_a_heavily_repeated_row(spark):

@@ -58,27 +58,44 @@ def append_arrivals(spark: SparkSession, folder: str, schema: StructType, sink:
 
 # --- increments revised by late rows -----------------------------------------------------------------------------
 
-INCREMENT_STATE = "dates array<date>, values array<int>, version long"
+INCREMENT_STATE = "dates array<date>, values array<int>, copies array<long>, version long"
 INCREMENT_OUT = "areacode string, age string, date date, value int, increment int, version long"
 
 
+def _count_copies(rows: pd.DataFrame) -> pd.DataFrame:
+    return rows.groupby(["date", "value"], dropna=False, sort=False)["copies"].sum().reset_index()
+
+
 def _series_increments(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    arrived = pd.concat(list(batches), ignore_index=True)[["date", "value"]]
+    """Merge a series' newly arrived rows into its state and emit the whole series' increments again.
+
+    State keeps distinct (date, value) pairs with their number of copies, so it is bounded by the series' distinct
+    days however often a row repeats; copies are only expanded in the output.
+    """
+    arrived = pd.concat(list(batches), ignore_index=True)[["date", "value"]].astype({"value": "Int64"})
+    arrived["copies"] = 1
+    parts = [arrived]
+    version = 0
     if state.exists:
-        dates, values, version = state.get
-        seen = pd.DataFrame({"date": list(dates), "value": pd.array(list(values), dtype="Int64")})
-    else:
-        seen, version = pd.DataFrame({"date": [], "value": pd.array([], dtype="Int64")}), 0
-    rows = pd.concat([seen, arrived.astype({"value": "Int64"})], ignore_index=True)
+        dates, values, copies, version = state.get
+        parts.insert(0, pd.DataFrame({"date": list(dates), "value": pd.array(list(values), dtype="Int64"),
+                                      "copies": list(copies)}))
+    rows = _count_copies(pd.concat(parts, ignore_index=True))
     rows = rows.sort_values(["date", "value"], na_position="first", kind="stable").reset_index(drop=True)
-    previous = rows["value"].shift(1).fillna(0)
-    increment = rows["value"] - previous
+    first = rows["value"] - rows["value"].shift(1).fillna(0)
+    repeat = rows["value"] - rows["value"].fillna(0)
     version += 1
-    state.update((rows["date"].tolist(), [None if pd.isna(v) else int(v) for v in rows["value"]], version))
+    state.update((rows["date"].tolist(), [None if pd.isna(v) else int(v) for v in rows["value"]],
+                  [int(c) for c in rows["copies"]], version))
+    position = rows.index.repeat(rows["copies"])
+    out = rows.loc[position]
+    is_first = ~pd.Series(position).duplicated().to_numpy()
+    increment = pd.array(first.loc[position].to_numpy(), dtype="Int64")
+    increment[~is_first] = pd.array(repeat.loc[position].to_numpy(), dtype="Int64")[~is_first]
     yield pd.DataFrame(
         {
-            "areacode": key[0], "age": key[1], "date": rows["date"], "value": rows["value"],
-            "increment": increment.astype("Int64"), "version": version,
+            "areacode": key[0], "age": key[1], "date": out["date"].to_numpy(), "value": out["value"].to_numpy(),
+            "increment": increment, "version": version,
         }
     )
 

@@ -249,3 +249,17 @@ def test_increments_with_a_heavily_repeated_row(spark):
         key=lambda x: (x[0], x[1] is not None, x[1] or 0),
     )
     assert got == expected
+
+
+def test_lookup_landing_has_three_parts_each_with_a_header(spark):
+    import os
+
+    rows = [{"ladcd": f"E0{i}", "ladnm": f"N{i}", "ctrycd": "E92", "current": "True"} for i in range(9)]
+    path = f"{run_folder(spark, 'test-parts')}/la_lookup"
+    text.land_delimited(feed(spark, "la_lookup", rows).coalesce(1), path, sep="~", header=True, parts=3)
+    local = path[len("file:"):] if path.startswith("file:") else path
+    parts = [f for f in os.listdir(local) if f.startswith("part-")]
+    assert len(parts) >= 3
+    for p in parts:
+        with open(os.path.join(local, p), encoding="utf-8") as fh:
+            assert fh.readline().startswith("ladcd~ladnm~")

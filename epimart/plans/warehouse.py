@@ -10,7 +10,8 @@ the append, so a batch is never split or reused.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -57,11 +58,25 @@ class Layout:
 
 WriteHook = Callable[[str], None]
 
+# Independent writes of one phase (landings, staging tables, dimensions, facts) are submitted as concurrent Spark
+# jobs from this many driver threads, so small jobs overlap instead of queueing; phases stay in order.
+CONCURRENT_WRITES = 4
+
 
 def _noop(_: str) -> None:
     return None
 
 
+def run_concurrently(work: Iterable[Callable[[], object]], threads: int = CONCURRENT_WRITES) -> list:
+    """Run independent actions as concurrent Spark jobs; results in submission order, first failure re-raised."""
+    tasks = list(work)
+    if threads <= 1 or len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
 def provision(spark: SparkSession, layout: Layout) -> None:
     """Create both databases and their audit logs unless they exist; existing rows are kept."""
     ensure_database(spark, layout.staging_db, f"{layout.root}/{layout.staging_db}.db")
@@ -81,16 +96,20 @@ def land_feeds(spark: SparkSession, feeds: Mapping[str, DataFrame], landing: str
     Row counts are observed during the writes, so no feed is read twice. The lookup is written as at least
     ``lookup_parts`` files, each with its header line.
     """
-    counts = []
-    for name in FEED_NAMES:
-        obs = Observation(f"land_{name}")
-        df = feeds[name].observe(obs, F.count(F.lit(1)).alias("rows"))
-        if name == LOOKUP_FEED:
-            land_csv(df, f"{landing}/{name}", sep=LOOKUP_SEP, header=True, parts=lookup_parts)
-        else:
-            land_csv(df, f"{landing}/{name}")
-        counts.append((name, int(obs.get["rows"])))
-        on_write(f"landing/{name}")
+    def land(name: str):
+        def run() -> tuple[str, int]:
+            obs = Observation(f"land_{name}")
+            df = feeds[name].observe(obs, F.count(F.lit(1)).alias("rows"))
+            if name == LOOKUP_FEED:
+                land_csv(df, f"{landing}/{name}", sep=LOOKUP_SEP, header=True, parts=lookup_parts)
+            else:
+                land_csv(df, f"{landing}/{name}")
+            on_write(f"landing/{name}")
+            return name, int(obs.get["rows"])
+
+        return run
+
+    counts = run_concurrently(land(name) for name in FEED_NAMES)
     return spark.createDataFrame(counts, "feed string, rows bigint")
 
 
@@ -123,6 +142,23 @@ def log_audit_batch(spark: SparkSession, results: DataFrame, log: str, at: dt.da
     return batch
 
 
+def _publish(df: DataFrame, table: str, schema, on_write: WriteHook) -> Callable[[], None]:
+    def run() -> None:
+        overwrite_table(df, table, schema)
+        on_write(table)
+
+    return run
+
+
+def _publish_built(build: Callable[[], DataFrame], table: str, schema, on_write: WriteHook) -> Callable[[], None]:
+    """Like :func:`_publish`, for tables whose building runs jobs itself (fact numbering)."""
+    def run() -> None:
+        overwrite_table(build(), table, schema)
+        on_write(table)
+
+    return run
+
+
 def _validity_rows(counts: DataFrame, log: str) -> DataFrame:
     return counts.where(F.col("log") == log).select("layer", "type", "name", "records_count")
 
@@ -142,9 +178,9 @@ def stage_feeds(spark: SparkSession, layout: Layout, at: dt.datetime, on_write:
     provision(spark, layout)
     landed = read_landings(spark, layout.landing)
     built = staging.staging_tables(landed)
-    for name, schema in STAGING_SCHEMAS.items():
-        overwrite_table(built[name], layout.staging_table(name), schema)
-        on_write(layout.staging_table(name))
+    run_concurrently(
+        _publish(built[name], layout.staging_table(name), schema, on_write) for name, schema in STAGING_SCHEMAS.items()
+    )
     stored = {name: spark.table(layout.staging_table(name)) for name in STAGING_SCHEMAS}
     counts = audits.staging_row_counts(landed, stored)
     log_audit_batch(spark, _validity_rows(counts, "staging"), layout.staging_table(VALIDITY_LOG), at)
@@ -182,9 +218,9 @@ def build_dimensions(spark: SparkSession, layout: Layout, on_write: WriteHook =
     """
     provision(spark, layout)
     dims = mart.dimensions(spark, stored_staging(spark, layout))
-    for name in DIMENSIONS:
-        overwrite_table(dims[name], layout.mart_table(name), MART_SCHEMAS[name])
-        on_write(layout.mart_table(name))
+    run_concurrently(
+        _publish(dims[name], layout.mart_table(name), MART_SCHEMAS[name], on_write) for name in DIMENSIONS
+    )
     return _row_counts(spark, {name: layout.mart_table(name) for name in DIMENSIONS}, "dimension")
 
 
@@ -198,9 +234,11 @@ def build_facts(spark: SparkSession, layout: Layout, at: dt.datetime, on_write:
     provision(spark, layout)
     staged = stored_staging(spark, layout)
     dims = stored_dimensions(spark, layout)
-    for name in mart.FACT_TABLES:
-        overwrite_table(mart.build_fact(name, staged, dims), layout.mart_table(name), MART_SCHEMAS[name])
-        on_write(layout.mart_table(name))
+    run_concurrently(
+        _publish_built(lambda n=name: mart.build_fact(n, staged, dims), layout.mart_table(name), MART_SCHEMAS[name],
+                       on_write)
+        for name in mart.FACT_TABLES
+    )
     facts = {name: spark.table(layout.mart_table(name)) for name in mart.FACT_TABLES}
     counts = audits.mart_row_counts(
         staged, facts["fact_cov_deaths_and_vaccines"], facts["fact_cov_cases"], dims["dim_location"]

@@ -37,22 +37,29 @@ def previous_value(
 
 
 def cumulative_to_incremental(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], columns: dict[str, str]
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    columns: dict[str, str],
+    copies: str | None = None,
 ) -> DataFrame:
     """Turn running totals into increments: value minus the previous row's value of the series.
 
     The previous value counts as 0 when there is none or it is NULL, so the first increment is the whole total and
     the row after a NULL total gets its whole total; a NULL total gives NULL; revisions go negative. ``order`` must
     contain the value columns (rows tying in it then carry equal values), so a repeated row gets 0. All columns
-    share one window specification, so Spark sorts each series once.
+    share one window specification, so Spark sorts each series once. ``copies`` names a column of an input that is
+    already counted (one row per distinct row, see :func:`~epimart.operators.transform.align_counted`).
     """
     w = Window.partitionBy(*keys).orderBy(*_ordered(order))
     first = {out: F.col(src) - F.coalesce(F.lag(F.col(src)).over(w), F.lit(0)) for src, out in columns.items()}
     repeat = {out: F.col(src) - F.coalesce(F.col(src), F.lit(0)) for src, out in columns.items()}
-    return _windowed_once(df, first, repeat)
+    return _windowed_once(df, first, repeat, copies)
 
 
-def _windowed_once(df: DataFrame, first: dict[str, Column], repeat: dict[str, Column]) -> DataFrame:
+def _windowed_once(
+    df: DataFrame, first: dict[str, Column], repeat: dict[str, Column], copies: str | None = None
+) -> DataFrame:
     """Evaluate window expressions once per distinct row and expand the copies back, in one pass.
 
     Rows are first counted per distinct value (partial aggregation, so a row repeated a third of the table costs one
@@ -61,8 +68,12 @@ def _windowed_once(df: DataFrame, first: dict[str, Column], repeat: dict[str, Co
     expressions, the others with ``repeat`` (their predecessor is an identical copy). Every input row yields exactly
     one output row.
     """
-    cols = df.columns
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    if copies is None:
+        cols = df.columns
+        counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    else:
+        cols = [c for c in df.columns if c != copies]
+        counted = df.withColumnRenamed(copies, "_copies")
     windowed = counted.select(
         *cols,
         *[e.alias(f"_first_{k}") for k, e in first.items()],

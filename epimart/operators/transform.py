@@ -82,6 +82,35 @@ def align_feeds(
     return lhs.join(rhs, cond, "inner").select(*out)
 
 
+def align_counted(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    left_columns: Sequence[str],
+    measures: Mapping[str, str],
+    copies: str = "_copies",
+) -> DataFrame:
+    """:func:`align_feeds` on counted distinct rows: the same multiset of joined rows, represented once per distinct
+    row with its number of copies in ``copies``.
+
+    Each side is first reduced to distinct rows with counts (partial aggregation before any shuffle), so a row
+    repeated a large share of a feed is joined once instead of multiplying inside the join; the product of the two
+    counts says how many joined rows it stands for. Expand with :func:`expand_copies` where rows are needed.
+    """
+    def counted(df: DataFrame, cols: Sequence[str], side: str) -> DataFrame:
+        return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(f"_n{side}"))
+
+    lcols = list(dict.fromkeys([*left_columns, *keys, *[m[2:] for m in measures.values() if m.startswith("l.")]]))
+    rcols = list(dict.fromkeys([*keys, *[m[2:] for m in measures.values() if m.startswith("r.")]]))
+    lhs = counted(left.select(*lcols), lcols, "l").alias("l")
+    rhs = counted(right.select(*rcols), rcols, "r").alias("r")
+    cond = reduce(lambda a, b: a & b, [F.col(f"l.{k}") == F.col(f"r.{k}") for k in keys])
+    out = [F.col(f"l.{c}").alias(c) for c in left_columns]
+    out += [F.col(src).alias(alias) for alias, src in measures.items()]
+    out.append((F.col("l._nl") * F.col("r._nr")).alias(copies))
+    return lhs.join(rhs, cond, "inner").select(*out)
+
+
 def restrict_to_members(df: DataFrame, members: DataFrame, on: Mapping[str, str]) -> DataFrame:
     """Rows of ``df`` whose code is among ``members``; a semi-join, so a member listed twice never doubles a row."""
     cond = reduce(lambda a, b: a & b, [df[a] == members[b] for a, b in on.items()])

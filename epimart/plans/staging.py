@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import REGION_RULES, YORKSHIRE_LABEL, canonical_label, to_percent, trim_strings, yorkshire_rule
 from ..operators.dimensional import distinct_members
 from ..operators.timeseries import cumulative_to_incremental
-from ..operators.transform import align_feeds, restrict_to_members
+from ..operators.transform import align_counted, expand_copies, restrict_to_members
 from .sqltext import with_ctes, yorkshire
 
 # Ethnicity figures kept for staging: one measure, one classification and its five major groups.
@@ -100,7 +100,7 @@ def stg_cases(male: DataFrame, female: DataFrame) -> DataFrame:
     The order of the steps is part of the definition: the inner join first drops days missing from either feed (their
     cases fall on the next surviving day), then increments are taken per region and band, then ``90`` becomes ``90+``.
     """
-    both = align_feeds(
+    both = align_counted(
         _renamed_daily(male),
         _renamed_daily(female),
         keys=("areacode", "date", "age"),
@@ -112,6 +112,7 @@ def stg_cases(male: DataFrame, female: DataFrame) -> DataFrame:
         keys=("areacode", "age"),
         order=("date", "male_total", "female_total"),
         columns={"male_total": "malecases", "female_total": "femalecases"},
+        copies="_copies",
     )
     return inc.select(
         "areacode",
@@ -125,14 +126,19 @@ def stg_cases(male: DataFrame, female: DataFrame) -> DataFrame:
 
 
 def stg_vaccinations(first: DataFrame, second: DataFrame) -> DataFrame:
-    """First and second daily doses side by side per region and day (inner join; repeated keys multiply)."""
-    both = align_feeds(
+    """First and second daily doses side by side per region and day (inner join; repeated keys multiply).
+
+    Each side is joined as distinct rows with counts and expanded afterwards, so repeated rows never multiply
+    inside the join.
+    """
+    counted = align_counted(
         _renamed_daily(first),
         _renamed_daily(second),
         keys=("areacode", "date"),
         left_columns=("areacode", "areaname", "areatype", "date"),
         measures={"firstdose": "l.numberofvaccines", "seconddose": "r.numberofvaccines"},
     )
+    both = expand_copies(counted, "_copies")
     return both.select(
         "areacode", "areaname", "areatype", F.col("date").alias("reported_date"), "firstdose", "seconddose"
     )

@@ -263,3 +263,17 @@ def test_lookup_landing_has_three_parts_each_with_a_header(spark):
     for p in parts:
         with open(os.path.join(local, p), encoding="utf-8") as fh:
             assert fh.readline().startswith("ladcd~ladnm~")
+
+
+def test_repeated_keys_multiply_across_the_alignment(spark):
+    base = {"areacode": "E1", "areaname": "Region", "areatype": "region", "age": "0_to_4"}
+    male = feed(spark, "cases_male_feed", [dict(base, date=D(2021, 1, 1), value=4)] * 3
+                + [dict(base, date=D(2021, 1, 2), value=6)])
+    female = feed(spark, "cases_female_feed", [dict(base, date=D(2021, 1, 1), value=1)] * 2
+                  + [dict(base, date=D(2021, 1, 2), value=5)])
+    out = sorted((r.reported_date.day, r.malecases, r.femalecases) for r in staging.stg_cases(male, female).collect())
+    assert out == sorted([(1, 4, 1)] + [(1, 0, 0)] * 5 + [(2, 2, 4)])
+    first = feed(spark, "dose_first_feed", [dict(base, date=D(2021, 1, 1), numberofvaccines=3)] * 2)
+    second = feed(spark, "dose_second_feed", [dict(base, date=D(2021, 1, 1), numberofvaccines=None)] * 3)
+    pairs = staging.stg_vaccinations(first, second).collect()
+    assert len(pairs) == 6 and {(r.firstdose, r.seconddose) for r in pairs} == {(3, None)}

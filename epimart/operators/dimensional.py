@@ -114,9 +114,16 @@ def resolve_dimension_keys(df: DataFrame, lookups: Sequence[DimensionLookup], ke
     return out.select(*[lk.key for lk in lookups], *keep)
 
 
-def attach_parent(df: DataFrame, hierarchy: DataFrame, child: str, on: str, parent: Sequence[str]) -> DataFrame:
-    """Join rows to the de-duplicated hierarchy so that repeated child rows there do not multiply the input."""
+def attach_parent(
+    df: DataFrame, hierarchy: DataFrame, child: str, on: str, parent: Sequence[str], max_rows: int | None = None
+) -> DataFrame:
+    """Join rows to the de-duplicated hierarchy so that repeated child rows there do not multiply the input.
+
+    With ``max_rows`` the hierarchy is broadcast after checking it is no larger, so ``df`` is never shuffled.
+    """
     parents = hierarchy.select(on, *parent).distinct()
+    if max_rows is not None:
+        parents = bounded_broadcast(parents, max_rows)
     return df.join(parents, df[child] == parents[on], "inner").drop(on)
 
 

@@ -79,12 +79,29 @@ def null_violations(df: DataFrame) -> DataFrame:
     return df.agg(total.cast("bigint").alias("violations"))
 
 
-def orphan_keys(fact: DataFrame, fk: str, dim: DataFrame, pk: str) -> DataFrame:
+# Dimension key lists up to this size are broadcast to the fact side of referential checks.
+KEY_BROADCAST_ROWS = 1_000_000
+
+
+def dimension_keys(dim: DataFrame, pk: str, proven_small: bool = False) -> DataFrame:
+    """The distinct non-NULL keys of a dimension, ready to broadcast: always when ``proven_small`` (a bound that
+    holds by construction), otherwise after checking they number at most ``KEY_BROADCAST_ROWS``."""
+    from ..session import bounded_broadcast
+
+    keys = dim.select(F.col(pk).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
+    return F.broadcast(keys) if proven_small else bounded_broadcast(keys, KEY_BROADCAST_ROWS)
+
+
+def orphan_keys(fact: DataFrame, fk: str, dim: DataFrame | None = None, pk: str | None = None,
+                keys: DataFrame | None = None) -> DataFrame:
     """Non-NULL foreign keys that match no dimension key.
 
-    Written as an anti-join, so a NULL key in the dimension cannot hide orphans (as ``NOT IN`` would).
+    Written as an anti-join, so a NULL key in the dimension cannot hide orphans (as ``NOT IN`` would). Pass the
+    dimension and its key column, or ``keys`` prepared once with :func:`dimension_keys` when several facts are checked
+    against the same dimension; the keys are broadcast, so the fact is not shuffled.
     """
-    keys = dim.select(F.col(pk).alias("_pk")).where(F.col("_pk").isNotNull())
+    if keys is None:
+        keys = dimension_keys(dim, pk)
     return fact.where(F.col(fk).isNotNull()).join(keys, fact[fk] == keys["_pk"], "left_anti")
 
 

@@ -111,8 +111,17 @@ def align_counted(
     return lhs.join(rhs, cond, "inner").select(*out)
 
 
-def restrict_to_members(df: DataFrame, members: DataFrame, on: Mapping[str, str]) -> DataFrame:
-    """Rows of ``df`` whose code is among ``members``; a semi-join, so a member listed twice never doubles a row."""
+def restrict_to_members(
+    df: DataFrame, members: DataFrame, on: Mapping[str, str], max_rows: int | None = None
+) -> DataFrame:
+    """Rows of ``df`` whose code is among ``members``; a semi-join, so a member listed twice never doubles a row.
+
+    With ``max_rows`` the member list is broadcast after checking it is no larger, so ``df`` is never shuffled.
+    """
+    if max_rows is not None:
+        from ..session import bounded_broadcast
+
+        members = bounded_broadcast(members, max_rows)
     cond = reduce(lambda a, b: a & b, [df[a] == members[b] for a, b in on.items()])
     return df.join(members, cond, "left_semi")
 

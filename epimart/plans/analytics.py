@@ -405,7 +405,7 @@ def weighted_ethnic_share(ethnicity_feed: DataFrame, england_codes: DataFrame) -
         F.col("geography_code").alias("geo_code"), "time", "ethnicity",
         F.col("numerator").try_cast("double").alias("num"), F.col("denominator").try_cast("double").alias("den"),
     ).where(F.col("num").isNotNull() & F.col("den").isNotNull())
-    regions = distinct_members(england_codes, ("utlacd", "rgncd", "rgnnm"))
+    regions = bounded_broadcast(distinct_members(england_codes, ("utlacd", "rgncd", "rgnnm")), 1_000_000)
     j = rows.join(regions, rows["geo_code"] == regions["utlacd"])
     out = j.groupBy("rgncd", "rgnnm", "time", "ethnicity").agg(
         F.count(F.lit(1)).alias("rows_used"), F.sum("num").alias("people"), F.sum("den").alias("population")

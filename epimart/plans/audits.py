@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..operators.quality import (
     count_by_dimension,
+    dimension_keys,
     duplicate_violations,
     labelled_count,
     null_violations,
@@ -151,12 +152,23 @@ def null_verdicts(staged: Mapping[str, DataFrame] | None, facts: Mapping[str, Da
     return verdict_rows(checks)
 
 
+# Dimensions whose size is bounded by construction: the calendar's length and the fixed band list.
+PROVEN_SMALL = ("dim_date", "dim_agegrp")
+
+
+def _key_lists(dims: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Each referenced dimension's key list, prepared (and size-checked) once for all facts."""
+    wanted = {(dim, pk) for _, _, dim, pk in FOREIGN_KEYS}
+    return {dim: dimension_keys(dims[dim], pk, dim in PROVEN_SMALL) for dim, pk in sorted(wanted)}
+
+
 def integrity_verdicts(facts: Mapping[str, DataFrame], dims: Mapping[str, DataFrame]) -> DataFrame:
     """``Integrity Check`` per fact: fails when a non-NULL foreign key matches no dimension key."""
+    keys = _key_lists(dims)
     checks = []
     for label, table, _ in CHECKED_FACTS:
         orphans = [
-            orphan_keys(facts[table], fk, dims[dim], pk).agg(F.count(F.lit(1)).alias("violations"))
+            orphan_keys(facts[table], fk, keys=keys[dim]).agg(F.count(F.lit(1)).alias("violations"))
             for t, fk, dim, pk in FOREIGN_KEYS
             if t == table
         ]
@@ -187,8 +199,9 @@ def constraint_check(dims: Mapping[str, DataFrame], facts: Mapping[str, DataFram
 
     for table, column in PRIMARY_KEYS:
         rows.append(tag(_key_violations(tables[table], column, True), table, column, "primary key"))
+    keys = _key_lists(dims)
     for table, fk, dim, pk in FOREIGN_KEYS:
-        orphans = orphan_keys(tables[table], fk, tables[dim], pk).agg(F.count(F.lit(1)).alias("violations"))
+        orphans = orphan_keys(tables[table], fk, keys=keys[dim]).agg(F.count(F.lit(1)).alias("violations"))
         rows.append(tag(orphans, table, fk, "foreign key"))
     for table, column in UNIQUE_KEYS:
         rows.append(tag(_key_violations(tables[table], column, False), table, column, "unique"))

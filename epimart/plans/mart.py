@@ -161,7 +161,7 @@ def regional_ethnic_means(ethnicity: DataFrame, england_codes: DataFrame) -> Dat
     Authorities come from the distinct authority/region tuples, so an authority under two names counts twice.
     """
     hierarchy = distinct_members(england_codes, ("utlacd", "utlanm", "rgncd", "rgnnm"))
-    joined = attach_parent(ethnicity, hierarchy, "geo_code", "utlacd", ("utlanm", "rgncd", "rgnnm"))
+    joined = attach_parent(ethnicity, hierarchy, "geo_code", "utlacd", ("utlanm", "rgncd", "rgnnm"), 1_000_000)
     return mean_by_parent(joined, ("rgncd", "rgnnm", "ethnicity"), "value", "ethnic_percent")
 
 

@@ -29,6 +29,8 @@ AGE_LABEL_FIXES = (("00_04", "0_to_4"), ("05_09", "5_to_9"))
 TOP_BAND_RAW = "90"
 TOP_BAND = "90+"
 MISSING_MARKER = "N/A"
+# Bound on authority code lists (one region's authorities, or all English ones) below which they are broadcast.
+AUTHORITY_LIST_ROWS = 1_000_000
 
 
 def major_group_rows(feed: DataFrame) -> DataFrame:
@@ -164,7 +166,7 @@ def stg_yorkshire_codes(england_codes: DataFrame) -> DataFrame:
 
 def stg_deaths_yorkshire(feed: DataFrame, yorkshire_codes: DataFrame) -> DataFrame:
     """Authority deaths restricted to the focus authorities; a semi-join, so no feed row is ever doubled."""
-    kept = restrict_to_members(trim_strings(feed), yorkshire_codes, {"areacode": "utlacd"})
+    kept = restrict_to_members(trim_strings(feed), yorkshire_codes, {"areacode": "utlacd"}, AUTHORITY_LIST_ROWS)
     return _daily(kept, "newdeathsbydeathdate", "newdeaths")
 
 

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,14 +48,17 @@ def gapless_row_numbers(
     """Number all rows 1..n without gaps in a multi-column order, without moving the table to one task.
 
     1. Tag every input row with its position and cut the lineage (reliable checkpoint): from here on the input, and
-       so everything computed from it, is the same on every evaluation, even if executors are lost.
+       so everything computed from it, is the same on every evaluation, even if tasks are retried.
     2. Range-partition on the sort key plus that position (so even a run of identical rows can be split between
-       partitions) and sort within each partition; the order is total, so each partition's content and order are
-       reproducible. The result is persisted so the steps below reuse one shuffle.
+       partitions), sort within each partition, tag each row with its partition and position in it, and checkpoint
+       again: range bounds come from sampling, so the numbering and the counts below must read one materialised
+       partitioning rather than two evaluations of it.
     3. Count rows per partition — a table with one row per partition, however large the input — turn the counts into
-       running offsets and broadcast them back; number = offset + position within partition + 1.
+       running offsets and broadcast them back: number = offset + position within partition + 1. Positions come from
+       ``monotonically_increasing_id``, which starts every partition at ``partition << 33``.
 
-    The result is a BIGINT column ``name`` in front of the input columns.
+    Nothing is cached in executor memory; the two checkpoints live in the session's checkpoint folder. The result is a
+    BIGINT column ``name`` in front of the input columns.
     """
     spark = df.sparkSession
     n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
@@ -65,19 +67,19 @@ def gapless_row_numbers(
     keyed = cut_lineage(df.withColumn(seq, F.monotonically_increasing_id()))
     sort_cols = _ordered(order) + [F.col(seq).asc()]
     ranged = keyed.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
-    tagged = ranged.select(
-        *cols, F.spark_partition_id().alias("_gl_part"), F.monotonically_increasing_id().alias("_gl_pos")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    # One row per partition (bounded by the partition count, not by the data), as RDD.zipWithIndex does.
-    counts = tagged.groupBy("_gl_part").agg(F.count(F.lit(1)).alias("_gl_n"), F.min("_gl_pos").alias("_gl_first"))
+    tagged = cut_lineage(
+        ranged.select(*cols, F.spark_partition_id().alias("_gl_part"), F.monotonically_increasing_id().alias("_gl_pos"))
+    )
+    # One row per range partition (bounded by the partition count, not by the data), as RDD.zipWithIndex does.
+    counts = tagged.groupBy("_gl_part").agg(F.count(F.lit(1)).alias("_gl_n")).collect()
     offsets, running = [], 0
-    for row in sorted(counts.collect(), key=lambda r: r["_gl_part"]):
-        offsets.append((row["_gl_part"], row["_gl_first"], running))
+    for row in sorted(counts, key=lambda r: r["_gl_part"]):
+        offsets.append((row["_gl_part"], running))
         running += row["_gl_n"]
-    offsets = spark.createDataFrame(offsets, "_gl_part int, _gl_first bigint, _gl_offset bigint")
+    offsets = spark.createDataFrame(offsets, "_gl_part int, _gl_offset bigint")
     numbered = tagged.join(F.broadcast(offsets), "_gl_part")
-    number = (F.col("_gl_offset") + F.col("_gl_pos") - F.col("_gl_first") + 1).cast("bigint")
-    return numbered.select(number.alias(name), *cols)
+    local = F.col("_gl_pos") - F.shiftleft(F.col("_gl_part").cast("bigint"), 33)
+    return numbered.select((F.col("_gl_offset") + local + 1).cast("bigint").alias(name), *cols)
 
 
 def fact_key(df: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:

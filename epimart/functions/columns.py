@@ -93,10 +93,6 @@ def date_parts(df: DataFrame, column: str) -> DataFrame:
     )
 
 
-def days_between(start: dt.date, end: dt.date) -> int:
-    return (end - start).days
-
-
 def stamp_load_time(df: DataFrame, at: dt.datetime | None = None, name: str = "load_datetime") -> DataFrame:
     """Adds one load time to every row: ``at`` when given (repeatable runs), otherwise the query start time."""
     value = F.current_timestamp() if at is None else F.lit(at).cast("timestamp")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -142,7 +141,3 @@ def join_by_name_and_code(
     b = by_code.alias("c")
     j = d.join(a, F.col(f"d.{name_cond[0]}") == F.col(f"n.{name_cond[1]}"), "inner")
     return j.join(b, F.col(f"d.{code_cond[0]}") == F.col(f"c.{code_cond[1]}"), "inner")
-
-
-def null_safe_equal(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])

@@ -8,7 +8,6 @@ Nothing is buffered whole: bytes are copied in fixed-size chunks.
 
 from __future__ import annotations
 
-import shutil
 import urllib.parse
 import urllib.request
 from collections.abc import Iterator, Mapping

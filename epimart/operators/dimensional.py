@@ -110,7 +110,7 @@ def resolve_dimension_keys(df: DataFrame, lookups: Sequence[DimensionLookup], ke
     out = df
     for i, lk in enumerate(lookups):
         dim = lk.dimension.select(F.col(lk.dim_column).alias(f"_dk{i}"), F.col(lk.key))
-        dim = F.broadcast(dim) if lk.proven else bounded_broadcast(dim, lk.max_rows)
+        dim = F.broadcast(dim) if lk.proven else bounded_broadcast(dim, lk.max_rows, sized=lk.dimension)
         out = out.join(dim, out[lk.fact_column] == dim[f"_dk{i}"], "inner").drop(f"_dk{i}")
     return out.select(*[lk.key for lk in lookups], *keep)
 
@@ -124,7 +124,7 @@ def attach_parent(
     """
     parents = hierarchy.select(on, *parent).distinct()
     if max_rows is not None:
-        parents = bounded_broadcast(parents, max_rows)
+        parents = bounded_broadcast(parents, max_rows, sized=hierarchy)
     return df.join(parents, df[child] == parents[on], "inner").drop(on)
 
 

@@ -89,7 +89,7 @@ def dimension_keys(dim: DataFrame, pk: str, proven_small: bool = False) -> DataF
     from ..session import bounded_broadcast
 
     keys = dim.select(F.col(pk).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
-    return F.broadcast(keys) if proven_small else bounded_broadcast(keys, KEY_BROADCAST_ROWS)
+    return F.broadcast(keys) if proven_small else bounded_broadcast(keys, KEY_BROADCAST_ROWS, sized=dim)
 
 
 def orphan_keys(fact: DataFrame, fk: str, dim: DataFrame | None = None, pk: str | None = None,

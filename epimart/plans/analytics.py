@@ -23,7 +23,10 @@ ROLLING_DAYS = 7
 
 def _with_dims(fact: DataFrame, dims: dict[str, DataFrame], band: bool) -> DataFrame:
     days = F.broadcast(dims["dim_date"].select("dim_date_id", "year", "month"))
-    locs = bounded_broadcast(dims["dim_location"].select("dim_location_id", "type", "code", "name"), LOCATION_BROADCAST_ROWS)
+    locs = bounded_broadcast(
+        dims["dim_location"].select("dim_location_id", "type", "code", "name"), LOCATION_BROADCAST_ROWS,
+        sized=dims["dim_location"],
+    )
     out = fact.join(days, "dim_date_id").join(locs, "dim_location_id")
     if band:
         out = out.join(F.broadcast(dims["dim_agegrp"]), "dim_agegrp_id")

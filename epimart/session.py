@@ -76,12 +76,23 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         cached.unpersist()
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+def fits(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` holds at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, so it is cheap for the small tables it is meant for, and its answer
+    is remembered on the DataFrame object, so a dimension shared by several joins of one job is sized once.
+    """
+    known = df.__dict__.setdefault("_epimart_fits", {})
+    if max_rows not in known:
+        known[max_rows] = df.limit(max_rows + 1).count() <= max_rows
+    return known[max_rows]
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int, sized: DataFrame | None = None) -> DataFrame:
     """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows; otherwise leave the join to the
     planner (sort-merge, or a broadcast that adaptive execution picks from runtime sizes).
 
-    The check reads at most ``max_rows + 1`` rows, so it is cheap for the small tables it is meant for.
+    ``sized`` names a frame with at least as many rows as ``df`` (the table ``df`` was selected or de-duplicated
+    from) whose check answers for it, so several projections of one dimension share one check.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if fits(df if sized is None else sized, max_rows) else df

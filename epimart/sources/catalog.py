@@ -99,12 +99,12 @@ def append_table(df: DataFrame, table: str) -> None:
 
 def delimited_table(spark: SparkSession, table: str, schema: StructType, path: str, sep: str = "~",
                     header: bool = False) -> DataFrame:
-    """Declare (if absent) a typed external table over delimited text at ``path`` and return a scan of it.
-
-    Dropping the table later leaves the files in place.
+    """Declare (if absent) a typed external table over delimited text at ``path`` (its newest landing, when it holds
+    versions) and return a scan of it. Dropping the table later leaves the files in place.
     """
-    from .text import NULL_MARKER
+    from .text import NULL_MARKER, landing_path
 
+    path = landing_path(spark, path)
     options = {"sep": sep, "header": str(header).lower(), "nullValue": NULL_MARKER.replace("\\", "\\\\"),
                "quote": '"', "escape": '"', "multiLine": "true"}
     spark.sql(

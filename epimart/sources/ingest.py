@@ -9,6 +9,7 @@ Nothing is buffered whole: bytes are copied in fixed-size chunks.
 from __future__ import annotations
 
 import urllib.parse
+import uuid
 import urllib.request
 from collections.abc import Iterator, Mapping
 
@@ -48,7 +49,7 @@ def _fetcher(landing: str):
         for batch in batches:
             out = []
             for feed, location in zip(batch["feed"], batch["location"]):
-                target = f"{landing}/{feed}/{feed}.csv"
+                target = f"{landing}/{feed}/{feed}-{uuid.uuid4().hex[:12]}.csv"
                 try:
                     with _open_source(location) as src, _open_target(target) as dst:
                         copied = 0
@@ -67,8 +68,9 @@ def _fetcher(landing: str):
 
 
 def fetch_feeds(manifest: DataFrame, landing: str) -> DataFrame:
-    """Copy every manifest location into ``landing/<feed>/`` on the executors, one task per row; returns
-    ``(feed, path, bytes)``. An unreadable location fails the job with the feed's name in the error."""
+    """Copy every manifest location into a new file under ``landing/<feed>/`` on the executors, one task per row;
+    returns ``(feed, path, bytes)``. No existing file is overwritten. An unreadable location fails the job with the
+    feed's name in the error."""
     n = max(manifest.count(), 1)
     spread = manifest.select("feed", "location").repartition(n)
     return spread.mapInPandas(_fetcher(landing), "feed string, path string, bytes long")

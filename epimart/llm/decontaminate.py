@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -102,6 +103,29 @@ def suspects(items: ItemIndex, found: textkit.Words) -> np.ndarray:
     return np.flatnonzero(hit)
 
 
+def _indexes(items: DataFrame, words: int) -> Iterator[tuple[ItemIndex, pa.Array]]:
+    """Indexes of the items, a bounded number in each, with their ``item_id``."""
+    tests = items.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").alias("text"))
+    passes = max(1, -(-tests.count() // ITEMS_A_PASS))
+    for turn in range(passes):
+        part = tests.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == turn).toArrow()
+        index = build_index(part.column("text").combine_chunks(), words)
+        if index.smallest:
+            yield index, part.column("item_id").combine_chunks()
+
+
+def _matches(index: ItemIndex, texts: pa.Array, words: int, percent: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each text that has items: its position, the items, and how many of their shingles it has."""
+    found = _shingles(texts, words)
+    for text in suspects(index, found):
+        own = np.unique(found.hashes[found.bounds[text] : found.bounds[text + 1]])
+        at = np.minimum(np.searchsorted(own, index.shingles), len(own) - 1)
+        shared = np.bincount(index.item_of[own[at] == index.shingles], minlength=len(index.sizes))
+        hits = np.flatnonzero((100 * shared >= percent * index.sizes) & (index.sizes > 0))
+        if len(hits):
+            yield int(text), hits, shared[hits]
+
+
 def find_items(docs: DataFrame, items: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Test items (``item_id``, ``text``) that documents (``doc_id``, ``text``) contain.
 
@@ -109,42 +133,42 @@ def find_items(docs: DataFrame, items: DataFrame, words: int = 5, percent: int =
     ``containment`` (their share of the item's shingles).
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    tests = items.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").alias("text"))
-    passes = max(1, -(-tests.count() // ITEMS_A_PASS))
     schema = "doc_id long, item_id long, n_shared long, containment double"
-    found = []
-    for turn in range(passes):
-        part = tests.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == turn).toArrow()
-        index, names = build_index(part.column("text").combine_chunks(), words), part.column("item_id").combine_chunks()
-        if index.smallest:
-            found.append(texts.mapInArrow(_search(index, names, words, percent), schema))
-    if not found:
-        return docs.sparkSession.createDataFrame([], schema)
-    whole = found[0]
-    for more in found[1:]:
-        whole = whole.union(more)
-    return whole
+    found = [texts.mapInArrow(_search(index, names, words, percent), schema) for index, names in _indexes(items, words)]
+    return reduce(DataFrame.union, found) if found else docs.sparkSession.createDataFrame([], schema)
 
 
 def _search(index: ItemIndex, names: pa.Array, words: int, percent: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in textkit.slices(batches, "text", textkit.BLOCK_BYTES):
-            found = _shingles(batch.column("text"), words)
-            for text in suspects(index, found):
-                own = np.unique(found.hashes[found.bounds[text] : found.bounds[text + 1]])
-                at = np.minimum(np.searchsorted(own, index.shingles), len(own) - 1)
-                shared = np.bincount(index.item_of[own[at] == index.shingles], minlength=len(index.sizes))
-                hits = np.flatnonzero((100 * shared >= percent * index.sizes) & (index.sizes > 0))
-                if len(hits):
-                    doc = batch.column("doc_id").slice(text, 1).take(pa.array(np.zeros(len(hits), np.int64)))
-                    yield pa.RecordBatch.from_arrays(
-                        [doc, names.take(pa.array(hits)), pa.array(shared[hits]), pa.array(shared[hits] / index.sizes[hits])],
-                        ["doc_id", "item_id", "n_shared", "containment"],
-                    )
+            for text, hits, shared in _matches(index, batch.column("text"), words, percent):
+                doc = batch.column("doc_id").take(pa.array(np.full(len(hits), text)))
+                columns = [doc, names.take(pa.array(hits)), pa.array(shared), pa.array(shared / index.sizes[hits])]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "n_shared", "containment"])
 
     return search
 
 
+def drop_contaminated(docs: DataFrame, items: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs``, with all its columns, less the rows whose text contains an item."""
+    for index, _ in _indexes(items, words):
+        docs = docs.where(~_contains(index, words, percent)(docs["text"]))
+    return docs
+
+
+def _contains(index: ItemIndex, words: int, percent: int):
+    @F.arrow_udf("boolean")
+    def contains(texts: pa.Array) -> pa.Array:
+        found, done = np.zeros(len(texts), dtype=bool), 0
+        for part in textkit.slices(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text", textkit.BLOCK_BYTES):
+            for text, _, _ in _matches(index, part.column("text"), words, percent):
+                found[done + text] = True
+            done += part.num_rows
+        return pa.array(found)
+
+    return contains
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents of the folder that contain items of its benchmark."""
     return find_items(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/benchmark.parquet"))

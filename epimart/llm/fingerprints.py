@@ -16,6 +16,8 @@ changes the estimate but not equality.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,18 +43,28 @@ def hashes_of(text: Column) -> Column:
     text = F.coalesce(text, F.lit(""))
     paragraphs = F.filter(F.split(text, "\n", -1), lambda p: p != "")
     pieces = F.regexp_extract_all(text, F.lit(PIECE), 0)
-    fields = [F.transform(paragraphs, lambda p, seed=seed: F.xxhash64(p, F.lit(seed))).alias(f"sum{seed}") for seed in range(SUMS)]
-    fields += [F.transform(pieces, lambda p, seed=seed: F.xxhash64(F.trim(p), F.lit(seed))).alias(f"piece{seed}") for seed in range(HASHES)]
+    pieces = F.transform(pieces, F.trim)
+    fields = [_hash_each(paragraphs, seed).alias(f"sum{seed}") for seed in range(SUMS)]
+    fields += [_hash_each(pieces, seed).alias(f"piece{seed}") for seed in range(HASHES)]
     return F.struct(*fields)
 
 
+def _hash_each(texts: Column, seed: int) -> Column:
+    return F.transform(texts, lambda text: F.xxhash64(text, F.lit(seed)))
+
+
+def _count_in(shift: int, piece: Column) -> Column:
+    """One in each of the three counters of a word that the piece's hash chooses."""
+    return F.shiftrightunsigned(piece, shift).bitwiseAND(_COUNTERS)
+
+
 def vector_of(hashes: Column) -> Column:
     """The fingerprint as an array: number of pieces, sums of paragraph hashes, words of three counters each."""
     words = [F.size(hashes["piece0"]).cast("long")]
     words += [_sum(hashes[f"sum{seed}"], lambda h: h.bitwiseAND(_MODULUS - 1)) for seed in range(SUMS)]
     for seed in range(HASHES):
         for shift in range(COUNTER_BITS):
-            words.append(_sum(hashes[f"piece{seed}"], lambda h, shift=shift: F.shiftrightunsigned(h, shift).bitwiseAND(_COUNTERS)))
+            words.append(_sum(hashes[f"piece{seed}"], partial(_count_in, shift)))
     return F.array(*words)
 
 

@@ -48,13 +48,11 @@ def _order(doc_id: Column) -> Column:
     return F.coalesce(doc_id, F.lit(_LAST))
 
 
-def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Group documents (``doc_id``, ``text``) whose shingle sets are at least ``percent`` similar.
-
-    Returns one row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ``doc_id`` reachable) and
-    ``kept`` (whether the document is the one that stands for its component).
-    """
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
+def _grouped(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Every row's ``doc_id``, ``version`` (a hash of its text), ``n_shingles`` and set digest; and the component of each digest."""
+    texts = docs.select(
+        F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), F.col("text").cast("binary").alias("text")
+    )
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, sets in _shingle_sets(batches, words):
@@ -64,11 +62,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             keys = sketching.band_keys(table, BANDS, ROWS)
             lists = pa.FixedSizeListArray.from_arrays(pa.array(keys.reshape(-1)), BANDS).cast(pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.diff(sets.bounds)), pa.array(low), pa.array(high), lists],
-                ["doc_id", "n_shingles", "low", "high", "bands"],
+                [batch.column("doc_id"), batch.column("version"), pa.array(np.diff(sets.bounds)), pa.array(low), pa.array(high), lists],
+                ["doc_id", "version", "n_shingles", "low", "high", "bands"],
             )
 
-    schema = "doc_id long, n_shingles long, low long, high long, bands array<long>"
+    schema = "doc_id long, version long, n_shingles long, low long, high long, bands array<long>"
     sketched = cut_lineage(texts.mapInArrow(sketch, schema))
     shaped = sketched.where("n_shingles > 0")
     classes = shaped.groupBy("low", "high").agg(F.min(_order(F.col("doc_id"))).alias("first_doc"), F.min("bands").alias("bands"))
@@ -89,17 +87,43 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     found = linking.components(links)
 
     members = classes.select("low", "high", "first_doc").join(found, F.col("low") == F.col("id"), "left")
-    roots = members.where("id is not null").groupBy("root").agg(F.min("first_doc").alias("component_doc"))
-    named = members.join(roots, "root", "left").select("low", "high", F.coalesce("component_doc", "first_doc").alias("component_id"))
+    return sketched.drop("bands"), members.select("low", "high", "first_doc", F.coalesce("root", "low").alias("component"))
+
+
+def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """Group documents (``doc_id``, ``text``) whose shingle sets are at least ``percent`` similar.
+
+    Returns one row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ``doc_id`` reachable) and
+    ``kept`` (whether the document is the one that stands for its component).
+    """
+    rows, members = _grouped(docs, words, percent)
+    names = members.groupBy("component").agg(F.min("first_doc").alias("component_id"))
+    named = members.join(names, "component").select("low", "high", "component_id")
     component = F.when(F.col("n_shingles") > 0, F.nullif("component_id", F.lit(_LAST))).otherwise(F.col("doc_id"))
     return (
-        sketched.drop("bands")
-        .join(named, ["low", "high"], "left")
+        rows.join(named, ["low", "high"], "left")
         .select("doc_id", "n_shingles", component.alias("component_id"))
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
     )
 
 
+def keep_one(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs``, with all its columns, less every row that is a near duplicate of an earlier one.
+
+    Rows are ordered by ``doc_id``, then by a hash of their text. Of rows that repeat both, one stays.
+    """
+    rows, members = _grouped(docs, words, percent)
+    place = F.struct(_order(F.col("doc_id")).alias("_doc"), F.col("version").alias("_version"))
+    placed = rows.where("n_shingles > 0").join(members, ["low", "high"]).select("component", place.alias("place"))
+    first = placed.groupBy("component").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
+    among = placed.groupBy("component", "place").agg(F.count("*").alias("copies")).join(first, "component")
+    decided = cut_lineage(among.select("place.*", (F.col("place") > F.col("first")).alias("_gone"), "copies").where("_gone or copies > 1"))
+    keyed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("_row"), _order(docs["doc_id"].cast("long")).alias("_doc"), F.xxhash64(docs["text"]).alias("_version"))
+    single = keyed.join(bounded_broadcast(decided, BROADCAST_ROWS), ["_doc", "_version"], "left_anti")
+    repeated = keyed.join(bounded_broadcast(decided.where("not _gone"), BROADCAST_ROWS), ["_doc", "_version"]).dropDuplicates(["_doc", "_version"])
+    return single.select("_row").union(repeated.select("_row")).select("_row.*")
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents of the folder in groups that share at least 85 % of their three-word shingles."""
     return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"), words=3, percent=85)

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from epimart.llm.ranges import range_of
 
-#: A piece: up to 40 characters of a sentence and the rest of the last word, with what ends it.
-PIECE = r"[^.!?\n]{1,40}[^\s.!?\n]{0,40}[.!?\s]*"
+#: A piece: up to 40 characters of a sentence and the rest of the last word.
+PIECE = r"[^.!?\n]{1,40}[^\s.!?\n]{0,40}"
 SUMS = 4
 HASHES = 2
 COUNTER_BITS = 20

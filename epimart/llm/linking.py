@@ -39,6 +39,12 @@ def bucket_links(bands: DataFrame) -> DataFrame:
     )
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every vertex either has one smaller neighbour that has none itself, or only larger ones."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("a").alias("v"), F.lit(1).alias("up")), F.struct(F.col("b").alias("v"), F.lit(0).alias("up")))).alias("e"))
+    return ends.groupBy("e.v").agg(F.sum("e.up").alias("up"), F.count("*").alias("n")).where("up > 1 or (up = 1 and n > 1)").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """Connected components of ``links`` (``a``, ``b``): each linked ``id`` with ``root``, the smallest id it reaches.
 
@@ -46,12 +52,7 @@ def components(links: DataFrame) -> DataFrame:
     neighbours, then to its smaller ones. The number of rounds grows with the logarithm of the longest chain.
     """
     edges = cut_lineage(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b"))
-    before = None
-    while True:
-        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if state[0] == 0 or state == before:
-            break
-        before = state
+    while not _settled(edges):
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))

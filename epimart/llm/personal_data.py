@@ -16,7 +16,9 @@ are exclusive. Only ``doc_id`` and ``text`` are read.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -93,24 +95,27 @@ def strict_spans(text: str) -> list[tuple[int, int, int]]:
     return spans
 
 
+def _outside(found: list[tuple[int, int, int, bool]]) -> Callable[[int, int], bool]:
+    """Whether a span overlaps none of those found so far."""
+    taken = sorted((start, end) for _, start, end, _ in found)
+    starts, ends = [start for start, _ in taken], list(accumulate((end for _, end in taken), max))
+
+    def free(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)
+        return not before or ends[before - 1] <= start
+
+    return free
+
+
 def candidates(text: str) -> list[tuple[int, int, int, int]]:
     """All spans to judge, as kind, start, end and the votes on them: bit ``i`` for labeler ``i``."""
-    strict = strict_spans(text)
-    found = [(*span, True) for span in strict]
+    found = [(*span, True) for span in strict_spans(text)]
     if DIGIT.search(text):
-        taken = sorted((start, end) for _, start, end in strict)
-        loose = [(4, *m.span()) for m in SECRET.finditer(text)]
-        loose += [(3, *m.span()) for m in LOCAL_PHONE.finditer(text)]
-        loose += [(2, *m.span()) for m in CARD.finditer(text) if m.end() - m.start() >= 13 and 13 <= len(_digits(m[0])) <= 19]
-        ends, furthest = [], 0
-        for _, end in taken:
-            furthest = max(furthest, end)
-            ends.append(furthest)
-        starts = np.array([start for start, _ in taken])
-        for kind, start, end in loose:
-            before = int(np.searchsorted(starts, end))
-            if not before or ends[before - 1] <= start:
-                found.append((kind, start, end, False))
+        for kind, pattern in ((4, SECRET), (3, LOCAL_PHONE), (2, CARD)):
+            free = _outside(found)
+            for m in pattern.finditer(text):
+                if free(*m.span()) and (kind != 2 or m.end() - m.start() >= 13 and 13 <= len(_digits(m[0])) <= 19):
+                    found.append((kind, *m.span(), False))
     return [(kind, start, end, _votes(text, kind, start, end, sure)) for kind, start, end, sure in found]
 
 

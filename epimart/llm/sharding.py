@@ -35,7 +35,7 @@ def assign_shards(records: DataFrame, group: Column, size: Column, shards: int)
     """
     drawn = records.select(
         F.struct(*[records[c] for c in records.columns]).alias("row"),
-        F.xxhash64(group).alias("key"),
+        F.shiftright(F.xxhash64(group), 12).alias("key"),  # 52 bits, which percentiles return exactly
         size.cast("long").alias("size"),
         F.xxhash64(F.monotonically_increasing_id()).alias("draw"),
     )
@@ -48,7 +48,7 @@ def assign_shards(records: DataFrame, group: Column, size: Column, shards: int)
     quantiles = [k / ranges for k in range(1, ranges)]
     splitters = sample.agg(F.percentile_approx("key", quantiles, 10 * ranges)).first()[0] or []
     heavy = {a for a, b in zip(splitters, splitters[1:], strict=False) if a == b}
-    bounds = sorted({*splitters, *(k + 1 for k in heavy if k + 1 < 1 << 63)})
+    bounds = sorted({*splitters, *(k + 1 for k in heavy)})
 
     placed = drawn.withColumn("range", range_of(F.col("key"), bounds))
     parts = [1] * (len(bounds) + 1)

@@ -31,12 +31,12 @@ def assign_shards(records: DataFrame, group: Column, size: Column, shards: int)
     """``records`` with ``shard`` (0 to ``shards - 1``) and ``slot`` (0, 1, 2 ... within the shard).
 
     ``group`` says which records belong together; a group is divided only if it is larger than a range. ``size`` is a
-    positive number of bytes. A column of ``records`` named like a new one is replaced.
+    number of bytes; null counts as 0. A column of ``records`` named like a new one is replaced.
     """
     drawn = records.select(
         F.struct(*[records[c] for c in records.columns]).alias("row"),
         F.shiftright(F.xxhash64(group), 12).alias("key"),  # 52 bits, which percentiles return exactly
-        size.cast("long").alias("size"),
+        F.coalesce(size.cast("long"), F.lit(0)).alias("size"),
         F.xxhash64(F.monotonically_increasing_id()).alias("draw"),
     )
     drawn = cut_lineage(drawn)
@@ -53,7 +53,7 @@ def assign_shards(records: DataFrame, group: Column, size: Column, shards: int)
     placed = drawn.withColumn("range", range_of(F.col("key"), bounds))
     parts = [1] * (len(bounds) + 1)
     for row in placed.groupBy("range").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect():
-        over = max(row["size"] / total, row["n"] / count) * ranges
+        over = max(row["size"] / max(total, 1), row["n"] / count) * ranges
         if over > 2:
             parts[row["range"]] = int(over) + 1
     firsts = [0]

@@ -1,7 +1,7 @@
-"""Mergeable sketches for cheap distinct counts and quantiles.
+"""A mergeable sketch for cheap quantiles.
 
-Both aggregate partially on every task and merge small fixed-size states, so they cost one pass with no shuffle of
-raw values, whatever the skew of the grouping key.
+It aggregates partially on every task and merges small fixed-size states, so it costs one pass with no shuffle of raw
+values, whatever the skew of the grouping key.
 """
 
 from __future__ import annotations
@@ -11,18 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# HLL sketch size (2^16 registers, about 64 KiB). Below a few thousand distinct values the sketch still keeps the
-# individual hashed values, so such counts come out exact; above, the relative error is about 0.4%.
-HLL_LG_K = 16
 # Rank accuracy of the quantile sketch: the rank error is at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct(column: str | Column, lg_k: int = HLL_LG_K) -> Column:
-    """Estimated number of distinct non-NULL values (an HLL sketch per task, merged)."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)).cast("double")
-
-
 def approx_quantiles(column: str | Column, fractions: Sequence[float], accuracy: int = QUANTILE_ACCURACY) -> Column:
     """Array of approximate quantiles (Greenwald-Khanna), NULL when there is no non-NULL value."""
     return F.percentile_approx(column, list(fractions), accuracy)

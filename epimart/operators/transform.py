@@ -168,13 +168,15 @@ COPIES_PER_CHUNK = 100_000
 def expand_copies(df: DataFrame, copies: str, first: str | None = None, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """Each row repeated ``copies`` times (the count column is dropped), in a single pass.
 
-    Copies are generated in chunks of at most ``chunk`` rows, so even a row repeated a large share of the table never
-    needs more than a fixed amount of memory; the rows stream out of the generator. ``first`` names an optional
-    boolean column that is true on exactly one copy of each row.
+    Copies are generated in chunks of at most ``chunk`` rows, and the chunks are dealt over all tasks before they are
+    expanded, so a row repeated a large share of the table fills neither the memory nor the time of one task.
+    ``first`` names an optional boolean column that is true on exactly one copy of each row.
     """
     cols = [c for c in df.columns if c != copies]
     n = F.col(copies).cast("long")
     chunks = df.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk))))
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = chunks.repartition(tasks, *cols, "_chunk")  # a fixed number: small partitions would be merged again
     size = F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk).cast("int")
     rows = chunks.select(*cols, "_chunk", F.posexplode(F.array_repeat(F.lit(0), size)).alias("_pos", "_x"))
     flag = [((F.col("_chunk") == 0) & (F.col("_pos") == 0)).alias(first)] if first else []

@@ -408,6 +408,8 @@ def weighted_ethnic_share(ethnicity_feed: DataFrame, england_codes: DataFrame) -
         F.col("geography_code").alias("geo_code"), "time", "ethnicity",
         F.col("numerator").try_cast("double").alias("num"), F.col("denominator").try_cast("double").alias("den"),
     ).where(F.col("num").isNotNull() & F.col("den").isNotNull())
+    figure = F.max(F.struct("den", "num"))  # repeated rows of an authority, year and group count once
+    rows = rows.groupBy("geo_code", "time", "ethnicity").agg(figure.alias("_f")).select("geo_code", "time", "ethnicity", "_f.*")
     regions = bounded_broadcast(distinct_members(england_codes, ("utlacd", "rgncd", "rgnnm")), 1_000_000)
     j = rows.join(regions, rows["geo_code"] == regions["utlacd"])
     out = j.groupBy("rgncd", "rgnnm", "time", "ethnicity").agg(
@@ -419,9 +421,13 @@ def weighted_ethnic_share(ethnicity_feed: DataFrame, england_codes: DataFrame) -
 
 
 def weekly_deaths_by_country(deaths_nation: DataFrame) -> DataFrame:
-    """National deaths per country and week (weeks start on Monday), with the number of reported days."""
+    """National deaths per country and week (weeks start on Monday), with the number of reported days.
+
+    Repeated and revised rows of a day count once, with the greatest figure.
+    """
     week = F.date_trunc("week", F.col("reported_date")).cast("date")
-    return deaths_nation.groupBy("areacode", week.alias("week_start")).agg(
+    days = deaths_nation.groupBy("areacode", "reported_date").agg(F.max("newdeaths").alias("newdeaths"))
+    return days.groupBy("areacode", week.alias("week_start")).agg(
         F.sum("newdeaths").alias("deaths"), F.count_distinct("reported_date").cast("bigint").alias("days")
     )
 
@@ -431,13 +437,14 @@ WEIGHTED_ETHNIC_SHARE_SQL = with_ctes(
     """
 SELECT c.rgncd, c.rgnnm, e.time, e.ethnicity, count(*) AS rows_used, sum(e.num) AS people, sum(e.den) AS population,
        CASE WHEN sum(e.den) = 0 THEN NULL ELSE 100 * sum(e.num) / sum(e.den) END AS share
-FROM (SELECT trim(geography_code) AS geo_code, trim(time) AS time, trim(ethnicity) AS ethnicity,
+FROM (SELECT geo_code, time, ethnicity, max({'d': den, 'n': num}).d AS den, max({'d': den, 'n': num}).n AS num
+      FROM (SELECT trim(geography_code) AS geo_code, trim(time) AS time, trim(ethnicity) AS ethnicity, measure, ethnicity_type,
              TRY_CAST(trim(numerator) AS DOUBLE) AS num, TRY_CAST(trim(denominator) AS DOUBLE) AS den
-      FROM ethnicity_feed
+      FROM ethnicity_feed)
       WHERE trim(measure) = '% of local population in this ethnic group' AND trim(ethnicity_type) = 'ONS 2011 5+1'
-        AND trim(ethnicity) IN ('Asian', 'Black', 'Mixed', 'White', 'Other')) e
+        AND ethnicity IN ('Asian', 'Black', 'Mixed', 'White', 'Other') AND num IS NOT NULL AND den IS NOT NULL
+      GROUP BY geo_code, time, ethnicity) e
 JOIN (SELECT DISTINCT utlacd, rgncd, rgnnm FROM stg_england_codes) c ON e.geo_code = c.utlacd
-WHERE e.num IS NOT NULL AND e.den IS NOT NULL
 GROUP BY c.rgncd, c.rgnnm, e.time, e.ethnicity
 """,
 )
@@ -447,6 +454,6 @@ WEEKLY_DEATHS_BY_COUNTRY_SQL = with_ctes(
     """
 SELECT areacode, CAST(date_trunc('week', reported_date) AS DATE) AS week_start, sum(newdeaths) AS deaths,
        count(DISTINCT reported_date) AS days
-FROM stg_deaths_nation GROUP BY ALL
+FROM (SELECT areacode, reported_date, max(newdeaths) AS newdeaths FROM stg_deaths_nation GROUP BY ALL) GROUP BY ALL
 """,
 )

@@ -247,15 +247,16 @@ FROM k) WHERE male_only_days > 0 OR female_only_days > 0
 
 
 def approx_distinct_areas(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """Estimated distinct area codes per daily feed and distinct geography codes of the ethnicity feed."""
-    from ..operators.sketches import approx_distinct
+    """Distinct area codes per daily feed and distinct geography codes of the ethnicity feed.
 
+    Counted exactly: every task first reduces its rows to the few codes in them, so nothing large is shuffled.
+    """
     parts = [
-        feeds[name].agg(approx_distinct("areacode").alias("areas")).select(F.lit(name).alias("feed"), "areas")
+        feeds[name].agg(F.count_distinct("areacode").cast("double").alias("areas")).select(F.lit(name).alias("feed"), "areas")
         for name in DAILY_FEEDS
     ]
     parts.append(
-        feeds["ethnicity_feed"].agg(approx_distinct("geography_code").alias("areas"))
+        feeds["ethnicity_feed"].agg(F.count_distinct("geography_code").cast("double").alias("areas"))
         .select(F.lit("ethnicity_feed").alias("feed"), "areas")
     )
     return union_all(*parts)

@@ -13,6 +13,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ..operators.transform import conform_schema
+
 
 def quote_ident(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
@@ -63,14 +65,6 @@ def provision_layer(spark: SparkSession, db: str, location: str, tables: Mapping
         ensure_table(spark, qualified, schema)
 
 
-def current_location(spark: SparkSession, table: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_ident(table)}").collect()
-    for r in rows:
-        if r.col_name == "Location":
-            return r.data_type
-    raise KeyError(f"{table} has no location")
-
-
 def overwrite_table(df: DataFrame, table: str, schema: StructType | None = None) -> str:
     """Replace the contents of ``table`` atomically; returns the new version's location.
 
@@ -79,7 +73,7 @@ def overwrite_table(df: DataFrame, table: str, schema: StructType | None = None)
     """
     spark = df.sparkSession
     db, name = table.split(".")
-    out = df if schema is None else df.select(*[f.name for f in schema.fields])
+    out = df if schema is None else conform_schema(df, schema, strict=schema.fieldNames())
     version = f"{database_location(spark, db)}/{name}/v-{uuid.uuid4().hex[:12]}"
     out.write.mode("errorifexists").parquet(version)
     if table_exists(spark, table):
@@ -99,25 +93,23 @@ def append_table(df: DataFrame, table: str) -> None:
 
 def delimited_table(spark: SparkSession, table: str, schema: StructType, path: str, sep: str = "~",
                     header: bool = False) -> DataFrame:
-    """Declare (if absent) a typed external table over delimited text at ``path`` (its newest landing, when it holds
-    versions) and return a scan of it. Dropping the table later leaves the files in place.
+    """Declare a typed external table over delimited text at ``path`` and return a scan of it.
+
+    Where ``path`` holds several landings, the table is at the newest; declaring it again after another landing moves
+    it there. Dropping the table leaves the files in place.
     """
-    from .text import NULL_MARKER, landing_path
+    from .text import NULL_MARKER, landing_path, unescape_marker
 
     path = landing_path(spark, path)
     options = {"sep": sep, "header": str(header).lower(), "nullValue": NULL_MARKER.replace("\\", "\\\\"),
-               "quote": '"', "escape": '"', "multiLine": "true"}
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {quote_ident(table)} ({_ddl_columns(schema)}) USING csv "
-        "OPTIONS (" + ", ".join(f"'{k}' '{v}'" for k, v in options.items()) + f") LOCATION '{path}'"
-    )
-    return spark.table(table)
-
-
-def query_tables(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame:
-    """Run SQL over catalog tables and named DataFrames: ``{name}`` placeholders in ``sql`` refer to ``frames``.
-
-    Catalyst plans the SQL together with the DataFrames' own plans, exactly as if it were written with the
-    DataFrame API.
-    """
-    return spark.sql(sql, **frames)
+               "quote": '"', "escape": '"', "multiLine": "true", "lineSep": "\\n",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    if table_exists(spark, table):
+        spark.sql(f"ALTER TABLE {quote_ident(table)} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.sql(
+            f"CREATE TABLE {quote_ident(table)} ({_ddl_columns(schema)}) USING csv "
+            "OPTIONS (" + ", ".join(f"'{k}' '{v}'" for k, v in options.items()) + f") LOCATION '{path}'"
+        )
+    return unescape_marker(spark.table(table))

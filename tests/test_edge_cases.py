@@ -9,10 +9,10 @@ from epimart.functions.columns import to_percent
 from epimart.operators.dimensional import gapless_row_numbers, mean_by_parent
 from epimart.operators.quality import labelled_count, next_batch_id, orphan_keys
 from epimart.operators.timeseries import cumulative_to_incremental
-from epimart.operators.transform import conform_schema, stack_measures
-from epimart.plans import audits, mart, staging
+from epimart.operators.transform import conform_schema, expand_copies, stack_measures
+from epimart.plans import analytics, audits, mart, staging
 from epimart.schemas import FEED_SCHEMAS, STAGING_SCHEMAS, VALIDITY_LOG_SCHEMA
-from epimart.session import run_folder
+from epimart.session import run_folder, unique_name
 from epimart.sources import catalog, text
 
 D = dt.date
@@ -287,3 +287,38 @@ def test_landing_again_switches_versions_without_deleting(spark):
     back = text.read_csv_typed(spark, path, spark.createDataFrame([], "x string").schema)
     assert sorted(r.x for r in back.collect()) == ["b", "c"]
     assert len(text.landed_versions(spark, path)) == 2 and first != second
+
+
+@pytest.mark.parametrize("header", [False, True])
+def test_landings_keep_every_character(spark, header):
+    values = ["a\r\nb", "a\rb", "\ttab", "tab\t", "\nedge\n", "\\N", "\\\\N", "", None, 'q"~,q', "ŵ"]
+    df = spark.createDataFrame([(str(i), v) for i, v in enumerate(values)], "k string, v string")
+    path = f"{run_folder(spark, 'test-characters')}/feed"
+    if header:
+        text.land_delimited(df, path)
+        back = text.read_csv_header(spark, path)
+    else:
+        text.land_csv(df, path)
+        back = text.read_csv_typed(spark, path, df.schema)
+    assert {r.k: r.v for r in back.collect()} == {str(i): v for i, v in enumerate(values)}
+
+
+def test_external_table_follows_the_newest_landing(spark):
+    path, db = f"{run_folder(spark, 'test-external')}/feed", unique_name("landed")
+    catalog.ensure_database(spark, db, path + "-db")
+    for value in ("old\r", "new\n\\N"):
+        df = spark.createDataFrame([(value,), ("\\N",), (None,)], "x string")
+        text.land_csv(df, path, sep="~")
+        assert {r.x for r in catalog.delimited_table(spark, f"{db}.feed", df.schema, path).collect()} == {value, "\\N", None}
+
+
+def test_copies_of_a_hot_row_are_made_by_several_tasks(spark):
+    counted = spark.createDataFrame([("hot", 2_000_000)] + [(f"k{i}", 3) for i in range(500)], "k string, n long")
+    made = expand_copies(counted, "n").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in made) == 2_001_500 and max(r["count"] for r in made) < 0.45 * 2_001_500
+
+
+def test_repeated_rows_count_once_in_weekly_deaths(spark):
+    rows = [("E92", D(2021, 1, 4), 5), ("E92", D(2021, 1, 4), 5), ("E92", D(2021, 1, 4), 7), ("E92", D(2021, 1, 10), 1), ("E92", D(2021, 1, 11), 2)]
+    out = analytics.weekly_deaths_by_country(spark.createDataFrame(rows, "areacode string, reported_date date, newdeaths int"))
+    assert sorted((r.week_start, r.deaths, r.days) for r in out.collect()) == [(D(2021, 1, 4), 8, 2), (D(2021, 1, 11), 2, 1)]

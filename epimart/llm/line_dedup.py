@@ -87,13 +87,12 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(keys.reshape(-1)), pa.array(np.repeat(ids[first:last][once], BANDS))], ["key", "id"])
 
 
-def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in textkit.slices(batches, "line"):
-        ids = batch.column("id").to_numpy()
-        for first, last, lines in _lines(batch.column("line")):
-            sets = textkit.distinct(lines)
-            items = [sets.hashes[a:b].tobytes() for a, b in zip(sets.bounds[:-1], sets.bounds[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(ids[first:last]), pa.array(items, pa.binary())], ["id", "items"])
+def _shingle_sets(lines: pa.Array) -> list[np.ndarray]:
+    found = []
+    for _, _, shingles in _lines(lines):
+        sets = textkit.distinct(shingles)
+        found += [sets.hashes[a:b] for a, b in zip(sets.bounds[:-1], sets.bounds[1:], strict=True)]
+    return found
 
 
 def _line_ids(lines: Column) -> Column:
@@ -117,8 +116,8 @@ def dedup_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     bands = with_ids.select("text", "ids").mapInArrow(_sketch, "key long, id long")
     groups = cut_lineage(linking.components(linking.bucket_links(bands)))
     candidates = with_ids.select(F.explode(F.arrays_zip("ids", "lines")).alias("x")).select(F.col("x.ids").alias("id"), F.col("x.lines").alias("line"))
-    candidates = candidates.join(bounded_broadcast(groups.select("id"), BROADCAST_ROWS), "id").groupBy("id").agg(F.first("line").alias("line"))
-    links = linking.confirm(groups, candidates.mapInArrow(_shingle_sets, "id long, items binary"), percent)
+    candidates = candidates.join(bounded_broadcast(groups.select("id"), BROADCAST_ROWS), "id").groupBy("id").agg(F.first("line").alias("items"))
+    links = linking.confirm(groups, candidates, percent, _shingle_sets)
     found = linking.components(links)
 
     place = F.struct("doc", "version", "at")

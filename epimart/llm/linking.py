@@ -10,18 +10,19 @@ similar pair.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from epimart.llm import textkit
 from epimart.session import cut_lineage
 
-#: Most records, and most set elements, that one block of a candidate group holds on average.
+#: Most records, and most bytes of them, that one block of a candidate group holds on average.
 BLOCK_RECORDS = 256
-BLOCK_ITEMS = 1_000_000
+BLOCK_BYTES = 4_000_000
 
 
 def bucket_links(bands: DataFrame) -> DataFrame:
@@ -96,16 +97,23 @@ def _linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.n
     return ids[other], ids[label[other]]
 
 
-def confirm(groups: DataFrame, records: DataFrame, percent: int) -> DataFrame:
+def stored_sets(items: pa.Array) -> list[np.ndarray]:
+    """Sets that were stored as the bytes of their distinct 64-bit hashes."""
+    return [np.frombuffer(item, dtype=np.int64) for item in items.to_pylist()]
+
+
+def confirm(
+    groups: DataFrame, records: DataFrame, percent: int, sets_of: Callable[[pa.Array], list[np.ndarray]] = stored_sets
+) -> DataFrame:
     """Links between records of one candidate group whose full sets are at least ``percent`` similar (Jaccard).
 
-    ``groups`` has ``id`` and ``root``; ``records`` has ``id`` and ``items``, the set's sorted distinct 64-bit hashes
-    as bytes. Every pair of blocks of a group is compared, so no similar pair is missed however large the group is.
+    ``groups`` has ``id`` and ``root``; ``records`` has ``id`` and ``items``, from which ``sets_of`` makes each record's
+    distinct 64-bit hashes where they are compared, so short texts can travel instead of their larger sets. Every pair of blocks of a group is compared, so no similar pair is missed however large the group is.
     Returns ``a``, ``b``: enough of the links to connect what they connect.
     """
     whole = records.join(groups, "id")
-    size = whole.groupBy("root").agg(F.count("*").alias("n"), F.sum(F.length("items") / 8).alias("total"))
-    size = size.select("root", F.greatest(F.ceil(F.col("n") / BLOCK_RECORDS), F.ceil(F.col("total") / BLOCK_ITEMS)).cast("int").alias("blocks"))
+    size = whole.groupBy("root").agg(F.count("*").alias("n"), F.sum(F.octet_length("items")).alias("total"))
+    size = size.select("root", F.greatest(F.ceil(F.col("n") / BLOCK_RECORDS), F.ceil(F.col("total") / BLOCK_BYTES)).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     dealt = (
         whole.join(size.where("blocks > 1"), "root", "left")
@@ -123,15 +131,15 @@ def confirm(groups: DataFrame, records: DataFrame, percent: int) -> DataFrame:
             a, b = _linked(np.array(ids, dtype=np.int64), sets, percent)
             return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
-        for batch in batches:
-            columns = [batch.column(i).to_pylist() for i in range(5)]
-            for root, low, high, identity, items in zip(*columns, strict=True):
+        for batch in textkit.slices(batches, "items"):
+            columns = [batch.column(name).to_pylist() for name in [*keys, "id"]]
+            for root, low, high, identity, items in zip(*columns, sets_of(batch.column("items")), strict=True):
                 if (root, low, high) != current:
                     if len(ids) > 1:
                         yield close()
                     current, ids, sets = (root, low, high), [], []
                 ids.append(identity)
-                sets.append(np.frombuffer(items, dtype=np.int64))
+                sets.append(items)
         if len(ids) > 1:
             yield close()
 

@@ -84,7 +84,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             table = sketching.new_sketch(len(once), BANDS * ROWS)
             sketching.fill(table, items, bounds)
             keys = sketching.band_keys(table, BANDS, ROWS)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.reshape(-1)), pa.array(np.repeat(ids[first:last][once], BANDS))], ["key", "id"])
+            yield linking.thin(keys.reshape(-1), np.repeat(ids[first:last][once], BANDS))
 
 
 def _shingle_sets(lines: pa.Array) -> list[np.ndarray]:

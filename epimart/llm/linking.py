@@ -3,9 +3,9 @@
 A similarity operator sketches its records into band keys. Records that share a key are candidates. ``confirm`` then
 compares the full sets of each candidate group and returns links, and ``components`` follows the links.
 
-No step gathers a whole group in one task. Components are found with repeated joins, and a large candidate group is
-dealt into blocks whose pairs are compared by separate tasks. Each task returns at most one link per record, not every
-similar pair.
+No step gathers a whole group in one task. Keys are thinned before they are shuffled, components are found with repeated
+joins, and a large candidate group is dealt into blocks that separate tasks compare. Each task returns at most one link
+per record, not every similar pair.
 """
 
 from __future__ import annotations
@@ -13,16 +13,41 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epimart.llm import textkit
-from epimart.session import cut_lineage
+from epimart.session import bounded_broadcast, cut_lineage
 
 #: Most records, and most bytes of them, that one block of a candidate group holds on average.
 BLOCK_RECORDS = 256
 BLOCK_BYTES = 4_000_000
+#: Records of a large group, on average, that every block of it is compared with.
+PIVOTS = 8
+#: The longest list of large groups that is sent to every executor; a longer one is joined by a shuffle.
+BROADCAST_GROUPS = 1_000_000
+
+
+def thin(keys: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+    """Rows of ``key`` and ``id`` that link the same records as the given ones, with each given key only once.
+
+    The smallest id of a key keeps it. Every other one is tied to that id by a key of their own, so a key that a third
+    of all records share is shuffled once a batch instead of once a record.
+    """
+    again = pd.Index(keys).duplicated(keep=False)
+    alone, keys, shared = (keys[~again], ids[~again]), keys[again], ids[again]
+    order = np.lexsort((shared, keys))
+    keys, shared = keys[order], shared[order]
+    new = np.ones(len(keys), dtype=bool)
+    new[1:] = keys[1:] != keys[:-1]
+    least = shared[new][np.cumsum(new) - 1]
+    tied = pd.DataFrame({"a": shared, "b": least})[shared != least].drop_duplicates()
+    a, b = tied["a"].to_numpy(), tied["b"].to_numpy()
+    own = textkit.mix(textkit.mix(a.view(np.uint64)) + b.view(np.uint64)).view(np.int64)
+    columns = [np.concatenate((alone[0], keys[new], own, own)), np.concatenate((alone[1], shared[new], a, b))]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "id"])
 
 
 def bucket_links(bands: DataFrame) -> DataFrame:
@@ -42,8 +67,9 @@ def bucket_links(bands: DataFrame) -> DataFrame:
 
 def _settled(edges: DataFrame) -> bool:
     """Whether every vertex either has one smaller neighbour that has none itself, or only larger ones."""
-    ends = edges.select(F.explode(F.array(F.struct(F.col("a").alias("v"), F.lit(1).alias("up")), F.struct(F.col("b").alias("v"), F.lit(0).alias("up")))).alias("e"))
-    return ends.groupBy("e.v").agg(F.sum("e.up").alias("up"), F.count("*").alias("n")).where("up > 1 or (up = 1 and n > 1)").isEmpty()
+    ends = edges.select(F.col("a").alias("v"), F.lit(1).alias("up")).union(edges.select("b", F.lit(0)))
+    counts = ends.groupBy("v").agg(F.sum("up").alias("up"), F.count("*").alias("n"))
+    return counts.where("up > 1 or (up = 1 and n > 1)").isEmpty()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -102,45 +128,76 @@ def stored_sets(items: pa.Array) -> list[np.ndarray]:
     return [np.frombuffer(item, dtype=np.int64) for item in items.to_pylist()]
 
 
-def confirm(
-    groups: DataFrame, records: DataFrame, percent: int, sets_of: Callable[[pa.Array], list[np.ndarray]] = stored_sets
-) -> DataFrame:
-    """Links between records of one candidate group whose full sets are at least ``percent`` similar (Jaccard).
+SetsOf = Callable[[pa.Array], list[np.ndarray]]
 
-    ``groups`` has ``id`` and ``root``; ``records`` has ``id`` and ``items``, from which ``sets_of`` makes each record's
-    distinct 64-bit hashes where they are compared, so short texts can travel instead of their larger sets. Every pair of blocks of a group is compared, so no similar pair is missed however large the group is.
-    Returns ``a``, ``b``: enough of the links to connect what they connect.
-    """
-    whole = records.join(groups, "id")
-    size = whole.groupBy("root").agg(F.count("*").alias("n"), F.sum(F.octet_length("items")).alias("total"))
-    size = size.select("root", F.greatest(F.ceil(F.col("n") / BLOCK_RECORDS), F.ceil(F.col("total") / BLOCK_BYTES)).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    dealt = (
-        whole.join(size.where("blocks > 1"), "root", "left")
-        .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-        .withColumn("block", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("root", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "id", "items")
-    )
-    keys = ["root", "low", "high"]
+
+def _compare(dealt: DataFrame, percent: int, sets_of: SetsOf) -> DataFrame:
+    """Links (``root``, ``a``, ``b``) among the records (``id``, ``items``) of every ``cell`` of a group ``root``."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, ids, sets = None, [], []
 
         def close() -> pa.RecordBatch:
             a, b = _linked(np.array(ids, dtype=np.int64), sets, percent)
-            return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+            return pa.RecordBatch.from_arrays([pa.array(np.full(len(a), current[0])), pa.array(a), pa.array(b)], ["root", "a", "b"])
 
         for batch in textkit.slices(batches, "items"):
-            columns = [batch.column(name).to_pylist() for name in [*keys, "id"]]
-            for root, low, high, identity, items in zip(*columns, sets_of(batch.column("items")), strict=True):
-                if (root, low, high) != current:
+            columns = [batch.column(name).to_pylist() for name in ("root", "cell", "id")]
+            for root, cell, identity, items in zip(*columns, sets_of(batch.column("items")), strict=True):
+                if (root, cell) != current:
                     if len(ids) > 1:
                         yield close()
-                    current, ids, sets = (root, low, high), [], []
+                    current, ids, sets = (root, cell), [], []
                 ids.append(identity)
                 sets.append(items)
         if len(ids) > 1:
             yield close()
 
-    return dealt.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long")
+    cells = dealt.select("root", F.col("cell").cast("long").alias("cell"), "id", "items")
+    return cells.repartition("root", "cell").sortWithinPartitions("root", "cell").mapInArrow(compare, "root long, a long, b long")
+
+
+def _blocks(records: Column, size: Column) -> Column:
+    return F.greatest(F.ceil(records / BLOCK_RECORDS), F.ceil(size / BLOCK_BYTES)).cast("long")
+
+
+def confirm(groups: DataFrame, records: DataFrame, percent: int, sets_of: SetsOf = stored_sets) -> DataFrame:
+    """Links between records of one candidate group whose full sets are at least ``percent`` similar (Jaccard).
+
+    ``groups`` has ``id`` and ``root``; ``records`` has ``id`` and ``items``, from which ``sets_of`` makes each record's
+    distinct 64-bit hashes where they are compared, so short texts can travel instead of their larger sets.
+
+    A group that fits a block is compared in full. A larger one is dealt into blocks, which all hold the same few pivots;
+    near copies of one text are connected through these, at a cost that grows with their number and not its square. Only
+    what this leaves apart from the group's largest part is then compared with the whole group, so no link between parts is missed.
+    Returns ``a``, ``b``: enough of the links to connect what they connect.
+    """
+    whole = cut_lineage(records.join(groups, "id").select("root", "id", "items", F.octet_length("items").alias("size")))
+    sizes = whole.groupBy("root").agg(F.count("*").alias("n"), _blocks(F.count("*"), F.sum("size")).alias("blocks"))
+    large = cut_lineage(sizes.where("blocks > 1"))
+    if large.isEmpty():
+        return _compare(whole.withColumn("cell", F.lit(0)), percent, sets_of).select("a", "b")
+
+    dealt = whole.join(bounded_broadcast(large, BROADCAST_GROUPS), "root", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    pivot = F.pmod(F.xxhash64("id", F.lit("pivot")), F.col("n")) < PIVOTS
+    everywhere = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    first = dealt.withColumn("cell", F.explode(F.when(pivot, everywhere).otherwise(F.array(own))))
+    links = cut_lineage(_compare(first, percent, sets_of))
+
+    found = components(links.join(bounded_broadcast(large.select("root"), BROADCAST_GROUPS, large), "root", "left_semi"))
+    parts = dealt.where("blocks > 1").join(found.withColumnRenamed("root", "part"), "id", "left").withColumn("part", F.coalesce("part", "id"))
+    counts = parts.groupBy("root", "part").agg(F.count("*").alias("records"), F.sum("size").alias("bytes"))
+    apart = counts.groupBy("root").agg(
+        F.max(F.struct("records", "part", "bytes")).alias("main"), F.sum("records").alias("records"), F.sum("bytes").alias("bytes")
+    )
+    apart = apart.where("records > main.records").select(
+        "root", "main.part", _blocks(F.col("records") - F.col("main.records"), F.col("bytes") - F.col("main.bytes")).alias("others")
+    )
+    apart = cut_lineage(apart.withColumnRenamed("part", "main"))
+    rest = parts.join(bounded_broadcast(apart, BROADCAST_GROUPS), "root")
+    across = F.transform(F.sequence(F.lit(0).cast("long"), F.col("others") - 1), lambda row: row * F.col("blocks") + own)
+    row = F.pmod(F.xxhash64("id"), F.col("others"))
+    along = F.transform(everywhere, lambda column: row * F.col("blocks") + column)
+    second = rest.withColumn("cell", F.explode(F.when(F.col("part") == F.col("main"), across).otherwise(F.array_union(across, along))))
+    return links.union(_compare(second, percent, sets_of)).select("a", "b")

@@ -44,6 +44,11 @@ def _digests(sets: textkit.Words) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
+def _candidate_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield linking.thin(batch.column("bands").flatten().to_numpy(), np.repeat(batch.column("low").to_numpy(), BANDS))
+
+
 def _order(doc_id: Column) -> Column:
     return F.coalesce(doc_id, F.lit(_LAST))
 
@@ -70,7 +75,7 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, Data
     sketched = cut_lineage(texts.mapInArrow(sketch, schema))
     shaped = sketched.where("n_shingles > 0")
     classes = shaped.groupBy("low", "high").agg(F.min(_order(F.col("doc_id"))).alias("first_doc"), F.min("bands").alias("bands"))
-    buckets = classes.select(F.explode("bands").alias("key"), F.col("low").alias("id"))
+    buckets = classes.select("low", "bands").mapInArrow(_candidate_keys, "key long, id long")
     groups = linking.components(linking.bucket_links(buckets))
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

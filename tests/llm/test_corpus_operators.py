@@ -15,6 +15,7 @@ from epimart.llm import (
     fingerprints,
     licenses,
     line_dedup,
+    linking,
     near_duplicates,
     packing,
     personal_data,
@@ -244,3 +245,37 @@ def test_url_rules(spark, none):
     found = {r["page_id"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in url_filter.judge_urls(pages, rules).collect()}
     assert found == dict(enumerate([*cases.values(), *cases.values()]))
     assert url_filter.judge_urls(pages.limit(0), rules).count() == 0 and url_filter.judge_urls(pages, rules.limit(0)).count() == 16
+
+
+def test_thinned_keys_link_the_same_records():
+    rng = np.random.default_rng(1)
+    keys, ids = rng.integers(0, 30, 400), rng.integers(-40, 40, 400)
+
+    def groups(rows):
+        root = {i: i for i in set(ids.tolist())}
+        for _ in root:
+            first = {}
+            for key, i in rows:
+                first[key] = min(first.get(key, root[i]), root[i])
+            root = {i: min([root[i], *(first[key] for key, j in rows if j == i)]) for i in root}
+        return root
+
+    for some in (slice(0, 25), slice(0, 60), slice(0, 0)):
+        thinned = linking.thin(keys[some], ids[some])
+        thinned = list(zip(*(c.to_pylist() for c in thinned.columns), strict=True))
+        assert groups(thinned) == groups(list(zip(keys[some].tolist(), ids[some].tolist(), strict=True)))
+        assert all(sum(key == k for key, _ in thinned) == 1 for k in set(keys[some].tolist()))
+
+
+def test_large_candidate_groups_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(linking, "BLOCK_RECORDS", 8)
+    monkeypatch.setattr(linking, "PIVOTS", 2)
+    rng = np.random.default_rng(5)
+    sets = {i: set(range(i, i + 20)) for i in range(60)}  # a chain: only neighbours are similar enough
+    sets |= {100 + i: {*range(1000, 1030), 5000 + i} for i in range(90)}  # near copies of one text
+    sets |= {300 + i: set(rng.integers(10_000, 10_000_000, 20).tolist()) for i in range(30)}  # like nothing else
+    rows = [(i, np.array(sorted(s), dtype=np.int64).tobytes()) for i, s in sets.items()]
+    records = spark.createDataFrame(rows, "id long, items binary")
+    groups = spark.createDataFrame([(i, 0) for i in sets], "id long, root long")
+    found = {r["id"]: r["root"] for r in linking.components(linking.confirm(groups, records, 90)).collect()}
+    assert found == {i: 0 if i < 60 else 100 for i in sets if i < 300}

@@ -78,9 +78,12 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, last, lines in _lines(batch.column("text")):
             once = np.unique(np.where(known[first:last], ids[first:last], 0), return_index=True)[1]
             once = once[known[first:last][once]]
+            once.sort()
             counts = np.diff(lines.bounds)[once]
             bounds = np.concatenate(([0], np.cumsum(counts)))
-            items = lines.hashes[np.arange(bounds[-1]) + np.repeat(lines.bounds[once] - bounds[:-1], counts)]
+            items = lines.hashes
+            if len(once) < last - first:
+                items = items[np.arange(bounds[-1]) + np.repeat(lines.bounds[once] - bounds[:-1], counts)]
             table = sketching.new_sketch(len(once), BANDS * ROWS)
             sketching.fill(table, items, bounds)
             keys = sketching.band_keys(table, BANDS, ROWS)

@@ -96,6 +96,10 @@ def _linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.n
     """Ids of records in one block with the first record they are connected to, by ``percent`` Jaccard similarity."""
     n = len(ids)
     sizes = np.array([len(s) for s in sets])
+    if n == 2:  # most groups are pairs
+        shared = len(np.intersect1d(*sets, assume_unique=True))
+        alike = int(100 * shared >= percent * (sizes.sum() - shared))
+        return ids[1 : 1 + alike], ids[:alike]
     values, codes = np.unique(np.concatenate(sets), return_inverse=True)
     owner = np.repeat(np.arange(n), sizes)
     shared = np.bincount(codes, minlength=len(values)) > 1

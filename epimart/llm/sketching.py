@@ -14,6 +14,7 @@ import numpy as np
 from epimart.llm.textkit import mix
 
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
+_VALUE = np.uint64((1 << 52) - 1)
 
 
 def throw(sketch: np.ndarray, row: np.ndarray, items: np.ndarray, turn: int) -> None:
@@ -21,7 +22,8 @@ def throw(sketch: np.ndarray, row: np.ndarray, items: np.ndarray, turn: int) ->
     bins = sketch.shape[1]
     value = mix(items + np.uint64((turn + 1) * 0xD1342543DE82EF95 % (1 << 64)))
     place = (value >> np.uint64(32)) * np.uint64(bins) >> np.uint64(32) if turn < bins else np.full(len(items), turn - bins, np.uint64)
-    value = mix(value) >> np.uint64(12) | np.uint64(turn) << np.uint64(52)
+    value &= _VALUE  # the bin follows from the bits above
+    value |= np.uint64(turn) << np.uint64(52)
     np.minimum.at(sketch.reshape(-1), row * bins + place.astype(np.int64), value)
 
 
@@ -30,8 +32,9 @@ def fill(sketch: np.ndarray, items: np.ndarray, bounds: np.ndarray, first_turn:
 
     ``items[bounds[i]:bounds[i + 1]]`` are the hashes of set ``i``; repeated elements change nothing.
     """
+    open_sets = np.flatnonzero(np.diff(bounds) > 0)
     for turn in range(first_turn, 2 * sketch.shape[1]):
-        open_sets = np.flatnonzero((sketch == EMPTY).any(axis=1) & (np.diff(bounds) > 0))
+        open_sets = open_sets[(sketch[open_sets] == EMPTY).any(axis=1)]
         if not len(open_sets):
             return
         counts = bounds[open_sets + 1] - bounds[open_sets]

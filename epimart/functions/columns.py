@@ -37,11 +37,6 @@ def trim_strings(df: DataFrame, columns: Iterable[str] | None = None) -> DataFra
     return df.select(*out)
 
 
-def string_contains(column: str | Column, text: str) -> Column:
-    """Case-sensitive literal substring test; NULL input gives NULL (never true)."""
-    return col_of(column).contains(text)
-
-
 def canonical_label(column: str | Column, rules: Sequence[tuple[str, str, str]]) -> Column:
     """Apply ordered ``(kind, pattern, replacement)`` rules, kind ``equals`` or ``contains``.
 
@@ -76,10 +71,6 @@ def to_percent(column: str | Column) -> Column:
     return F.when(F.isnan(c), F.lit(None)).otherwise(c.try_cast(DecimalType(5, 2)))
 
 
-def null_default(column: str | Column, value) -> Column:
-    return F.coalesce(col_of(column), F.lit(value))
-
-
 def verdict(violations: str | Column) -> Column:
     """``Passed`` when the violation count is zero, otherwise ``Failed``."""
     return F.when(col_of(violations) == 0, F.lit(PASSED)).otherwise(F.lit(FAILED))

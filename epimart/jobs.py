@@ -458,3 +458,8 @@ def weighted_ethnic_share(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekly_deaths_by_country(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.weekly_deaths_by_country(stg_deaths_nation(spark, folder))
+
+
+def vaccination_uptake_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    f = Feeds(spark, folder)
+    return analytics.vaccination_uptake_by_region(f["dose_first_feed"], f["dose_second_feed"], f["ethnicity_feed"])

@@ -67,10 +67,6 @@ def null_profile(df: DataFrame, table_name: str) -> DataFrame:
     return long.select(F.lit(table_name).alias("table_name"), "column_name", F.col("nulls").cast("bigint"))
 
 
-def null_totals(profile: DataFrame) -> DataFrame:
-    return profile.groupBy("table_name").agg(F.sum("nulls").alias("nulls"))
-
-
 def null_violations(df: DataFrame) -> DataFrame:
     """One row: the number of NULL cells in the whole table (0 for an empty table)."""
     if not df.columns:

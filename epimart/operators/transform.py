@@ -13,33 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from ..functions.columns import canonical_label
-
-
-def project_rename(df: DataFrame, mapping: Mapping[str, str] | Sequence[tuple[str, str]]) -> DataFrame:
-    """Keep, order and rename columns: ``{source: target}`` in output order."""
-    pairs = mapping.items() if isinstance(mapping, Mapping) else mapping
-    return df.select(*[F.col(src).alias(dst) for src, dst in pairs])
-
-
-def filter_equals(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
-    """Rows whose columns equal all the given values (case-sensitive; NULL never matches)."""
-    cond = reduce(lambda a, b: a & b, [F.col(c) == F.lit(v) for c, v in values.items()])
-    return df.where(cond)
-
-
-def filter_in_list(df: DataFrame, column: str, allowed: Sequence[object]) -> DataFrame:
-    return df.where(F.col(column).isin(list(allowed)))
-
-
-def canonicalize_labels(df: DataFrame, column: str, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
-    """Replace ``column`` by the first matching equals/contains rule; other values and NULL pass through."""
-    return df.withColumn(column, canonical_label(column, rules))
-
-
-def add_constants(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
-    return df.withColumns({name: F.lit(value) for name, value in values.items()})
-
 
 def conform_schema(
     df: DataFrame,
@@ -62,36 +35,18 @@ def conform_schema(
     return df.select(*cols)
 
 
-def align_feeds(
+def align_counted(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
     left_columns: Sequence[str],
     measures: Mapping[str, str],
+    copies: str = "_copies",
 ) -> DataFrame:
-    """Inner equi-join of two feeds on ``keys``, placing one measure of each side next to each other.
+    """Inner equi-join of two feeds on ``keys``, as distinct joined rows with their number of copies in ``copies``.
 
     Descriptive columns come from the left side. ``measures`` maps each output name to ``"l.<column>"`` or
     ``"r.<column>"``. A key present on one side only drops; repeated keys multiply.
-    """
-    lhs = left.alias("l")
-    rhs = right.alias("r")
-    cond = reduce(lambda a, b: a & b, [F.col(f"l.{k}") == F.col(f"r.{k}") for k in keys])
-    out = [F.col(f"l.{c}").alias(c) for c in left_columns]
-    out += [F.col(src).alias(alias) for alias, src in measures.items()]
-    return lhs.join(rhs, cond, "inner").select(*out)
-
-
-def align_counted(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    left_columns: Sequence[str],
-    measures: Mapping[str, str],
-    copies: str = "_copies",
-) -> DataFrame:
-    """:func:`align_feeds` on counted distinct rows: the same multiset of joined rows, represented once per distinct
-    row with its number of copies in ``copies``.
 
     Each side is first reduced to distinct rows with counts (partial aggregation before any shuffle), so a row
     repeated a large share of a feed is joined once instead of multiplying inside the join; the product of the two
@@ -126,11 +81,6 @@ def restrict_to_members(
     return df.join(members, cond, "left_semi")
 
 
-def attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Put the columns of a one-row frame on every row (a cross join with a broadcast single row)."""
-    return df.crossJoin(F.broadcast(one_row))
-
-
 def union_all(*frames: DataFrame) -> DataFrame:
     """Concatenate by column name, keeping duplicates."""
     return reduce(lambda a, b: a.unionByName(b), frames)
@@ -148,10 +98,6 @@ def stack_measures(frames: Sequence[DataFrame], keys: Sequence[str], measures: M
     return union_all(*aligned)
 
 
-def union_distinct(*frames: DataFrame) -> DataFrame:
-    return union_all(*frames).distinct()
-
-
 def flatten_hierarchy(levels: Sequence[tuple[DataFrame, str, str, str]]) -> DataFrame:
     """Turn ``(frame, name_column, code_column, type_label)`` levels into distinct ``(name, type, code)`` members."""
     parts = [

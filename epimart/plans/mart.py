@@ -36,10 +36,6 @@ TOP_BAND = "90+"
 # Location dimension is bounded by the geography; above this it is joined without a broadcast hint.
 LOCATION_BROADCAST_ROWS = 200_000
 
-# Inline dimensions kept for completeness of the star schema (not loaded by the standard refresh).
-GENDERS = ((1, "Male"), (2, "Female"))
-INFECTION_TYPES = ((1, "Viral", "Influenza"), (2, "Viral", "Covid-19"))
-
 
 def dim_date(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> DataFrame:
     """One row per calendar day; ``dim_date_id`` = days after the day before ``start`` (1 is the first day)."""
@@ -84,11 +80,6 @@ def dim_location(country_codes: DataFrame, england_codes: DataFrame, yorkshire_c
     return dimension_key(members, order, "dim_location_id").select("dim_location_id", "name", "type", "code")
 
 
-def enum_dimension(spark: SparkSession, values, columns: str) -> DataFrame:
-    """A fixed inline dimension, e.g. ``enum_dimension(spark, GENDERS, "id int, name string")``."""
-    return spark.createDataFrame(list(values), columns)
-
-
 def _lookups(dims: dict[str, DataFrame], with_band: bool) -> list[DimensionLookup]:
     out = [
         DimensionLookup(dims["dim_date"], "reported_date", "dt", "dim_date_id", calendar_rows(), proven=True),

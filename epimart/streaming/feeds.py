@@ -1,25 +1,22 @@
 """Structured Streaming jobs over feed files arriving in a folder.
 
 Every job writes to a Parquet file sink with a checkpoint folder, so a stopped query resumes from its last committed
-micro-batch and each arriving file is applied exactly once. Jobs that must revise results already written (late rows)
-keep per-key state with ``applyInPandasWithState`` and re-emit the whole key with a higher version; readers take the
-latest version of each key (:func:`latest_versions`). State per key is bounded: a daily series spans the reporting
-calendar, and a (country, day) key holds at most the authorities of one country.
+micro-batch and each arriving file is applied exactly once. Results that late rows can revise are computed from the
+stored rows by the batch operators, so no row is too late and no series is held in streaming state.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from ..functions.columns import trim_strings, yorkshire_rule
+from ..operators.timeseries import cumulative_to_incremental
 from ..session import bounded_broadcast
 
+FILES_PER_BATCH = 8
+
 
 def read_arrivals(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """A stream over the Parquet files arriving in ``folder``, oldest first."""
@@ -40,132 +37,52 @@ def run_to_completion(df: DataFrame, sink: str, checkpoint: str, mode: str = "ap
         raise query.exception()
 
 
-def latest_versions(df: DataFrame, keys: list[str], version: str = "version") -> DataFrame:
-    """Rows of the highest version of each key (a key's rows are always re-emitted together)."""
-    latest = df.groupBy(*keys).agg(F.max(version).alias("_latest"))
-    return df.join(latest, keys).where(F.col(version) == F.col("_latest")).drop("_latest", version)
-
-
 # --- exactly-once append -----------------------------------------------------------------------------------------
 
 
 def append_arrivals(spark: SparkSession, folder: str, schema: StructType, sink: str, checkpoint: str,
-                    files_per_batch: int | None = 1) -> DataFrame:
+                    files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Append the rows of every arrived file to the table at ``sink`` once; returns the table."""
     run_to_completion(read_arrivals(spark, folder, schema, files_per_batch), sink, checkpoint)
     return spark.read.schema(schema).parquet(sink)
 
 
-# --- increments revised by late rows -----------------------------------------------------------------------------
-
-INCREMENT_STATE = "dates array<date>, values array<int>, copies array<long>, version long"
-INCREMENT_OUT = "areacode string, age string, date date, value int, increment int, version long"
-
-
-def _count_copies(rows: pd.DataFrame) -> pd.DataFrame:
-    return rows.groupby(["date", "value"], dropna=False, sort=False)["copies"].sum().reset_index()
-
-
-def _series_increments(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge a series' newly arrived rows into its state and emit the whole series' increments again.
-
-    State keeps distinct (date, value) pairs with their number of copies, so it is bounded by the series' distinct
-    days however often a row repeats; copies are only expanded in the output.
-    """
-    arrived = pd.concat(list(batches), ignore_index=True)[["date", "value"]].astype({"value": "Int64"})
-    arrived["copies"] = 1
-    parts = [arrived]
-    version = 0
-    if state.exists:
-        dates, values, copies, version = state.get
-        parts.insert(0, pd.DataFrame({"date": list(dates), "value": pd.array(list(values), dtype="Int64"),
-                                      "copies": list(copies)}))
-    rows = _count_copies(pd.concat(parts, ignore_index=True))
-    rows = rows.sort_values(["date", "value"], na_position="first", kind="stable").reset_index(drop=True)
-    first = rows["value"] - rows["value"].shift(1).fillna(0)
-    repeat = rows["value"] - rows["value"].fillna(0)
-    version += 1
-    state.update((rows["date"].tolist(), [None if pd.isna(v) else int(v) for v in rows["value"]],
-                  [int(c) for c in rows["copies"]], version))
-    position = rows.index.repeat(rows["copies"])
-    out = rows.loc[position]
-    is_first = ~pd.Series(position).duplicated().to_numpy()
-    increment = pd.array(first.loc[position].to_numpy(), dtype="Int64")
-    increment[~is_first] = pd.array(repeat.loc[position].to_numpy(), dtype="Int64")[~is_first]
-    yield pd.DataFrame(
-        {
-            "areacode": key[0], "age": key[1], "date": out["date"].to_numpy(), "value": out["value"].to_numpy(),
-            "increment": increment, "version": version,
-        }
-    )
+# --- results that late rows revise -------------------------------------------------------------------------------
 
 
 def stream_increments(spark: SparkSession, folder: str, schema: StructType, sink: str, checkpoint: str,
-                      files_per_batch: int | None = 1) -> DataFrame:
-    """Keep daily increments of a cumulative feed current while rows arrive, late ones included.
+                      files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
+    """Daily increments of a cumulative feed whose rows arrive as a stream, late ones included.
 
-    Returns the current increments: one row per arrived feed row (areacode, age, date, value, increment).
+    Returns one row per arrived feed row (areacode, age, date, value, increment).
     """
-    rows = read_arrivals(spark, folder, schema, files_per_batch).select("areacode", "age", "date", "value")
-    out = rows.groupBy("areacode", "age").applyInPandasWithState(
-        _series_increments, INCREMENT_OUT, INCREMENT_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    run_to_completion(out, sink, checkpoint)
-    return latest_versions(spark.read.schema(INCREMENT_OUT).parquet(sink), ["areacode", "age"])
-
-
-# --- daily deaths per country, exact repeats counted once --------------------------------------------------------
-
-COUNTRY_STATE = (
-    "areacodes array<string>, areanames array<string>, areatypes array<string>, counts array<int>, version long"
-)
-COUNTRY_OUT = "ctrycd string, date date, deaths long, authorities long, version long"
-_ROW = ["areacode", "areaname", "areatype", "newdeathsbydeathdate"]
-
-
-def _country_day(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    arrived = pd.concat(list(batches), ignore_index=True)[_ROW]
-    if state.exists:
-        codes, names, types, counts, version = state.get
-        seen = pd.DataFrame({"areacode": list(codes), "areaname": list(names), "areatype": list(types),
-                             "newdeathsbydeathdate": pd.array(list(counts), dtype="Int64")})
-    else:
-        seen, version = pd.DataFrame(columns=_ROW), 0
-    arrived = arrived.astype({"newdeathsbydeathdate": "Int64"})
-    rows = pd.concat([seen, arrived], ignore_index=True).drop_duplicates(ignore_index=True)
-    version += 1
-    state.update((
-        rows["areacode"].tolist(), rows["areaname"].tolist(), rows["areatype"].tolist(),
-        [None if pd.isna(v) else int(v) for v in rows["newdeathsbydeathdate"]], version,
-    ))
-    deaths = int(rows["newdeathsbydeathdate"].dropna().sum())
-    yield pd.DataFrame({"ctrycd": [key[0]], "date": [key[1]], "deaths": [deaths],
-                        "authorities": [int(rows["areacode"].dropna().nunique())], "version": [version]})
+    rows = append_arrivals(spark, folder, schema, sink, checkpoint, files_per_batch).select("areacode", "age", "date", "value")
+    out = cumulative_to_incremental(rows, ["areacode", "age"], ["date", "value"], {"value": "increment"})
+    return out.select("areacode", "age", "date", "value", "increment")
 
 
 def stream_deaths_by_country(spark: SparkSession, folder: str, schema: StructType, lookup: DataFrame, sink: str,
-                             checkpoint: str, files_per_batch: int | None = 1) -> DataFrame:
+                             checkpoint: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Daily deaths and reporting authorities per country from authority rows arriving as a stream.
 
-    Authorities map to countries through the lookup's distinct (authority, country) pairs — a bounded, checked
-    broadcast joined to the stream; an exact repeat of a row already seen never counts twice, however late.
+    Authorities map to countries through the lookup's distinct (authority, country) pairs. An exact repeat of a row
+    never counts twice, however late it arrives.
     """
-    rows = read_arrivals(spark, folder, schema, files_per_batch).withColumn("areacode", F.trim("areacode"))
+    rows = append_arrivals(spark, folder, schema, sink, checkpoint, files_per_batch)
+    rows = rows.withColumn("areacode", F.trim("areacode")).distinct()
     pairs = trim_strings(lookup.select("utlacd", "ctrycd")).where(F.col("utlacd").isNotNull()).distinct()
     pairs = bounded_broadcast(pairs, 1_000_000)
-    mapped = rows.join(pairs, rows["areacode"] == pairs["utlacd"]).select("ctrycd", "date", *_ROW)
-    out = mapped.groupBy("ctrycd", "date").applyInPandasWithState(
-        _country_day, COUNTRY_OUT, COUNTRY_STATE, "append", GroupStateTimeout.NoTimeout
+    return rows.join(pairs, rows["areacode"] == pairs["utlacd"]).groupBy("ctrycd", "date").agg(
+        F.coalesce(F.sum("newdeathsbydeathdate"), F.lit(0)).alias("deaths"),
+        F.count_distinct("areacode").alias("authorities"),
     )
-    run_to_completion(out, sink, checkpoint)
-    return latest_versions(spark.read.schema(COUNTRY_OUT).parquet(sink), ["ctrycd", "date"])
 
 
 # --- pairing two dose streams ------------------------------------------------------------------------------------
 
 
 def stream_dose_alignment(spark: SparkSession, first_folder: str, second_folder: str, schema: StructType, sink: str,
-                          checkpoint: str, files_per_batch: int | None = 1) -> DataFrame:
+                          checkpoint: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Pair first- and second-dose rows by region and day while both feeds arrive as streams.
 
     A stream-stream inner join keeps both sides in state, so a row pairs whenever its partner arrives, before or

@@ -62,6 +62,7 @@ PAIRS = {
     "ethnicity_coverage": (jobs.ethnicity_coverage, analytics.ETHNICITY_COVERAGE_SQL),
     "weighted_ethnic_share": (jobs.weighted_ethnic_share, analytics.WEIGHTED_ETHNIC_SHARE_SQL),
     "weekly_deaths_by_country": (jobs.weekly_deaths_by_country, analytics.WEEKLY_DEATHS_BY_COUNTRY_SQL),
+    "vaccination_uptake_by_region": (jobs.vaccination_uptake_by_region, analytics.VACCINATION_UPTAKE_BY_REGION_SQL),
     "land_feed_round_trip": (jobs.land_feed_round_trip, jobs.LAND_FEED_ROUND_TRIP_SQL),
     "lookup_round_trip": (jobs.lookup_round_trip, jobs.LOOKUP_ROUND_TRIP_SQL),
     "land_feeds": (jobs.land_feeds, jobs.LAND_FEEDS_SQL),
@@ -79,7 +80,7 @@ ODD_ROWS = [
     "constraint_check", "fact_row_loss", "downward_revisions", "alignment_loss", "resolve_code_successions",
     "code_name_conflicts", "deaths_reconciliation", "age_gender_reconciliation", "land_feed_round_trip",
     "lookup_round_trip", "null_profile", "series_gaps", "weighted_ethnic_share", "previous_value",
-    "cumulative_to_incremental",
+    "cumulative_to_incremental", "vaccination_uptake_by_region",
 ]
 
 

@@ -101,6 +101,18 @@ def orphan_keys(fact: DataFrame, fk: str, dim: DataFrame | None = None, pk: str
     return fact.where(F.col(fk).isNotNull()).join(keys, fact[fk] == keys["_pk"], "left_anti")
 
 
+def orphan_counts(fact: DataFrame, keys: Mapping[str, DataFrame]) -> DataFrame:
+    """One row: for every foreign-key column in ``keys``, how many of its non-NULL values match no dimension key.
+
+    ``keys`` holds each column's key list from :func:`dimension_keys`. All columns are checked in one pass over the
+    fact; the lists hold every key once, so the joins never multiply rows.
+    """
+    matched = fact.select(*keys)
+    for fk, members in keys.items():
+        matched = matched.join(members.withColumnRenamed("_pk", f"_{fk}"), F.col(fk) == F.col(f"_{fk}"), "left")
+    return matched.agg(*[F.count_if(F.col(fk).isNotNull() & F.col(f"_{fk}").isNull()).alias(fk) for fk in keys])
+
+
 def next_batch_id(log: DataFrame, where=None) -> DataFrame:
     """One row: the highest ``batch_id`` of the log plus 1, or 1 for an empty log."""
     scope = log if where is None else log.where(where)

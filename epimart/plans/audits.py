@@ -7,6 +7,8 @@ earlier batches and new ones line up; several of them differ from the table name
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import add
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from ..operators.quality import (
     duplicate_violations,
     labelled_count,
     null_violations,
-    orphan_keys,
+    orphan_counts,
     verdict_rows,
 )
 from ..operators.transform import union_all
@@ -102,10 +104,7 @@ def staging_row_counts(feeds: Mapping[str, DataFrame], staged: Mapping[str, Data
     )
 
 
-def mart_row_counts(
-    staged: Mapping[str, DataFrame], deaths_and_vaccines: DataFrame, cases: DataFrame, dim_location: DataFrame
-) -> DataFrame:
-    """The 8 counts of a mart run: four staging tables, then fact rows per location type and the cases fact."""
+def _fact_row_counts(deaths_and_vaccines: DataFrame, cases: DataFrame, dim_location: DataFrame) -> DataFrame:
     by_type = count_by_dimension(
         deaths_and_vaccines, "dim_location_id", dim_location, "dim_location_id", "type",
         [t for _, t in MART_TYPE_COUNTS], "dim_location_id",
@@ -118,16 +117,32 @@ def mart_row_counts(
         "records_count",
     )
     cases_count = labelled_count(cases, {"log": "mart", "layer": "MART", "type": "HIVE TABLE", "name": "Both_Cases"})
-    return union_all(*_counts(staged, MART_STAGING_COUNTS, "mart", "STAGING", "HIVE TABLE"), typed, cases_count)
+    return union_all(typed, cases_count)
 
 
-def row_count_audit(feeds, staged, deaths_and_vaccines, cases, dim_location) -> DataFrame:
-    """All 24 row counts of a full refresh, with the log each one goes to."""
+def mart_row_counts(
+    staged: Mapping[str, DataFrame], deaths_and_vaccines: DataFrame, cases: DataFrame, dim_location: DataFrame
+) -> DataFrame:
+    """The 8 counts of a mart run: four staging tables, then fact rows per location type and the cases fact."""
     return union_all(
-        staging_row_counts(feeds, staged), mart_row_counts(staged, deaths_and_vaccines, cases, dim_location)
+        *_counts(staged, MART_STAGING_COUNTS, "mart", "STAGING", "HIVE TABLE"),
+        _fact_row_counts(deaths_and_vaccines, cases, dim_location),
     )
 
 
+def row_count_audit(feeds, staged, deaths_and_vaccines, cases, dim_location) -> DataFrame:
+    """All 24 row counts of a full refresh, with the log each one goes to.
+
+    The staging tables that both logs list are counted once and labelled twice.
+    """
+    in_both = (F.col("layer") == "STAGING") & F.col("name").isin([label for label, _ in MART_STAGING_COUNTS])
+    logs = F.when(in_both, F.array(F.lit("staging"), F.lit("mart"))).otherwise(F.array("log"))
+    counted = staging_row_counts(feeds, staged).select(
+        F.explode(logs).alias("log"), "layer", "type", "name", "records_count"
+    )
+    return union_all(counted, _fact_row_counts(deaths_and_vaccines, cases, dim_location))
+
+
 def _without(df: DataFrame, column: str) -> DataFrame:
     return df.drop(column) if column in df.columns else df
 
@@ -162,17 +177,17 @@ def _key_lists(dims: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return {dim: dimension_keys(dims[dim], pk, dim in PROVEN_SMALL) for dim, pk in sorted(wanted)}
 
 
+def _orphans(table: str, fact: DataFrame, keys: Mapping[str, DataFrame]) -> DataFrame:
+    return orphan_counts(fact, {fk: keys[dim] for t, fk, dim, _ in FOREIGN_KEYS if t == table})
+
+
 def integrity_verdicts(facts: Mapping[str, DataFrame], dims: Mapping[str, DataFrame]) -> DataFrame:
     """``Integrity Check`` per fact: fails when a non-NULL foreign key matches no dimension key."""
     keys = _key_lists(dims)
     checks = []
     for label, table, _ in CHECKED_FACTS:
-        orphans = [
-            orphan_keys(facts[table], fk, keys=keys[dim]).agg(F.count(F.lit(1)).alias("violations"))
-            for t, fk, dim, pk in FOREIGN_KEYS
-            if t == table
-        ]
-        total = union_all(*orphans).agg(F.sum("violations").alias("violations"))
+        orphans = _orphans(table, facts[table], keys)
+        total = orphans.select(reduce(add, [F.col(fk) for fk in orphans.columns]).alias("violations"))
         checks.append(("mart", label, INTEGRITY_CHECK, total))
     return verdict_rows(checks)
 
@@ -200,9 +215,13 @@ def constraint_check(dims: Mapping[str, DataFrame], facts: Mapping[str, DataFram
     for table, column in PRIMARY_KEYS:
         rows.append(tag(_key_violations(tables[table], column, True), table, column, "primary key"))
     keys = _key_lists(dims)
-    for table, fk, dim, pk in FOREIGN_KEYS:
-        orphans = orphan_keys(tables[table], fk, keys=keys[dim]).agg(F.count(F.lit(1)).alias("violations"))
-        rows.append(tag(orphans, table, fk, "foreign key"))
+    for table in facts:
+        orphans = _orphans(table, facts[table], keys)
+        rows.append(
+            orphans.unpivot([], orphans.columns, "column_name", "violations").select(
+                F.lit(table).alias("table_name"), "column_name", F.lit("foreign key").alias("rule"), "violations"
+            )
+        )
     for table, column in UNIQUE_KEYS:
         rows.append(tag(_key_violations(tables[table], column, False), table, column, "unique"))
     return union_all(*rows)

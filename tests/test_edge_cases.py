@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from epimart.functions.columns import to_percent
 from epimart.operators.dimensional import gapless_row_numbers, mean_by_parent
-from epimart.operators.quality import labelled_count, next_batch_id, orphan_keys
+from epimart.operators.quality import dimension_keys, labelled_count, next_batch_id, orphan_counts, orphan_keys
 from epimart.operators.timeseries import cumulative_to_incremental
 from epimart.operators.transform import conform_schema, expand_copies, stack_measures
 from epimart.plans import analytics, audits, mart, staging
@@ -120,6 +120,14 @@ def test_orphans_found_even_when_dimension_has_null_key(spark):
     assert [r.fk for r in orphan_keys(fact, "fk", dim, "pk").collect()] == [2]
 
 
+def test_orphans_of_all_keys_are_counted_in_one_pass(spark):
+    fact = spark.createDataFrame([(1, 7), (2, 7), (2, 8), (None, 9)], "a int, b int")
+    keys = {"a": dimension_keys(spark.createDataFrame([(1,), (1,), (None,)], "pk int"), "pk"),
+            "b": dimension_keys(spark.createDataFrame([(7,), (8,)], "pk int"), "pk")}
+    assert orphan_counts(fact, keys).collect() == [(2, 1)]
+    assert orphan_counts(fact.limit(0), keys).collect() == [(0, 0)]
+
+
 def test_empty_dataset_counts_zero(spark):
     empty = spark.createDataFrame([], "a int")
     (row,) = labelled_count(empty, {"name": "x"}).collect()

@@ -52,3 +52,22 @@ def test_star_join_broadcasts_the_dimensions(spark):
 def test_fact_numbering_has_no_single_partition_exchange(spark):
     plan = executed_plan(jobs.fact_cases(spark, data_dir("sf0.001")))
     assert "SinglePartition" not in plan
+
+
+def scans_of(spark, df, feed):
+    previous = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        return executed_plan(df).count(f"{feed}.parquet")
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", previous)
+
+
+def test_integrity_check_builds_each_fact_once(spark):
+    folder = data_dir("sf0.001")
+    assert scans_of(spark, jobs.integrity_check(spark, folder), "cases_male_feed") == 1
+
+
+def test_row_count_audit_counts_each_staging_table_once(spark):
+    # Once as a feed, once staged, once in the fact.
+    assert scans_of(spark, jobs.row_count_audit(spark, data_dir("sf0.001")), "cases_male_feed") == 3

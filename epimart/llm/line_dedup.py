@@ -26,7 +26,7 @@ from epimart.session import bounded_broadcast, cut_lineage
 SHINGLE = 8
 #: 12 bands of 5 coordinates find a pair of 80 % similarity with a chance of 99 %, and one of 85 % with 99.8 %.
 BANDS, ROWS = 12, 5
-BLOCK_CHARACTERS = 1_000_000
+BLOCK_CHARACTERS = 400_000
 #: The largest tables of candidate lines and of changed documents that are sent to every executor.
 BROADCAST_ROWS = 1_000_000
 
@@ -113,8 +113,8 @@ def dedup_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         text.alias("text"),
     )
     with_ids = whole.where("text is not null").withColumn("ids", _line_ids(F.col("lines")))
-    places = with_ids.select("doc", "version", F.posexplode("ids").alias("at", "id")).where("id is not null")
-    places = cut_lineage(places)
+    places = cut_lineage(with_ids.select("doc", "version", "ids"))
+    places = places.select("doc", "version", F.posexplode("ids").alias("at", "id")).where("id is not null")
 
     bands = with_ids.select("text", "ids").mapInArrow(_sketch, "key long, id long")
     groups = cut_lineage(linking.components(linking.bucket_links(bands)))
@@ -128,6 +128,7 @@ def dedup_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         F.coalesce("root", "id").alias("component"), place.alias("place")
     )
     first = named.groupBy("component").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    first = bounded_broadcast(cut_lineage(first), BROADCAST_ROWS)
     gone = named.join(first, "component").where("place > first").groupBy("place.doc", "place.version").agg(F.collect_set("place.at").alias("gone"))
     gone = cut_lineage(gone)
 

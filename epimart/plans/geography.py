@@ -62,7 +62,7 @@ def hierarchy_conflicts(lookup: DataFrame) -> DataFrame:
     return out.where((F.col("regions") > 1) | (F.col("countries") > 1))
 
 
-def resolve_code_successions(lookup: DataFrame, max_steps: int | None = None) -> DataFrame:
+def resolve_code_successions(lookup: DataFrame) -> DataFrame:
     """Follow each district code's successor links to the current code it has become.
 
     All walks advance together, one join with the successor table per step, until none is active. A walk stops at a
@@ -83,16 +83,12 @@ def resolve_code_successions(lookup: DataFrame, max_steps: int | None = None) ->
         F.lit(True).alias("active"), F.lit(False).alias("cycle"),
     )
     done_parts = []
-    step = 0
-    limit = max_steps
     while True:
         active = walks.where("active")
         finished = walks.where(~F.col("active"))
         done_parts.append(finished)
         if active.isEmpty():
             break
-        if limit is not None and step >= limit:
-            raise RuntimeError("succession walk did not finish within the step limit")
         j = active.join(links, active["cur"] == links["_code"], "left")
         has_row = F.col("_code").isNotNull()
         moves = has_row & F.col("_next").isNotNull()
@@ -107,7 +103,6 @@ def resolve_code_successions(lookup: DataFrame, max_steps: int | None = None) ->
                 revisit.alias("cycle"),
             )
         )
-        step += 1
     finished = union_all(*done_parts)
     return finished.select(
         "ladcd",

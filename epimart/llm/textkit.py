@@ -95,8 +95,11 @@ def _blocks(data: np.ndarray, begin: int, end: int, table: np.ndarray) -> Iterat
         begin = cut
 
 
-def hash_words(column: pa.Array | pa.ChunkedArray, table: np.ndarray = SPACED) -> Words:
-    """Hash every word of every text, with A-Z lower-cased; ``table`` says which bytes belong to words."""
+def hash_words(column: pa.Array | pa.ChunkedArray, table: np.ndarray = SPACED, beginning: int | None = None) -> Words:
+    """Hash every word of every text, with A-Z lower-cased; ``table`` says which bytes belong to words.
+
+    With ``beginning``, only so many first bytes of a word are hashed, and shorter words are left out.
+    """
     data, offsets = as_bytes(column)
     found, starts = [], []
     for begin, end in _blocks(data, int(offsets[0]), int(offsets[-1]), table):
@@ -110,6 +113,9 @@ def hash_words(column: pa.Array | pa.ChunkedArray, table: np.ndarray = SPACED) -
         edges = edges[edges > 0] - 1
         last[edges] = inside[1:-1][edges]
         start, stop = np.flatnonzero(first), np.flatnonzero(last) + 1
+        if beginning is not None:
+            start = start[stop - start >= beginning]
+            stop = start + beginning
         up, down = _Powers.of(len(block))
         sums = np.zeros(len(block) + 1, dtype=np.uint64)
         np.cumsum(_BYTE_VALUE[block] * up, out=sums[1:])

@@ -215,6 +215,16 @@ def test_toxicity_on_held_out_texts(spark, odd, none):
     assert toxicity.drop_toxic(odd, labels).count() == len(ODD) and toxicity.drop_toxic(none, labels).count() == 0
 
 
+def test_toxicity_finds_texts_without_a_word_of_the_lexicon(spark):
+    rng = random.Random(5)
+    # Invented texts; toxic ones repeat an invented insult with another ending each time.
+    rows = [(i, prose(5000 + i, 50) + (" " + " ".join("zwörk" + "".join(rng.choices("abcdefghij", k=4)) for _ in range(3)) if i % 4 == 0 else "")) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id long, toxic int")
+    kept = {r["doc_id"] for r in toxicity.drop_toxic(docs, labels).collect()}
+    assert kept & set(range(200, 400)) == {i for i in range(200, 400) if i % 4}
+
+
 def test_packing_fills_sequences_without_conflicts(spark, odd, none):
     rng = random.Random(3)
     rows = [(i, prose(i % 900, rng.randint(1, 90) if i % 900 else 300), f"s{rng.randint(0, 9)}") for i in range(1000)]

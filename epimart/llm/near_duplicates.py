@@ -112,6 +112,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     )
 
 
+def text_components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``doc_id``, ``version`` (``xxhash64`` of the text) and ``component`` of every text with words, each once.
+
+    Near duplicates have the same ``component``, a number without further meaning.
+    """
+    rows, members = _grouped(docs, words, percent)
+    return rows.where("n_shingles > 0").join(members, ["low", "high"]).select("doc_id", "version", "component").distinct()
+
+
 def keep_one(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs``, with all its columns, less every row that is a near duplicate of an earlier one.
 

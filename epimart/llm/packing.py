@@ -18,6 +18,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epimart.llm import near_duplicates
+from epimart.session import cut_lineage
+
 PART_ROWS = 8192
 
 
@@ -106,5 +109,10 @@ def pack_texts(docs: DataFrame) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The training sequences of all documents of the folder."""
-    return pack_texts(spark.read.parquet(f"{folder}/documents.parquet"))
+    """The training sequences of all documents of the folder; near duplicates never share one."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    same = near_duplicates.text_components(docs).withColumnsRenamed({"doc_id": "_doc", "version": "_version"})
+    slim = docs.select(F.col("doc_id").cast("long"), "source", word_count(docs["text"]).alias("size"), F.xxhash64("text").alias("version"))
+    joined = slim.join(same, slim["doc_id"].eqNullSafe(same["_doc"]) & (slim["version"] == same["_version"]), "left")
+    placed = cut_lineage(joined.select("doc_id", "source", "size", "component"))  # parts are dealt by row order
+    return pack(placed, placed["size"], placed["source"], placed["component"])

@@ -239,6 +239,16 @@ def test_packing_fills_sequences_without_conflicts(spark, odd, none):
     assert {r["doc_id"] for r in packing.pack_texts(odd).collect()} == {r[0] for r in ODD} and packing.pack_texts(none).count() == 0
 
 
+def test_near_copies_never_share_a_sequence(spark, tmp_path):
+    # Invented texts: groups of ten that differ in one word, and a document without words.
+    rows = [(i, " ".join([*words(i // 10, 60), f"word{i}"]), f"s{i % 10}") for i in range(200)] + [(200, " ", "s1"), (None, prose(999, 60), "s2"), (7, prose(998, 60), "s3")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = packing.packed_documents(spark, str(tmp_path)).toPandas()
+    assert len(found) == len(rows) and found.sequence_id.nunique() < 20
+    found = found[found.n_words == 61]
+    assert len(found) == 200 and found.groupby(["sequence_id", found.doc_id // 10]).size().max() == 1
+
+
 def test_url_rules(spark, none):
     cases = {
         "http://a.example.NET/en/x?y": ("a.example.net", "/en/x", "example.net/en/", "allow"),

@@ -5,7 +5,8 @@
 2. Records are assigned to the ranges between splitters. A key so heavy that several splitters fall on it gets a range
    of its own. Ranges still overfull are subdivided.
 3. The exact sizes of all ranges, a short list, decide which shard takes which ranges: largest first, each to the
-   emptiest shard.
+   emptiest shard. The parts of a heavy key go first and stay together; only what would fill a shard beyond its equal
+   share of the bytes goes to further shards.
 
 Only DataFrame functions touch the records. Defined cases: a null key is a key like any other; repeated rows are
 separate records; an empty table gives an empty result.
@@ -14,6 +15,8 @@ separate records; an empty table gives an empty result.
 from __future__ import annotations
 
 import heapq
+from bisect import bisect_right
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,8 +33,8 @@ RECORDS_A_RANGE = 1_000_000
 def assign_shards(records: DataFrame, group: Column, size: Column, shards: int) -> DataFrame:
     """``records`` with ``shard`` (0 to ``shards - 1``) and ``slot`` (0, 1, 2 ... within the shard).
 
-    ``group`` says which records belong together; a group is divided only if it is larger than a range. ``size`` is a
-    number of bytes; null counts as 0. A column of ``records`` named like a new one is replaced.
+    ``group`` says which records belong together; a group is divided only if no shard has room for all of it within
+    its equal share of the bytes. ``size`` is a number of bytes; null counts as 0. A column of ``records`` named like a new one is replaced.
     """
     drawn = records.select(
         F.struct(*[records[c] for c in records.columns]).alias("row"),
@@ -67,11 +70,34 @@ def assign_shards(records: DataFrame, group: Column, size: Column, shards: int)
     shard_of, offset_of = [0] * firsts[-1], [0] * firsts[-1]
     fill, rows = [(0, s) for s in range(shards)], [0] * shards
     cells = placed.groupBy("cell").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
-    for cell in sorted(cells, key=lambda c: (-c["size"], c["cell"])):
+    cells.sort(key=lambda c: (-c["size"], c["cell"]))
+    whole, single = defaultdict(list), []
+    for cell in cells:
+        at = bisect_right(firsts, cell["cell"]) - 1
+        (whole[at] if alone[at] else single).append(cell)
+
+    def give(some: list) -> None:
+        """Hand cells to the emptiest shard."""
         used, shard = heapq.heappop(fill)
-        shard_of[cell["cell"]], offset_of[cell["cell"]] = shard, rows[shard]
-        rows[shard] += cell["n"]
-        heapq.heappush(fill, (used + cell["size"], shard))
+        for cell in some:
+            shard_of[cell["cell"]], offset_of[cell["cell"]] = shard, rows[shard]
+            rows[shard] += cell["n"]
+            used += cell["size"]
+        heapq.heappush(fill, (used, shard))
+
+    for group in sorted(whole.values(), key=lambda g: (-sum(c["size"] for c in g), g[0]["cell"])):
+        while group:
+            room, taken = (total or 0) / shards - fill[0][0], 0
+            while taken < len(group) and group[taken]["size"] <= room:
+                room -= group[taken]["size"]
+                taken += 1
+            if not taken:  # no shard has room for another cell of it
+                single += group
+                break
+            give(group[:taken])
+            group = group[taken:]
+    for cell in sorted(single, key=lambda c: (-c["size"], c["cell"])):
+        give([cell])
 
     place = F.row_number().over(Window.partitionBy("cell").orderBy("key", "draw")) - 1
     new = {

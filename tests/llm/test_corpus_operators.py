@@ -133,6 +133,17 @@ def test_sharding_balances_bytes_and_keeps_groups(spark, odd, none):
     assert sharding.assign_shards(none, none["text"], none["n_chars"], 3).count() == 0
 
 
+def test_sharding_divides_only_groups_that_fit_no_shard(spark):
+    # Made-up sizes: three groups of 8 % each, one of 20 %, and single texts.
+    rows = [(i, f"group {i % 3}", 50) for i in range(2400)] + [(3000 + i, "huge", 50) for i in range(2000)] + [(6000 + i, f"text {i}", 50) for i in range(5600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, bytes long")
+    found = sharding.assign_shards(docs, docs["text"], docs["bytes"], 8).toPandas()
+    sizes, held = found.groupby("shard")["bytes"].sum(), found.groupby("text").shard.nunique()
+    assert len(found) == len(rows) and len(sizes) == 8 and sizes.max() < 1.03 * sizes.min()
+    assert all(sorted(slots) == list(range(len(slots))) for _, slots in found.groupby("shard").slot)
+    assert held.pop("huge") == 2 and held.max() == 1
+
+
 def test_fingerprints_add_up_and_ignore_the_order_of_paragraphs(spark, none):
     a, b = prose(1, 80), prose(2, 90)
     rows = [(1, f"{a}\n{b}"), (2, f"{b}\n{a}"), (3, a), (4, b), (5, None), (6, "")]

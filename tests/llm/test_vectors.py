@@ -6,9 +6,11 @@ import hashlib
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from epimart.llm import vector_codes
+from epimart.llm import hard_negatives, vector_codes
 
 SCHEMA = "vec_id long, embedding array<float>, label int, code string, error string, _label string"
 
@@ -89,3 +91,75 @@ def test_codes_of_odd_tables(spark, tmp_path, rows):
     got = vector_codes.coded_embeddings(spark, write(spark, rows, tmp_path)).collect()
     assert sorted(r.vec_id for r in got) == [r[0] for r in rows if r[1] is not None]
     assert all(r.error == 0 for r in got)  # every vector is an entry of the codebooks
+
+
+def negatives(spark, rows):
+    """Hard negatives of every fiftieth row."""
+    frame = spark.createDataFrame(rows, SCHEMA).repartition(3).withColumnsRenamed({"vec_id": "id", "embedding": "vector"})
+    return hard_negatives.hard_negatives(frame, F.col("id") % 50 == 0)
+
+
+def plain_negatives(rows: list[tuple]) -> list[tuple]:
+    """Hard negatives by scoring every anchor against every row."""
+    vectors, label = whole(rows), {}
+    for r in rows:
+        if r[0] in vectors and r[2] is not None:
+            label[r[0]] = r[2]
+    out = []
+    for a in (i for i in label if i % 50 == 0):
+        scores = [(-sum(x * y for x, y in zip(vectors[a], vectors[i])), i) for i in label if i != a]
+        scores = [(-s, i) for s, i in sorted(scores)]
+        for p_score, p in [x for x in scores if label[x[1]] == label[a]][:5]:
+            fits = [x for x in scores if label[x[1]] != label[a] and 50 * p_score <= 100 * x[0] <= 95 * p_score]
+            out += [(a, p, k + 1, n, p_score, score) for k, (score, n) in enumerate(fits[:3])]
+    return sorted(out)
+
+
+@pytest.mark.parametrize("leaf, cells, sample", [(512, (4096, 1 << 18), 4096), (8, (60, 60), 100)], ids=["one cell", "many cells"])
+def test_negatives_equal_an_exhaustive_search(spark, monkeypatch, leaf, cells, sample):
+    monkeypatch.setattr(hard_negatives, "CELL_ROWS", cells)
+    monkeypatch.setattr(hard_negatives, "SAMPLE_ROWS", sample)
+    rows = made_up(700, width=6)
+    got = negatives(spark, rows)
+    expected = plain_negatives(rows)
+    assert len(expected) > 50 and sorted(map(tuple, got.collect())) == expected
+
+
+@pytest.mark.parametrize("scale", [1, 300_000], ids=["decimals", "whole numbers"])
+def test_a_search_below_the_top_equals_an_exhaustive_one(monkeypatch, scale):
+    monkeypatch.setattr(hard_negatives, "LEAF_ROWS", 8)
+    rng = np.random.default_rng(3)
+    raw = rng.integers(-90, 90, (900, 5)) * scale
+    raw[::9] = raw[1]
+    space = hard_negatives.Space(5, float(np.sqrt((raw**2).sum(1).max())) + 1)
+    vectors, ids, labels = space.numbers(raw), np.arange(900), np.arange(900) % 3
+    assert vectors.dtype == (np.float64 if scale == 1 else np.int64)
+    top = np.arange(0, 900, 50)
+    low, high = 4000 * scale**2, 9000 * scale**2
+    whole_rows = raw[top]
+    windows = pa.record_batch({"id": top, "label": labels[top], "lows": [[low, 0]] * len(top), "highs": [[high, low]] * len(top)})
+    cell = np.zeros(len(top), np.int64)
+    search = hard_negatives.Search(space, False, 3, hard_negatives._sent(windows, whole_rows, np.arange(len(top)), cell, windows))
+    search.visit(hard_negatives.Node(space, vectors, ids), ids, labels, vectors, np.arange(len(top)))
+    scores = raw[top] @ raw.T
+    for a, i in enumerate(top):
+        for w, (lo, hi) in enumerate([(low, high), (0, low)]):
+            best = sorted((-s, j) for j, s in enumerate(scores[a]) if labels[j] != labels[i] and lo <= s <= hi)[:3]
+            assert [(-s, j) for s, j in best] == [(s, j) for s, j in zip(search.scores[a, w], search.found[a, w]) if s > hard_negatives.NOTHING]
+
+
+@pytest.mark.parametrize("rows", [
+    [],
+    [(0, None, 1, "x", "y", "z"), (50, [0.5], None, "x", "y", "z")],
+    [(0, [], 1, "x", "y", "z"), (50, [], 1, "x", "y", "z")],
+    [(0, [3e38] * 4, 1, "x", "y", "z"), (1, [-3e38] * 4, 2, "x", "y", "z")],
+], ids=["empty table", "no label or vector", "vectors without components", "no positives"])
+def test_odd_tables_have_no_negatives(spark, rows):
+    assert negatives(spark, rows).collect() == []
+
+
+def test_repeated_ids_are_rows_of_their_own(spark):
+    rows = [(50, [1.0, 0.0], 1), (50, [1.0, 0.0], 1), (2, [1.0, 0.5], 1), (3, [0.75, 0.0], 2), (3, [0.75, 0.0], 2), (4, [0.5], 2)]
+    frame = spark.createDataFrame(rows, "id long, vector array<double>, label int")
+    got = sorted((r.positive_id, r.rank, r.negative_id) for r in hard_negatives.hard_negatives(frame, F.col("id") == 50).collect())
+    assert got == [(2, 1, 3), (2, 2, 3), (2, 3, 4)]

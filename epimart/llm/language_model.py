@@ -32,7 +32,7 @@ from epimart.session import cut_lineage
 
 #: Words that the model knows on their own, and groups of all others.
 OWN_WORDS, GROUPS = 1024, 256
-#: Words whose counts every task holds.
+#: Words whose counts every task holds, at most.
 FREQUENT_WORDS = 1 << 16
 #: Length of the vectors.
 SIZE = 24
@@ -88,8 +88,14 @@ class Vocabulary:
     """The corpus counts that every task needs; their size does not depend on the corpus."""
 
     def __init__(self, counts: DataFrame) -> None:
-        frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
-        word, group, n = (frequent.column(c).to_numpy() for c in ("word", "group", "n"))
+        step = F.floor(8 * F.log2("n"))  # words by how often they occur, in less than 512 steps
+        least, total = 0, 0
+        for at_least, words in counts.groupBy(step).count().orderBy(F.desc(step)).collect():
+            if (total := total + words) > FREQUENT_WORDS:
+                least = at_least + 1
+                break
+        frequent = counts.where(step >= least).toPandas().sort_values(["n", "word"], ascending=[False, True])
+        word, group, n = (frequent[c].to_numpy() for c in ("word", "group", "n"))
         word = word.view(np.uint64)
         own = np.concatenate([[END], word[word != END][: OWN_WORDS - 1]])
         known = np.union1d(word, own)

@@ -8,8 +8,9 @@ broadcasts whose size is known or checked. Fact ids are gap-free ranks computed
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
@@ -26,6 +27,7 @@ from ..operators.dimensional import (
 )
 from ..operators.timeseries import date_series
 from ..operators.transform import flatten_hierarchy, stack_measures
+from .registry import refresh_members
 from .sqltext import with_ctes
 from .staging import staging_ctes
 
@@ -73,11 +75,21 @@ def location_members(country_codes: DataFrame, england_codes: DataFrame, yorkshi
     )
 
 
+def location_order() -> list[Column]:
+    """By code descending, NULL codes last, then by name and type."""
+    return [F.col("code").desc_nulls_last(), F.col("name").asc_nulls_first(), F.col("type").asc_nulls_first()]
+
+
+def refresh_locations(staged: Mapping[str, DataFrame], table: str) -> DataFrame:
+    """Bring a stored location dimension up to date without changing any id, so that stored facts stay valid."""
+    members = location_members(staged["country_codes"], staged["england_codes"], staged["yorkshire_codes"])
+    return refresh_members(members, table, "dim_location_id", location_order())
+
+
 def dim_location(country_codes: DataFrame, england_codes: DataFrame, yorkshire_codes: DataFrame) -> DataFrame:
     """Location members numbered by code descending (NULL codes last), ties by name then type ascending."""
     members = location_members(country_codes, england_codes, yorkshire_codes)
-    order = [F.col("code").desc_nulls_last(), F.col("name").asc_nulls_first(), F.col("type").asc_nulls_first()]
-    return dimension_key(members, order, "dim_location_id").select("dim_location_id", "name", "type", "code")
+    return dimension_key(members, location_order(), "dim_location_id").select("dim_location_id", "name", "type", "code")
 
 
 def _lookups(dims: dict[str, DataFrame], with_band: bool) -> list[DimensionLookup]:

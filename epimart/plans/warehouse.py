@@ -27,10 +27,12 @@ from ..schemas import (
     STAGING_SCHEMAS,
     VALIDITY_LOG,
     VALIDITY_LOG_SCHEMA,
+    VERSION_LOG,
+    VERSION_LOG_SCHEMA,
 )
 from ..sources.catalog import append_table, ensure_database, ensure_table, overwrite_table
 from ..sources.text import land_csv, read_csv_header, read_csv_typed
-from . import audits, mart, staging
+from . import audits, mart, staging, versions
 
 # The lookup is landed with its own delimiter and a header line; every other feed comma-separated without one.
 LOOKUP_FEED = "la_lookup"
@@ -84,6 +86,7 @@ def provision(spark: SparkSession, layout: Layout) -> None:
     for db in (layout.staging_db, layout.mart_db):
         ensure_table(spark, f"{db}.{VALIDITY_LOG}", VALIDITY_LOG_SCHEMA)
         ensure_table(spark, f"{db}.{QUALITY_LOG}", QUALITY_LOG_SCHEMA)
+    ensure_table(spark, layout.mart_table(VERSION_LOG), VERSION_LOG_SCHEMA)
 
 
 # --- landing -----------------------------------------------------------------------------------------------------
@@ -137,7 +140,8 @@ def next_batch(spark: SparkSession, log: str) -> int:
 def log_audit_batch(spark: SparkSession, results: DataFrame, log: str, at: dt.datetime) -> int:
     """Append the distinct result rows as one new batch stamped with ``at``; returns the batch id."""
     batch = next_batch(spark, log)
-    rows = stamp_load_time(results.distinct().select(F.lit(batch).cast("int").alias("batch_id"), "*"), at)
+    # A few dozen rows in one file, so that the batch appears at once.
+    rows = stamp_load_time(results.distinct().coalesce(1).select(F.lit(batch).cast("int").alias("batch_id"), "*"), at)
     append_table(rows, log)
     return batch
 
@@ -288,13 +292,15 @@ def refresh_warehouse(spark: SparkSession, feeds: Mapping[str, DataFrame], layou
     """Whole load in one run: land, stage, dimensions, facts and audits; returns the audit rows this run appended.
 
     ``on_write`` is called after every completed write with the name of what was written (progress reporting).
-    Rerunning after a failure at any point converges to the same tables and appends one new batch per log.
+    Rerunning after a failure at any point converges to the same tables and appends one new batch per log. A complete
+    refresh is logged with the version of every table, see :mod:`epimart.plans.versions`.
     """
     provision(spark, layout)
     land_feeds(spark, feeds, layout.landing, on_write)
     stage_feeds(spark, layout, at, on_write)
     build_dimensions(spark, layout, on_write)
     build_facts(spark, layout, at, on_write)
+    versions.record_refresh(spark, layout, at)
     batches = {
         f"{log}.{table}": spark.table(f"{db}.{table}").agg(F.max("batch_id")).first()[0]
         for log, db in (("staging", layout.staging_db), ("mart", layout.mart_db))

@@ -122,5 +122,10 @@ VALIDITY_LOG_SCHEMA = _struct(
 QUALITY_LOG_SCHEMA = _struct(
     "batch_id int, database_name string, table_name string, dq_type string, result string, load_datetime timestamp"
 )
+# Which version of every table each refresh published, and which refreshes were withdrawn.
+VERSION_LOG_SCHEMA = _struct(
+    "refresh_id int, event string, table_name string, location string, load_datetime timestamp"
+)
+VERSION_LOG = "refresh_versions"
 VALIDITY_LOG = "data_validity_audit"
 QUALITY_LOG = "data_quality_audit"

@@ -65,6 +65,18 @@ def provision_layer(spark: SparkSession, db: str, location: str, tables: Mapping
         ensure_table(spark, qualified, schema)
 
 
+def table_location(spark: SparkSession, table: str) -> str:
+    """The folder that ``table`` reads."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_ident(table)}")
+    return described.where("col_name = 'Location'").first()["data_type"]
+
+
+def point_table(spark: SparkSession, table: str, location: str) -> None:
+    """Let ``table`` read another folder; its declared columns stay."""
+    spark.sql(f"ALTER TABLE {quote_ident(table)} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(table)
+
+
 def overwrite_table(df: DataFrame, table: str, schema: StructType | None = None) -> str:
     """Replace the contents of ``table`` atomically; returns the new version's location.
 
@@ -77,10 +89,9 @@ def overwrite_table(df: DataFrame, table: str, schema: StructType | None = None)
     version = f"{database_location(spark, db)}/{name}/v-{uuid.uuid4().hex[:12]}"
     out.write.mode("errorifexists").parquet(version)
     if table_exists(spark, table):
-        spark.sql(f"ALTER TABLE {quote_ident(table)} SET LOCATION '{version}'")
+        point_table(spark, table, version)
     else:
         spark.sql(f"CREATE TABLE {quote_ident(table)} USING parquet LOCATION '{version}'")
-    spark.catalog.refreshTable(table)
     return version
 
 
@@ -95,18 +106,15 @@ def delimited_table(spark: SparkSession, table: str, schema: StructType, path: s
                     header: bool = False) -> DataFrame:
     """Declare a typed external table over delimited text at ``path`` and return a scan of it.
 
-    Where ``path`` holds several landings, the table is at the newest; declaring it again after another landing moves
-    it there. Dropping the table leaves the files in place.
+    Declaring it again after another landing there makes the new rows visible. Dropping the table leaves the files in place.
     """
-    from .text import NULL_MARKER, landing_path, unescape_marker
+    from .text import NULL_MARKER, unescape_marker
 
-    path = landing_path(spark, path)
     options = {"sep": sep, "header": str(header).lower(), "nullValue": NULL_MARKER.replace("\\", "\\\\"),
                "quote": '"', "escape": '"', "multiLine": "true", "lineSep": "\\n",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     if table_exists(spark, table):
-        spark.sql(f"ALTER TABLE {quote_ident(table)} SET LOCATION '{path}'")
-        spark.catalog.refreshTable(table)
+        point_table(spark, table, path)
     else:
         spark.sql(
             f"CREATE TABLE {quote_ident(table)} ({_ddl_columns(schema)}) USING csv "

@@ -264,9 +264,8 @@ def test_lookup_landing_has_three_parts_each_with_a_header(spark):
 
     rows = [{"ladcd": f"E0{i}", "ladnm": f"N{i}", "ctrycd": "E92", "current": "True"} for i in range(9)]
     path = f"{run_folder(spark, 'test-parts')}/la_lookup"
-    version = text.land_delimited(feed(spark, "la_lookup", rows).coalesce(1), path, sep="~", header=True, parts=3)
-    assert text.landing_path(spark, path).rstrip("/").endswith(version.rsplit("/", 1)[-1])
-    local = version[len("file:"):] if version.startswith("file:") else version
+    text.land_delimited(feed(spark, "la_lookup", rows).coalesce(1), path, sep="~", header=True, parts=3)
+    local = path[len("file:"):] if path.startswith("file:") else path
     parts = [f for f in os.listdir(local) if f.startswith("part-")]
     assert len(parts) >= 3
     for p in parts:
@@ -288,13 +287,12 @@ def test_repeated_keys_multiply_across_the_alignment(spark):
     assert len(pairs) == 6 and {(r.firstdose, r.seconddose) for r in pairs} == {(3, None)}
 
 
-def test_landing_again_switches_versions_without_deleting(spark):
-    path = f"{run_folder(spark, 'test-versions')}/feed"
-    first = text.land_csv(spark.createDataFrame([("a",)], "x string"), path)
-    second = text.land_csv(spark.createDataFrame([("b",), ("c",)], "x string"), path)
-    back = text.read_csv_typed(spark, path, spark.createDataFrame([], "x string").schema)
-    assert sorted(r.x for r in back.collect()) == ["b", "c"]
-    assert len(text.landed_versions(spark, path)) == 2 and first != second
+def test_landing_again_replaces_the_files_without_deleting(spark):
+    root = run_folder(spark, "test-landings")
+    for values in (["a"], ["b", "c"]):
+        text.land_csv(spark.createDataFrame([(v,) for v in values], "x string"), f"{root}/feed")
+    assert sorted(r.value for r in spark.read.text(f"{root}/feed").collect()) == ["b", "c"]
+    assert [r.value for r in spark.read.text(f"{root}/feed.replaced-*").collect()] == ["a"]
 
 
 @pytest.mark.parametrize("header", [False, True])

@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import analytics, audits, feed_health, geography, mart, series, staging, warehouse
+from .plans import analytics, audits, export, feed_health, geography, mart, quarantine, series, staging, warehouse
 from .plans.sqltext import with_ctes
 from .schemas import FEED_SCHEMAS, VALIDITY_LOG, VALIDITY_LOG_SCHEMA
 from .session import run_folder, unique_name
@@ -371,6 +371,19 @@ def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.refresh_warehouse(spark, Feeds(spark, folder).all(), layout, RUN_AT)
 
 
+def export_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Load a warehouse and export its dimensions and facts as CSV folders."""
+    layout = fresh_layout(spark, "export")
+    warehouse.refresh_warehouse(spark, Feeds(spark, folder).all(), layout, RUN_AT)
+    return export.export_mart(spark, layout, f"{layout.root}/export")
+
+
+def quarantine_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Split the daily feeds into stored clean and quarantined rows."""
+    root, db = run_folder(spark, "quarantine"), unique_name("quarantine")
+    return quarantine.quarantine_feeds(spark, Feeds(spark, folder).all(), db, f"{root}/{db}.db")
+
+
 def log_audit_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Two runs' staging row counts appended to an empty staging validity log, one batch per run."""
     root = run_folder(spark, "audit-log")
@@ -424,6 +437,8 @@ BUILD_FACTS_SQL = (
     f"\nUNION ALL SELECT 'fact_regn_miscellaneous', count(*) FROM ({mart.FACT_REGION_PROFILE_SQL})"
 )
 
+EXPORT_MART_SQL = f"SELECT dimension AS table_name, rows FROM ({BUILD_DIMENSIONS_SQL}) UNION ALL SELECT * FROM ({BUILD_FACTS_SQL})"
+
 
 def refresh_rows_sql(at: str, batches: dict[str, int] | None = None) -> str:
     """The audit rows of one refresh at ``at``, with the batch id of each log (1 when not given)."""

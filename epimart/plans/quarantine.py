@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import trim_strings
 from ..operators.transform import expand_copies, union_all
-from ..schemas import BANDED_FEEDS, DAILY_FEEDS
+from ..schemas import BANDED_FEEDS, DAILY_FEEDS, FEED_SCHEMAS
 from ..session import bounded_broadcast, cut_lineage
 from ..sources.catalog import ensure_database, overwrite_table
 from .feed_health import CODE_LIST_BROADCAST_ROWS, FEED_LEVELS
@@ -85,3 +85,19 @@ def quarantine_report(spark: SparkSession, db: str) -> DataFrame:
 def clean_feeds(spark: SparkSession, feeds: Mapping[str, DataFrame], db: str) -> dict[str, DataFrame]:
     """``feeds`` with the clean rows of the daily ones in their place, ready for the warehouse load."""
     return {**feeds, **{name: spark.table(f"{db}.{name}_clean") for name in DAILY_FEEDS}}
+
+
+def _feed_sql(name: str) -> str:
+    columns = ", ".join(f"trim({f.name}) AS {f.name}" if f.dataType.simpleString() == "string" else f.name for f in FEED_SCHEMAS[name].fields)
+    band = " OR age IS NULL" if name in BANDED_FEEDS else ""
+    return f"""
+SELECT '{name}' AS feed, areacode, CASE
+    WHEN areaname IS NULL OR areatype IS NULL OR {FEED_MEASURES[name]} IS NULL{band} THEN 'null'
+    WHEN areacode NOT IN (SELECT trim({FEED_LEVELS[name]}) FROM la_lookup WHERE {FEED_LEVELS[name]} IS NOT NULL) THEN 'unknown area'
+    WHEN copy > 1 THEN 'duplicate' ELSE 'clean' END AS outcome
+FROM (SELECT *, row_number() OVER (PARTITION BY {", ".join(FEED_SCHEMAS[name].fieldNames())}) AS copy FROM (SELECT {columns} FROM {name}))"""
+
+
+QUARANTINE_SQL = f"""
+SELECT feed, areacode, outcome, count(*) AS rows FROM ({" UNION ALL ".join(map(_feed_sql, DAILY_FEEDS))}) GROUP BY ALL
+"""

@@ -1,13 +1,16 @@
-"""Merging a newer snapshot of a daily feed into a stored staging table, so revised figures replace old ones."""
+"""Merging a newer snapshot of a daily feed into a stored table: revised figures replace old ones, or join their history."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.catalog import overwrite_table
+from ..operators.transform import union_all
+from ..sources.catalog import overwrite_table, table_exists
 
 KEYS = ("areacode", "reported_date")
 
@@ -33,3 +36,36 @@ def merge_snapshot(table: str, snapshot: DataFrame, keys: Sequence[str] = KEYS)
     stored = spark.table(table)
     overwrite_table(merged_rows(stored, snapshot, keys), table)
     return spark.table(table)
+
+
+def extended_history(history: DataFrame, snapshot: DataFrame, number: int) -> DataFrame:
+    """``history`` after one more snapshot: a row for every unbroken run of snapshots that give a key the same values.
+
+    ``first_snapshot`` and ``last_snapshot`` are the ends of the run; the last is NULL while the run goes on.
+    """
+    columns = snapshot.columns
+    given = snapshot.select(*[F.col(c).alias(f"_{c}") for c in columns], F.lit(True).alias("_given"))
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns])
+    running = history.where(F.col("last_snapshot").isNull())
+    ended = F.when(F.col("_given").isNull(), F.lit(number - 1)).cast("int")
+    followed = running.drop("last_snapshot").join(given, same, "left").withColumn("last_snapshot", ended)
+    known = running.select(*[F.col(c).alias(f"_{c}") for c in columns])
+    new = snapshot.join(known, same, "left_anti").select(
+        *columns, F.lit(number).alias("first_snapshot"), F.lit(None).cast("int").alias("last_snapshot")
+    )
+    return union_all(history.where(F.col("last_snapshot").isNotNull()), followed.select(*history.columns), new)
+
+
+def merge_history(snapshot: DataFrame, table: str, number: int) -> DataFrame:
+    """Add snapshot ``number`` (one row a key) to the stored history ``table`` and return it.
+
+    Every snapshot can be read back: it is the rows whose run includes its number. Merging the latest snapshot again changes
+    nothing.
+    """
+    spark = snapshot.sparkSession
+    if not table_exists(spark, table):
+        runs = {"first_snapshot": F.lit(number), "last_snapshot": F.lit(None).cast("int")}
+        overwrite_table(snapshot.withColumns(runs), table)
+    else:
+        overwrite_table(extended_history(spark.table(table), snapshot, number), table)
+    return spark.table(table)

@@ -14,10 +14,11 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import stamp_load_time
+from ..functions.columns import FAILED, PASSED, stamp_load_time
+from ..operators.transform import union_all
 from ..schemas import (
     FEED_NAMES,
     FEED_SCHEMAS,
@@ -263,28 +264,43 @@ def union3(a: DataFrame, b: DataFrame, c: DataFrame) -> DataFrame:
 
 # --- whole refresh -----------------------------------------------------------------------------------------------
 
-REFRESH_COLUMNS = ("audit", "log", "layer", "type", "name", "records_count", "result", "batch_id", "load_datetime")
 
-
-def run_audit_rows(spark: SparkSession, layout: Layout, batches: Mapping[str, int]) -> DataFrame:
-    """The rows one run appended to the four logs, read back from the stored logs by their batch ids."""
+def audit_rows(spark: SparkSession, layout: Layout) -> DataFrame:
+    """The rows of all four audit logs in one shape."""
     parts = []
     for log, db in (("staging", layout.staging_db), ("mart", layout.mart_db)):
-        v = spark.table(f"{db}.{VALIDITY_LOG}").where(F.col("batch_id") == batches[f"{log}.{VALIDITY_LOG}"])
-        parts.append(v.select(
+        parts.append(spark.table(f"{db}.{VALIDITY_LOG}").select(
             F.lit(VALIDITY_LOG).alias("audit"), F.lit(log).alias("log"), "layer", "type", "name", "records_count",
             F.lit(None).cast("string").alias("result"), "batch_id", "load_datetime",
         ))
-        q = spark.table(f"{db}.{QUALITY_LOG}").where(F.col("batch_id") == batches[f"{log}.{QUALITY_LOG}"])
-        parts.append(q.select(
-            F.lit(QUALITY_LOG).alias("audit"), F.col("database_name").alias("log"),
+        parts.append(spark.table(f"{db}.{QUALITY_LOG}").select(
+            F.lit(QUALITY_LOG).alias("audit"), F.lit(log).alias("log"),
             F.lit(None).cast("string").alias("layer"), F.col("dq_type").alias("type"), F.col("table_name").alias("name"),
             F.lit(None).cast("bigint").alias("records_count"), "result", "batch_id", "load_datetime",
         ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(*parts)
+
+
+def latest_batches(rows: DataFrame, count: int = 1) -> DataFrame:
+    """The rows of the last ``count`` batches of every log, numbered back from the latest one (1) in ``age``."""
+    age = F.dense_rank().over(Window.partitionBy("audit", "log").orderBy(F.desc("batch_id")))
+    return rows.withColumn("age", age).where(F.col("age") <= count)
+
+
+def compare_audit_batches(spark: SparkSession, layout: Layout) -> DataFrame:
+    """What the latest batch of every audit log says beside the batch before it, and whether it got ``worse``.
+
+    An entry is worse if its count fell, its check no longer passes, or it is missing from the latest batch.
+    """
+    entry = ("audit", "log", "layer", "type", "name")
+    sides = [
+        F.max(F.when(F.col("age") == age, F.col(value))).alias(f"{side}_{out}")
+        for value, out in (("records_count", "count"), ("result", "result")) for side, age in (("previous", 2), ("latest", 1))
+    ]
+    rows = latest_batches(audit_rows(spark, layout), 2).groupBy(*entry).agg(*sides, F.min("age").alias("_newest"))
+    fell = F.coalesce(F.col("latest_count") < F.col("previous_count"), F.lit(False))
+    failed = F.coalesce((F.col("previous_result") == PASSED) & (F.col("latest_result") == FAILED), F.lit(False))
+    return rows.withColumn("worse", fell | failed | (F.col("_newest") == 2)).drop("_newest")
 
 
 def refresh_warehouse(spark: SparkSession, feeds: Mapping[str, DataFrame], layout: Layout, at: dt.datetime,
@@ -301,9 +317,4 @@ def refresh_warehouse(spark: SparkSession, feeds: Mapping[str, DataFrame], layou
     build_dimensions(spark, layout, on_write)
     build_facts(spark, layout, at, on_write)
     versions.record_refresh(spark, layout, at)
-    batches = {
-        f"{log}.{table}": spark.table(f"{db}.{table}").agg(F.max("batch_id")).first()[0]
-        for log, db in (("staging", layout.staging_db), ("mart", layout.mart_db))
-        for table in (VALIDITY_LOG, QUALITY_LOG)
-    }
-    return run_audit_rows(spark, layout, batches)
+    return latest_batches(audit_rows(spark, layout)).drop("age")

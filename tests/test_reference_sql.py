@@ -4,7 +4,7 @@ import pytest
 
 from conftest import data_dir
 from epimart import jobs
-from epimart.plans import analytics, audits, feed_health, geography, mart, series, staging
+from epimart.plans import analytics, audits, feed_health, geography, mart, quarantine, series, staging
 from oracle import compare
 
 PAIRS = {
@@ -70,6 +70,8 @@ PAIRS = {
     "stage_feeds": (jobs.stage_feeds, jobs.STAGE_FEEDS_SQL),
     "build_dimensions": (jobs.build_dimensions, jobs.BUILD_DIMENSIONS_SQL),
     "build_facts": (jobs.build_facts, jobs.BUILD_FACTS_SQL),
+    "export_mart": (jobs.export_mart, jobs.EXPORT_MART_SQL),
+    "quarantine_feed_rows": (jobs.quarantine_feed_rows, quarantine.QUARANTINE_SQL),
     "refresh_warehouse": (jobs.refresh_warehouse, jobs.REFRESH_WAREHOUSE_SQL),
 }
 
@@ -80,7 +82,7 @@ ODD_ROWS = [
     "constraint_check", "fact_row_loss", "downward_revisions", "alignment_loss", "resolve_code_successions",
     "code_name_conflicts", "deaths_reconciliation", "age_gender_reconciliation", "land_feed_round_trip",
     "lookup_round_trip", "null_profile", "series_gaps", "weighted_ethnic_share", "previous_value",
-    "cumulative_to_incremental", "vaccination_uptake_by_region",
+    "cumulative_to_incremental", "vaccination_uptake_by_region", "export_mart", "quarantine_feed_rows",
 ]
 
 

@@ -86,8 +86,8 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 items = items[np.arange(bounds[-1]) + np.repeat(lines.bounds[once] - bounds[:-1], counts)]
             table = sketching.new_sketch(len(once), BANDS * ROWS)
             sketching.fill(table, items, bounds)
-            keys = sketching.band_keys(table, BANDS, ROWS)
-            yield linking.thin(keys.reshape(-1), np.repeat(ids[first:last][once], BANDS))
+            keys = sketching.band_keys(table, BANDS, ROWS).reshape(-1)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.repeat(ids[first:last][once], BANDS))], ["key", "id"])
 
 
 def _shingle_sets(lines: pa.Array) -> list[np.ndarray]:
@@ -98,12 +98,20 @@ def _shingle_sets(lines: pa.Array) -> list[np.ndarray]:
     return found
 
 
+def _blank(text: Column) -> Column:
+    """Whether a text holds white space only, such as the end of a Windows line."""
+    return F.btrim(text, F.lit(" \t\r\n\f\v")) == ""
+
+
 def _line_ids(lines: Column) -> Column:
-    return F.transform(lines, lambda line: F.when(F.trim(line) != "", F.xxhash64(line)))
+    return F.transform(lines, lambda line: F.when(~_blank(line), F.xxhash64(line)))
+
 
+def dedup_lines(docs: DataFrame, percent: int = 80, keep_emptied: bool = True) -> DataFrame:
+    """``docs`` (``doc_id``, ``text`` and any other columns) with later copies of near-equal lines taken out of the text.
 
-def dedup_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """``docs`` (``doc_id``, ``text`` and any other columns) with later copies of near-equal lines taken out of the text."""
+    Without ``keep_emptied``, documents that lose all their lines but blank ones go.
+    """
     text = docs["text"]
     whole = docs.select(
         F.struct(*[docs[c] for c in docs.columns]).alias("row"),
@@ -114,10 +122,12 @@ def dedup_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     )
     with_ids = whole.where("text is not null").withColumn("ids", _line_ids(F.col("lines")))
     places = cut_lineage(with_ids.select("doc", "version", "ids"))
+    n_lines = places.agg(F.sum(F.size("ids"))).first()[0] or 0
+    parts = 1 + n_lines * BANDS // linking.KEYS_AT_ONCE
     places = places.select("doc", "version", F.posexplode("ids").alias("at", "id")).where("id is not null")
 
-    bands = with_ids.select("text", "ids").mapInArrow(_sketch, "key long, id long")
-    groups = cut_lineage(linking.components(linking.bucket_links(bands)))
+    keys = with_ids.select("text", "ids").mapInArrow(lambda batches: linking.pack(_sketch(batches), parts), "part long, keys binary, ids binary")
+    groups = cut_lineage(linking.components(linking.packed_links(keys, parts)))
     candidates = with_ids.select(F.explode(F.arrays_zip("ids", "lines")).alias("x")).select(F.col("x.ids").alias("id"), F.col("x.lines").alias("line"))
     candidates = candidates.join(bounded_broadcast(groups.select("id"), BROADCAST_ROWS), "id").groupBy("id").agg(F.first("line").alias("items"))
     links = linking.confirm(groups, candidates, percent, _shingle_sets)
@@ -135,8 +145,10 @@ def dedup_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("gone"))
     shorter = F.array_join(F.transform(kept, lambda at: F.element_at("lines", at + 1)), "\n")
     rebuilt = whole.join(bounded_broadcast(gone, BROADCAST_ROWS), ["doc", "version"], "left").select(
-        "row", F.when(F.col("gone").isNull(), F.col("text")).otherwise(shorter).alias("text")
+        "row", F.when(F.col("gone").isNull(), F.col("text")).otherwise(shorter).alias("text"), F.col("gone").isNotNull().alias("changed")
     )
+    if not keep_emptied:
+        rebuilt = rebuilt.where(~(F.col("changed") & _blank(F.col("text"))))
     return rebuilt.select(*[F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
 
 

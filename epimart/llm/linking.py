@@ -26,6 +26,8 @@ BLOCK_RECORDS = 256
 BLOCK_BYTES = 4_000_000
 #: Records of a large group, on average, that every block of it is compared with.
 PIVOTS = 8
+#: Keys that one task holds while it deals them out, and about as many that it sorts.
+KEYS_AT_ONCE = 1_000_000
 #: The longest list of large groups that is sent to every executor; a longer one is joined by a shuffle.
 BROADCAST_GROUPS = 1_000_000
 
@@ -65,6 +67,51 @@ def bucket_links(bands: DataFrame) -> DataFrame:
     )
 
 
+def pack(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """Deal ``key`` and ``id`` out to ``parts`` by key, thinned and with many of them in one row.
+
+    Moving a few long rows costs a fraction of moving every key on its own.
+    """
+    held: list[pa.RecordBatch] = []
+
+    def flush() -> pa.RecordBatch:
+        rows = thin(*(np.concatenate([batch.column(name).to_numpy() for batch in held]) for name in ("key", "id")))
+        key, identity = (rows.column(name).to_numpy() for name in ("key", "id"))
+        part = (textkit.mix(key.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        edges = np.searchsorted(part[order], np.arange(parts + 1))
+        used = np.flatnonzero(np.diff(edges))
+        cut = [[piece.tobytes() for piece in np.split(column[order], edges[used[1:]])] for column in (key, identity)]
+        return pa.RecordBatch.from_arrays([pa.array(used), *[pa.array(c, pa.binary()) for c in cut]], ["part", "keys", "ids"])
+
+    for batch in batches:
+        if batch.num_rows:
+            held.append(batch)
+        if sum(b.num_rows for b in held) >= KEYS_AT_ONCE:
+            yield flush()
+            held.clear()
+    if held:
+        yield flush()
+
+
+def packed_links(packed: DataFrame, parts: int) -> DataFrame:
+    """``bucket_links`` of keys that ``pack`` has dealt out to ``parts``."""
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [(batch.column("keys").to_pylist(), batch.column("ids").to_pylist()) for batch in batches]
+        if not rows:
+            return
+        keys, ids = (np.frombuffer(b"".join(piece for batch in rows for piece in batch[side]), np.int64) for side in (0, 1))
+        order = np.argsort(keys)
+        keys, ids = keys[order], ids[order]
+        first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+        least = np.repeat(np.minimum.reduceat(ids, first), np.diff(first, append=len(keys)))
+        found = pd.DataFrame({"a": ids, "b": least})[ids > least].drop_duplicates()
+        yield pa.RecordBatch.from_pandas(found, preserve_index=False)
+
+    return packed.repartition(parts, "part").select("keys", "ids").mapInArrow(link, "a long, b long").distinct()
+
+
 def _settled(edges: DataFrame) -> bool:
     """Whether every vertex either has one smaller neighbour that has none itself, or only larger ones."""
     ends = edges.select(F.col("a").alias("v"), F.lit(1).alias("up")).union(edges.select("b", F.lit(0)))

@@ -260,11 +260,20 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = FIT_ROWS) -> Model:
     def of_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for places, column in fitted(batches, (True, False)):
             owner, trait = traits(column, chosen)
-            yield pa.RecordBatch.from_arrays([pa.array(places[owner], pa.int32()), pa.array(trait, pa.int32())], ["owner", "trait"])
-
-    pairs = texts.mapInArrow(of_all, "owner int, trait int").toArrow()
-    weights, bias, trait_weights = train(fired, toxic, pairs.column("owner").to_numpy(), pairs.column("trait").to_numpy(), len(chosen))
-    return Model(weights, bias, chosen, trait_weights)
+            packed = [pa.array([numbers.astype(np.int32).tobytes()]) for numbers in (places[owner], trait)]
+            yield pa.RecordBatch.from_arrays(packed, ["owner", "trait"])
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = pa.Table.from_batches(batches, pa.schema([("owner", pa.binary()), ("trait", pa.binary())]))
+        owner, trait = (np.frombuffer(b"".join(pairs.column(name).to_pylist()), np.int32) for name in ("owner", "trait"))
+        order = np.argsort(owner, kind="stable")
+        weights, bias, trait_weights = train(fired, toxic, owner[order], trait[order], len(chosen))
+        yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (weights, bias, trait_weights)], ["weights", "bias", "trait_weights"])
+
+    # The sample is bounded, so one task can learn from it; only the weights reach the driver.
+    sample = texts.mapInArrow(of_all, "owner binary, trait binary").repartition(1)
+    learned = sample.mapInArrow(learn, "weights array<double>, bias double, trait_weights array<double>").first()
+    return Model(np.array(learned.weights), learned.bias, chosen, np.array(learned.trait_weights))
 
 
 def score(text: Column, model: Model) -> Column:

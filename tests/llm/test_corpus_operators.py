@@ -110,6 +110,15 @@ def test_line_dedup(spark, odd, none):
     assert line_dedup.dedup_lines(none).count() == 0
 
 
+def test_blank_lines_with_windows_ends_stay(spark):
+    line = "The quick brown fox jumps over the lazy dog near the quiet river bank today\r\n"
+    docs = spark.createDataFrame([(1, f"{line}\r\n\t\r\none\r\n"), (2, f"two\r\n\r\n{line}"), (3, f"\r\n{line}"), (4, "\r\n"), (5, None)], "doc_id long, text string")
+    expected = {1: f"{line}\r\n\t\r\none\r\n", 2: "two\r\n\r\n", 3: "\r\n", 4: "\r\n", 5: None}
+    assert dict(map(tuple, line_dedup.dedup_lines(docs).collect())) == expected
+    del expected[3]  # it had more than blank lines before
+    assert dict(map(tuple, line_dedup.dedup_lines(docs, keep_emptied=False).collect())) == expected
+
+
 def test_decontamination_finds_items_in_long_texts(spark, odd, none):
     items = [(i, prose(100 + i, 20 + 9 * i)) for i in range(8)] + [(50, "too short"), (51, None)]
     docs = [(i, " ".join([prose(200 + i, 3000), items[i][1].upper(), prose(300 + i, 2000)])) for i in range(8)] + [(90, prose(400, 5000)), (91, None)]

@@ -11,7 +11,6 @@ from __future__ import annotations
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from epimart.llm import decontaminate, line_dedup, near_duplicates, packing, toxicity
 from epimart.session import run_folder
@@ -24,8 +23,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without lines that stand in an earlier one; a document of which nothing is left goes."""
-    kept = line_dedup.dedup_lines(docs.withColumn("_blank", F.coalesce(F.trim("text") == "", F.lit(True))))
-    return kept.where("_blank or trim(text) != ''").drop("_blank")
+    return line_dedup.dedup_lines(docs, keep_emptied=False)
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

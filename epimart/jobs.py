@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import analytics, audits, export, feed_health, geography, mart, quarantine, series, staging, warehouse
+from .plans import analytics, audits, export, feed_health, geography, mart, quarantine, regional, series, staging, warehouse
 from .plans.sqltext import with_ctes
 from .schemas import FEED_SCHEMAS, VALIDITY_LOG, VALIDITY_LOG_SCHEMA
 from .session import run_folder, unique_name
@@ -478,3 +478,26 @@ def weekly_deaths_by_country(spark: SparkSession, folder: str) -> DataFrame:
 def vaccination_uptake_by_region(spark: SparkSession, folder: str) -> DataFrame:
     f = Feeds(spark, folder)
     return analytics.vaccination_uptake_by_region(f["dose_first_feed"], f["dose_second_feed"], f["ethnicity_feed"])
+
+
+def weekly_region_report(spark: SparkSession, folder: str) -> DataFrame:
+    f = Feeds(spark, folder)
+    return regional.weekly_region_report(
+        stg_cases(spark, folder), f["deaths_utla_feed"], f["dose_first_feed"], f["dose_second_feed"], f["la_lookup"], f["ethnicity_feed"]
+    )
+
+
+def outcomes_vs_region_profile(spark: SparkSession, folder: str) -> DataFrame:
+    w = Warehouse(spark, folder)
+    return regional.outcomes_vs_region_profile(
+        w.fact("fact_regn_miscellaneous", numbered=False), w.dims["dim_location"], weekly_region_report(spark, folder),
+        vaccination_uptake_by_region(spark, folder), w.feeds["ethnicity_feed"],
+    )
+
+
+def clean_case_series(spark: SparkSession, folder: str) -> DataFrame:
+    f = Feeds(spark, folder)
+    return regional.clean_case_series(f["cases_male_feed"], f["cases_female_feed"])
+
+
+OUTCOMES_VS_REGION_PROFILE_SQL = regional.outcomes_sql(mart.FACT_REGION_PROFILE_SQL, analytics.VACCINATION_UPTAKE_BY_REGION_SQL)

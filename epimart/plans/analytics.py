@@ -435,25 +435,29 @@ def weekly_deaths_by_country(deaths_nation: DataFrame) -> DataFrame:
 POPULATION_MEASURE = "Number of people in this ethnic group"
 
 
+def regional_population(ethnicity_feed: DataFrame) -> DataFrame:
+    """People of each region (``areacode``, ``population``): the newest usable total of the ethnicity statistics."""
+    # The first filter is implied by the second, but reaches the Parquet scan.
+    people = trim_strings(ethnicity_feed.where(F.col("measure").contains(POPULATION_MEASURE) & F.col("geography_type").contains("Region")))
+    people = people.where(
+        (F.col("measure") == POPULATION_MEASURE) & (F.col("ethnicity_type") == "ONS 2011 5+1") & (F.col("ethnicity") == "All")
+        & (F.col("geography_type") == "Region") & (F.col("value") > 0) & (F.col("value") < float("inf"))
+    )
+    newest = F.max(F.struct("time", F.col("value").cast("double").alias("population")))
+    return people.groupBy(F.col("geography_code").alias("areacode")).agg(newest.alias("_p")).select("areacode", "_p.population")
+
+
 def vaccination_uptake_by_region(first_doses: DataFrame, second_doses: DataFrame, ethnicity_feed: DataFrame) -> DataFrame:
     """Share of each region's population given a first and a second dose, day by day.
 
-    Repeated rows of a day count once, with the greatest figure. The population is the newest usable total of the
-    ethnicity statistics; without one the shares are NULL. Doses without a date come after all days.
+    Repeated rows of a day count once, with the greatest figure. Without a population the shares are NULL. Doses without a
+    date come after all days.
     """
     doses = trim_strings(first_doses).select("areacode", "date", F.col("numberofvaccines").alias("first"), F.lit(None).cast("int").alias("second"))
     doses = doses.union(trim_strings(second_doses).select("areacode", "date", F.lit(None).cast("int"), "numberofvaccines"))
     days = doses.groupBy("areacode", "date").agg(*[F.coalesce(F.max(c), F.lit(0)).alias(c) for c in ("first", "second")])
     so_far = Window.partitionBy("areacode").orderBy(F.col("date").asc_nulls_last())
-
-    # The first filter is implied by the second, but reaches the Parquet scan.
-    people = trim_strings(ethnicity_feed.where(F.col("measure").contains(POPULATION_MEASURE) & F.col("geography_type").contains("Region")))
-    people = people.where(
-        (F.col("measure") == POPULATION_MEASURE) & (F.col("ethnicity_type") == "ONS 2011 5+1") & (F.col("ethnicity") == "All")
-        & (F.col("geography_type") == "Region") & (F.col("value") > 0) & (F.col("value") < float("inf"))
-    )
-    newest = F.max(F.struct("time", F.col("value").cast("double").alias("population")))
-    people = people.groupBy(F.col("geography_code").alias("areacode")).agg(newest.alias("_p")).select("areacode", "_p.population")
+    people = regional_population(ethnicity_feed)
     totals = days.select("areacode", "date", *[F.sum(c).over(so_far).alias(f"{c}_cumulative") for c in ("first", "second")])
     return totals.join(people, "areacode", "left").select(
         "*", *[(F.col(f"{c}_cumulative") / F.col("population")).alias(f"{c}_share") for c in ("first", "second")]

@@ -48,6 +48,12 @@ def export_tables(tables: Mapping[str, DataFrame], target: str) -> DataFrame:
     return spark.createDataFrame([(name, n) for name, _, n in written], "table_name string, rows bigint")
 
 
+def read_exported(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """An exported table, with its declared types."""
+    options = CSV_OPTIONS | {"nullValue": "\\N", "emptyValue": "", "multiLine": "true"}  # so that Spark tells them apart
+    return spark.read.schema(MART_SCHEMAS[name]).options(**options).csv(f"{target}/{name}")
+
+
 def export_mart(spark: SparkSession, layout, target: str) -> DataFrame:
     """Export the mart as the latest complete refresh published it, whatever a running refresh has replaced since."""
     return export_tables(versions.refreshed_tables(spark, layout, versions.refreshes(spark, layout)[-1]), target)

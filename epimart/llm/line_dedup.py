@@ -100,7 +100,8 @@ def _shingle_sets(lines: pa.Array) -> list[np.ndarray]:
 
 def _blank(text: Column) -> Column:
     """Whether a text holds white space only, such as the end of a Windows line."""
-    return F.btrim(text, F.lit(" \t\r\n\f\v")) == ""
+    rest = F.trim(text)
+    return (rest == "") | ((rest < "!") & (F.btrim(rest, F.lit(" \t\r\n\f\v")) == ""))  # trimming more than spaces is slow
 
 
 def _line_ids(lines: Column) -> Column:

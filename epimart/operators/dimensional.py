@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import bounded_broadcast, cut_lineage
+from .transform import expand_stored_copies
 
 
 def _ordered(order: Sequence[str | Column]) -> list[Column]:
@@ -41,44 +44,49 @@ def dimension_key(df: DataFrame, order: Sequence[str | Column], name: str) -> Da
     return df.select(F.row_number().over(w).cast("int").alias(name), *df.columns)
 
 
+def _running_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fill ``_gl_start``: how many copies the rows before this one in the partition stand for."""
+    total = 0
+    for batch in batches:
+        at = batch.schema.get_field_index("_gl_start")
+        copies = batch.column("_gl_copies").to_numpy()
+        ends = total + np.cumsum(copies)
+        yield batch.set_column(at, batch.schema.field(at), pa.array(ends - copies))
+        total = int(ends[-1]) if len(ends) else total
+
+
 def gapless_row_numbers(
     df: DataFrame, order: Sequence[str | Column], name: str, partitions: int | None = None
 ) -> DataFrame:
     """Number all rows 1..n without gaps in a multi-column order, without moving the table to one task.
 
-    1. Tag every input row with its position and cut the lineage (reliable checkpoint): from here on the input, and
-       so everything computed from it, is the same on every evaluation, even if tasks are retried.
-    2. Range-partition on the sort key plus that position (so even a run of identical rows can be split between
-       partitions), sort within each partition, tag each row with its partition and position in it, and checkpoint
-       again: range bounds come from sampling, so the numbering and the counts below must read one materialised
-       partitioning rather than two evaluations of it.
-    3. Count rows per partition — a table with one row per partition, however large the input — turn the counts into
-       running offsets and broadcast them back: number = offset + position within partition + 1. Positions come from
-       ``monotonically_increasing_id``, which starts every partition at ``partition << 33``.
-
-    Nothing is cached in executor memory; the two checkpoints live in the session's checkpoint folder. The result is a
-    BIGINT column ``name`` in front of the input columns.
+    1. Count the copies of every distinct row, so that a row repeated a third of the table is sorted only once.
+    2. Range-partition the distinct rows by ``order`` and then by their other columns, sort each partition and sum up
+       the copies before each row. Range bounds come from sampling, so this one partitioning is checkpointed: the
+       sums per partition and the numbers must not come from two different ones.
+    3. Turn the sums per partition, one row each however large the input, into offsets, send them to all tasks, and
+       make the copies again, each with its own number.
+
+    Rows that tie in ``order`` are numbered by their other columns, so equal inputs get equal numbers. The result is a
+    BIGINT column ``name`` in front of the input columns, which must be of types that can be grouped and sorted.
     """
     spark = df.sparkSession
     n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     cols = df.columns
-    seq = "_gl_seq"
-    keyed = cut_lineage(df.withColumn(seq, F.monotonically_increasing_id()))
-    sort_cols = _ordered(order) + [F.col(seq).asc()]
-    ranged = keyed.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
-    tagged = cut_lineage(
-        ranged.select(*cols, F.spark_partition_id().alias("_gl_part"), F.monotonically_increasing_id().alias("_gl_pos"))
-    )
-    # One row per range partition (bounded by the partition count, not by the data), as RDD.zipWithIndex does.
-    counts = tagged.groupBy("_gl_part").agg(F.count(F.lit(1)).alias("_gl_n")).collect()
+    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_gl_copies"))
+    sort_cols = _ordered(order) + [F.col(c).asc_nulls_first() for c in cols if c not in order]
+    ranged = distinct.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
+    tagged = ranged.select("*", F.spark_partition_id().alias("_gl_part"), F.lit(0).cast("long").alias("_gl_start"))
+    summed = cut_lineage(tagged.mapInArrow(_running_copies, tagged.schema))
+    sizes = summed.groupBy("_gl_part").agg(F.sum("_gl_copies").alias("size")).collect()
     offsets, running = [], 0
-    for row in sorted(counts, key=lambda r: r["_gl_part"]):
+    for row in sorted(sizes, key=lambda r: r["_gl_part"]):
         offsets.append((row["_gl_part"], running))
-        running += row["_gl_n"]
+        running += row["size"]
     offsets = spark.createDataFrame(offsets, "_gl_part int, _gl_offset bigint")
-    numbered = tagged.join(F.broadcast(offsets), "_gl_part")
-    local = F.col("_gl_pos") - F.shiftleft(F.col("_gl_part").cast("bigint"), 33)
-    return numbered.select((F.col("_gl_offset") + local + 1).cast("bigint").alias(name), *cols)
+    placed = summed.join(F.broadcast(offsets), "_gl_part")
+    rows = expand_stored_copies(placed, "_gl_copies", "_gl_copy")
+    return rows.select((F.col("_gl_offset") + F.col("_gl_start") + F.col("_gl_copy") + 1).alias(name), *cols)
 
 
 def fact_key(df: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:

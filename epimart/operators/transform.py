@@ -109,14 +109,19 @@ def flatten_hierarchy(levels: Sequence[tuple[DataFrame, str, str, str]]) -> Data
 
 # Largest array of copies built at once when expanding counted rows back into copies.
 COPIES_PER_CHUNK = 100_000
+# Rows of a stored table with at most this many copies are expanded where they are.
+COPIES_IN_PLACE = 64
 
 
-def expand_copies(df: DataFrame, copies: str, first: str | None = None, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
+def expand_copies(
+    df: DataFrame, copies: str, first: str | None = None, chunk: int = COPIES_PER_CHUNK, index: str | None = None
+) -> DataFrame:
     """Each row repeated ``copies`` times (the count column is dropped), in a single pass.
 
     Copies are generated in chunks of at most ``chunk`` rows, and the chunks are dealt over all tasks before they are
     expanded, so a row repeated a large share of the table fills neither the memory nor the time of one task.
-    ``first`` names an optional boolean column that is true on exactly one copy of each row.
+    ``first`` names an optional boolean column that is true on exactly one copy of each row, ``index`` an optional
+    number of each copy, from 0.
     """
     cols = [c for c in df.columns if c != copies]
     n = F.col(copies).cast("long")
@@ -125,5 +130,17 @@ def expand_copies(df: DataFrame, copies: str, first: str | None = None, chunk: i
     chunks = chunks.repartition(tasks, *cols, "_chunk")  # a fixed number: small partitions would be merged again
     size = F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk).cast("int")
     rows = chunks.select(*cols, "_chunk", F.posexplode(F.array_repeat(F.lit(0), size)).alias("_pos", "_x"))
-    flag = [((F.col("_chunk") == 0) & (F.col("_pos") == 0)).alias(first)] if first else []
-    return rows.select(*cols, *flag)
+    number = F.col("_chunk") * chunk + F.col("_pos")
+    extra = [(number == 0).alias(first)] if first else []
+    extra += [number.alias(index)] if index else []
+    return rows.select(*cols, *extra)
+
+
+def expand_stored_copies(df: DataFrame, copies: str, index: str) -> DataFrame:
+    """:func:`expand_copies` for a stored or checkpointed ``df``, which is cheap to read twice.
+
+    Rows with few copies are expanded where they are; only those with many are shuffled.
+    """
+    few = F.col(copies) <= COPIES_IN_PLACE
+    here = df.where(few).withColumn(index, F.explode(F.sequence(F.lit(0).cast("long"), F.col(copies).cast("long") - 1)))
+    return here.drop(copies).unionByName(expand_copies(df.where(~few), copies, index=index))

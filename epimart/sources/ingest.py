@@ -2,7 +2,7 @@
 
 Each manifest row ``(feed, location)`` becomes one task, which streams the location (``http(s)://``, ``file://`` or a
 plain path) into the run's landing folder. The landed files are then parsed by Spark's CSV reader with each feed's
-fixed column order and types, so quoted line breaks and large files are handled by the JVM parser, not by Python.
+fixed column order and types, by many tasks for a large file, also where values hold line breaks.
 Nothing is buffered whole: bytes are copied in fixed-size chunks.
 """
 
@@ -12,9 +12,10 @@ import urllib.parse
 import uuid
 import urllib.request
 from collections.abc import Iterator, Mapping
+from itertools import accumulate
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -76,13 +77,56 @@ def fetch_feeds(manifest: DataFrame, landing: str) -> DataFrame:
     return spread.mapInPandas(_fetcher(landing), "feed string, path string, bytes long")
 
 
+def _running(rows: list, key: str, value: str) -> list[tuple[int, int]]:
+    """For each row in order of ``key``, the sum of ``value`` over the rows before it."""
+    rows = sorted(rows, key=lambda r: r[key])
+    before = accumulate((r[value] for r in rows[:-1]), initial=0)
+    return [(r[key], total) for r, total in zip(rows, before)]
+
+
 def read_fetched(spark: SparkSession, path: str, schema: StructType, header: bool = True) -> DataFrame:
-    """Parse one fetched CSV by position with the feed's column names and types."""
-    return (
-        spark.read.schema(schema)
-        .options(header=str(header).lower(), multiLine="true", quote='"', escape='"', mode="PERMISSIVE")
-        .csv(path)
+    """Parse one fetched CSV by position with the feed's column names and types, by many tasks if it is large.
+
+    Spark's CSV reader can split a file only if no value holds a line break. One pass over the lines tells: a record ends
+    where the quotes so far are even in number, so a line with an odd number belongs to a longer record. A file with such
+    lines has them put together first: sums of quotes per block of the file tell in which state each block begins. As
+    in every well-formed CSV, quotes inside a value are doubled and the value is quoted; a file whose quotes don't pair up is
+    left to one task of the CSV reader, which judges them by their place.
+    """
+    options = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+    reader = spark.read.schema(schema).options(header=str(header).lower(), **options)
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"), "value"
     )
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    lines = lines.withColumn("quotes", quotes.cast("long"))
+    broken = F.max((F.col("quotes") % 2 == 1) | F.col("value").rlike("\r.")).alias("broken")
+    blocks = lines.groupBy("block").agg(F.sum("quotes").alias("quotes"), broken).collect()
+    if not any(b["broken"] for b in blocks):
+        return reader.csv(path)
+    if sum(b["quotes"] for b in blocks) % 2:
+        return reader.option("multiLine", "true").csv(path)
+    return _whole_records(lines, _running(blocks, "block", "quotes"), header).select(
+        F.from_csv("record", schema.simpleString()[len("struct<"):-1].replace(":", " "), options).alias("r")
+    ).select("r.*")
+
+
+def _whole_records(lines: DataFrame, quotes_before: list[tuple[int, int]], header: bool) -> DataFrame:
+    """Lines of a file put together to records, without the header and without blank ones."""
+    spark = lines.sparkSession
+    so_far = Window.partitionBy("block").orderBy("line")
+    before = spark.createDataFrame(quotes_before, "block long, before long")
+    opened = F.col("before") + F.sum("quotes").over(so_far) - F.col("quotes")
+    starts = lines.join(F.broadcast(before), "block").withColumn("starts", (opened % 2 == 0).cast("long"))
+    counts = starts.groupBy("block").agg(F.sum("starts").alias("starts")).collect()
+    records = spark.createDataFrame(_running(counts, "block", "starts"), "block long, first long")
+    number = F.col("first") + F.sum("starts").over(so_far)
+    numbered = starts.join(F.broadcast(records), "block").withColumn("number", number)
+    if header:
+        numbered = numbered.where("number > 1")
+    parts = F.array_sort(F.collect_list(F.struct("block", "line", "value")))
+    whole = numbered.groupBy("number").agg(F.array_join(F.transform(parts, lambda p: p["value"]), "\n").alias("record"))
+    return whole.select(F.regexp_replace("record", "\r$", "").alias("record")).where(F.trim("record") != "")
 
 
 def ingest_feeds(

@@ -227,6 +227,14 @@ def test_gapless_numbers_equal_a_global_row_number(spark, n, parts):
     assert [(r.a, r.b) for r in sorted(got, key=lambda r: r.rid)] == expected
 
 
+def test_gapless_numbers_of_heavily_repeated_rows(spark):
+    # Made-up rows, one of which is repeated far more often than all others together.
+    rows = [("b", None)] * 3000 + [("a", 1), ("a", None), ("c", 2), ("c", 2), (None, 5)]
+    got = gapless_row_numbers(spark.createDataFrame(rows, "k string, v int"), ["k"], "rid", partitions=3).collect()
+    expected = [(None, 5), ("a", None), ("a", 1)] + [("b", None)] * 3000 + [("c", 2)] * 2
+    assert sorted((r.rid, r.k, r.v) for r in got) == [(i + 1, *row) for i, row in enumerate(expected)]
+
+
 def test_gapless_numbering_never_moves_all_rows_to_one_task(spark):
     df = spark.range(100).select((F.col("id") % 3).alias("a"))
     out = gapless_row_numbers(df, ["a"], "rid", partitions=4)

@@ -4,9 +4,10 @@ A test item is far shorter than most documents, so the similarity of their whole
 therefore partitioned by size, and each document is cut into overlapping windows about as long as the items of each
 partition. A window and an item it contains share a fair part of their shingles, so with ``HASHES`` hash functions
 their smallest hashes agree in at least one. Such documents are then checked exactly: an item is found if the document
-has at least ``percent`` of its word shingles.
+has at least ``percent`` of its word shingles. Items of a few shingles are looked up directly instead of by windows, and
+an item with fewer words than a shingle is searched for as one whole sequence of words.
 
-Defined cases: an item or document with fewer words than a shingle, or a null text, matches nothing. Repeated rows
+Defined cases: an item or document without words, or a null text, matches nothing. Repeated rows
 each give their own result. Other columns are ignored.
 """
 
@@ -25,6 +26,8 @@ from epimart.llm import textkit
 
 HASHES = 48
 SMALLEST_WINDOW = 8
+#: Items of at most so many shingles would be missed by some windows, so each of their shingles is looked up.
+FEW_SHINGLES = 4
 #: Test items searched for in one pass over the documents; more items take more passes.
 ITEMS_A_PASS = 20_000
 
@@ -33,12 +36,18 @@ _FACTORS = textkit.mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
 @dataclass
 class ItemIndex:
-    """Shingles of the items, and for each window size the smallest hashes of the items that belong to it."""
+    """Shingles of the items, and for each window size the smallest hashes of the items that belong to it.
+
+    ``few`` holds the shingles of items that have only a few, ``short`` for each number of words the items that are shorter
+    than a shingle: their hashes in ascending order, and the items.
+    """
 
     shingles: np.ndarray
     item_of: np.ndarray
     sizes: np.ndarray
     smallest: dict[int, list[tuple[np.ndarray, np.ndarray]]]
+    few: np.ndarray
+    short: dict[int, tuple[np.ndarray, np.ndarray]]
 
 
 def _shingles(texts: pa.Array, words: int) -> textkit.Words:
@@ -55,8 +64,9 @@ def build_index(texts: pa.Array, words: int) -> ItemIndex:
     order = np.argsort(sets.hashes, kind="stable")
     window = SMALLEST_WINDOW * 2 ** np.ceil(np.log2(np.maximum(sizes, 1) / SMALLEST_WINDOW)).clip(0).astype(int)
     smallest = {}
-    for size in np.unique(window[sizes > 0]):
-        mine = np.flatnonzero((window == size) & (sizes > 0))
+    many = sizes > FEW_SHINGLES
+    for size in np.unique(window[many]):
+        mine = np.flatnonzero((window == size) & many)
         member = np.isin(sets.text_of, mine)
         begins = np.concatenate(([0], np.cumsum(sizes[mine])))[:-1]
         keys = []
@@ -66,7 +76,16 @@ def build_index(texts: pa.Array, words: int) -> ItemIndex:
             mask[_slot(lowest)] = True
             keys.append((lowest, mask))
         smallest[int(size)] = keys
-    return ItemIndex(sets.hashes[order], sets.text_of[order], sizes, smallest)
+    few = np.unique(sets.hashes[~many[sets.text_of]])
+    short, counts = {}, np.diff(textkit.hash_words(texts).bounds)
+    for size in range(1, words):
+        mine = np.flatnonzero(counts == size)
+        if len(mine):
+            hashes = _shingles(texts.take(pa.array(mine)), size).hashes
+            ascending = np.argsort(hashes, kind="stable")
+            short[size] = hashes[ascending], mine[ascending]
+            sizes[mine] = 1
+    return ItemIndex(sets.hashes[order], sets.text_of[order], sizes, smallest, few, short)
 
 
 def _slot(values: np.ndarray) -> np.ndarray:
@@ -75,7 +94,7 @@ def _slot(values: np.ndarray) -> np.ndarray:
 
 
 def suspects(items: ItemIndex, found: textkit.Words) -> np.ndarray:
-    """Positions of texts of which a window agrees with an item in a smallest hash."""
+    """Positions of texts with a shingle of a small item, or a window that agrees with a larger one in a smallest hash."""
     counts = np.diff(found.bounds)
     blocks = -(-counts // SMALLEST_WINDOW)
     firsts = np.concatenate(([0], np.cumsum(blocks)))
@@ -83,10 +102,13 @@ def suspects(items: ItemIndex, found: textkit.Words) -> np.ndarray:
         return np.zeros(0, dtype=np.int64)
     begins = np.repeat(found.bounds[:-1], blocks) + SMALLEST_WINDOW * (np.arange(firsts[-1]) - np.repeat(firsts[:-1], blocks))
     hit = np.zeros(len(counts), dtype=bool)
+    if len(items.few):
+        at = np.minimum(np.searchsorted(items.few, found.hashes), len(items.few) - 1)
+        hit[found.text_of[items.few[at] == found.hashes]] = True
     for h, factor in enumerate(_FACTORS):
         level, text_of = np.minimum.reduceat(found.hashes * factor, begins), np.repeat(np.arange(len(counts)), blocks)
         per_text, size = blocks, SMALLEST_WINDOW
-        while size <= max(items.smallest):
+        while size <= max(items.smallest, default=0):
             if size in items.smallest:
                 window = level.copy()
                 same = text_of[1:] == text_of[:-1]
@@ -110,26 +132,42 @@ def _indexes(items: DataFrame, words: int) -> Iterator[tuple[ItemIndex, pa.Array
     for turn in range(passes):
         part = tests.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == turn).toArrow()
         index = build_index(part.column("text").combine_chunks(), words)
-        if index.smallest:
+        if index.sizes.any():
             yield index, part.column("item_id").combine_chunks()
 
 
+def _short_items(index: ItemIndex, texts: pa.Array) -> dict[int, set[int]]:
+    """For each text that has items shorter than a shingle: these items."""
+    found: dict[int, set[int]] = {}
+    for size, (hashes, items) in index.short.items():
+        runs = _shingles(texts, size)
+        begin, end = np.searchsorted(hashes, runs.hashes, "left"), np.searchsorted(hashes, runs.hashes, "right")
+        at = np.flatnonzero(end > begin)
+        for text, first, last in set(zip(runs.text_of[at].tolist(), begin[at].tolist(), end[at].tolist(), strict=True)):
+            found.setdefault(text, set()).update(items[first:last].tolist())
+    return found
+
+
 def _matches(index: ItemIndex, texts: pa.Array, words: int, percent: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each text that has items: its position, the items, and how many of their shingles it has."""
-    found = _shingles(texts, words)
-    for text in suspects(index, found):
-        own = np.unique(found.hashes[found.bounds[text] : found.bounds[text + 1]])
-        at = np.minimum(np.searchsorted(own, index.shingles), len(own) - 1)
-        shared = np.bincount(index.item_of[own[at] == index.shingles], minlength=len(index.sizes))
+    found, short = _shingles(texts, words), _short_items(index, texts)
+    large = set(suspects(index, found).tolist())
+    for text in sorted(large | short.keys()):
+        shared = np.zeros(len(index.sizes), dtype=np.int64)
+        if text in large:
+            own = np.unique(found.hashes[found.bounds[text] : found.bounds[text + 1]])
+            at = np.minimum(np.searchsorted(own, index.shingles), len(own) - 1)
+            shared = np.bincount(index.item_of[own[at] == index.shingles], minlength=len(index.sizes))
+        shared[list(short.get(text, ()))] = 1
         hits = np.flatnonzero((100 * shared >= percent * index.sizes) & (index.sizes > 0))
         if len(hits):
-            yield int(text), hits, shared[hits]
+            yield text, hits, shared[hits]
 
 
 def find_items(docs: DataFrame, items: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Test items (``item_id``, ``text``) that documents (``doc_id``, ``text``) contain.
 
-    Returns ``doc_id``, ``item_id``, ``n_shared`` (distinct shingles of the item that the document has) and
+    Returns ``doc_id``, ``item_id``, ``n_shared`` (distinct shingles of the item that the document has; 1 for a shorter item) and
     ``containment`` (their share of the item's shingles).
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))

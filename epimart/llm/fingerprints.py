@@ -28,6 +28,8 @@ PIECE = r"[^.!?\n]{1,40}[^\s.!?\n]{0,40}"
 SUMS = 4
 HASHES = 2
 COUNTER_BITS = 20
+#: Bytes of text that one task pairs with their following texts, about.
+TASK_BYTES = 64 << 20
 _COUNTERS = 1 | 1 << COUNTER_BITS | 1 << 2 * COUNTER_BITS
 _MODULUS = 1 << 3 * COUNTER_BITS
 _LOW = (1 << COUNTER_BITS) - 1
@@ -50,7 +52,7 @@ def hashes_of(text: Column) -> Column:
 
 
 def _hash_each(texts: Column, seed: int) -> Column:
-    return F.transform(texts, lambda text: F.xxhash64(text, F.lit(seed)))
+    return F.transform(texts, lambda text: F.xxhash64(F.lit(seed), text))
 
 
 def _count_in(shift: int, piece: Column) -> Column:
@@ -116,7 +118,7 @@ def with_next(docs: DataFrame, columns: list[str], parts: int) -> DataFrame:
     before = [(head, heads[(i + 1) % len(heads)][0]) for i, (_, head) in enumerate(heads)]
     visits = docs.sparkSession.createDataFrame(before, "_order long, _to int")
     guests = placed.join(F.broadcast(visits), "_order").withColumn("_part", F.col("_to")).drop("_to")
-    both = placed.withColumn("_guest", F.lit(0)).unionByName(guests.withColumn("_guest", F.lit(1)))
+    both = placed.withColumn("_guest", F.lit(0)).unionByName(guests.withColumn("_guest", F.lit(1))).repartition(parts, "_part")
     line = Window.partitionBy("_part").orderBy("_guest", F.desc("_order"), "_tie")
     return both.withColumn("next", F.lead(F.struct(*columns)).over(line)).where("_guest = 0").drop("_guest", "_part", "_order", "_tie")
 
@@ -125,7 +127,8 @@ def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of its edited text, whose second half comes from the next document."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     own = docs.withColumn("hashes", hashes_of(F.col("text"))).select("doc_id", "text", vector_of(F.col("hashes")).alias("vector"))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // TASK_BYTES))
     paired = with_next(own, ["text", "vector"], parts).withColumn("n_chars", F.length("text").cast("long"))
     edited = F.expr("concat(substring(text, 1, int(n_chars - n_chars div 2)), substring(next.text, 1, int(n_chars div 2)))")
     edited = paired.select("doc_id", "n_chars", "vector", F.col("next.vector").alias("next_vector"), edited.alias("edited"))

@@ -3,15 +3,16 @@
 The automaton holds every run of words of all templates and phrases. A document's words are streamed through it, which
 gives for each word the longest run ending there that some template has (the matching statistics). Long runs are
 chained where they follow one another in a template and in the document; a chain that covers enough of its template is
-a license. Words that no template holds side by side never reach the automaton.
+the span of a license. Words that no template holds side by side never reach the automaton.
 
-Defined cases: a null or empty text has no words, no labels and score 0. Repeated rows each give their own result.
+Defined cases: a null or empty text has no words, no labels, no spans and score 0. Repeated rows each give their own result.
 Only ``doc_id`` and ``text`` are read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from epimart.llm import textkit
 
 #: Phrases that settle a label wherever their words stand together.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
-#: Sentences by which license notices are recognised, also when they are abridged or altered a little.
+#: Texts by which license notices are recognised, also when they are abridged or altered a little.
 TEMPLATES = [
     ("apache", "licensed under the apache license version 2 0"),
     ("apache", "you may not use this file except in compliance with the license"),
@@ -34,9 +35,25 @@ TEMPLATES = [
     ("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license"),
     ("mit", "released under the mit license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    (
+        "mit",
+        "the software is provided as is without warranty of any kind express or implied including but not limited to the"
+        " warranties of merchantability fitness for a particular purpose and noninfringement in no event shall the authors"
+        " or copyright holders be liable for any claim damages or other liability whether in an action of contract tort or"
+        " otherwise arising from out of or in connection with the software or the use or other dealings in the software",
+    ),
+    (
+        "isc",
+        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"
+        " provided that the above copyright notice and this permission notice appear in all copies",
+    ),
+    ("cc0", "has waived all copyright and related or neighboring rights to this work"),
+    ("epl", "made available under the terms of the eclipse public license"),
+    ("lgpl", "you can redistribute it and or modify it under the terms of the gnu lesser general public license"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
     ("mpl", "this source code form is subject to the terms of the mozilla public license"),
 ]
-#: A run must have this many words to join a chain, and a chain must cover this share of its template.
+#: A run must have this many words to join a chain, and a chain must cover this share of its template to be a span.
 SHORTEST_RUN = 2
 COVERED = 0.8
 #: Words between two runs of one chain, at most.
@@ -100,12 +117,30 @@ class Automaton:
             yield state, length
 
 
+class Span(NamedTuple):
+    """Words ``start`` to ``end`` (exclusive) of a document that hold the share ``covered`` of a template."""
+
+    label: str
+    start: int
+    end: int
+    covered: float
+
+
+class Chain(NamedTuple):
+    """Runs that follow one another: first word and end in the document, end in the template, words covered."""
+
+    start: int
+    stop: int
+    used: int
+    covered: int
+
+
 class Scanner:
-    """Finds phrases and templates in documents given as word hashes."""
+    """Finds phrases and templates (label and text) in documents given as word hashes."""
 
-    def __init__(self) -> None:
-        texts = [*PHRASES, *(text for _, text in TEMPLATES)]
-        self.labels = [*PHRASES.values(), *(label for label, _ in TEMPLATES)]
+    def __init__(self, templates: list[tuple[str, str]]) -> None:
+        texts = [*PHRASES, *(text for _, text in templates)]
+        self.labels = [*PHRASES.values(), *(label for label, _ in templates)]
         found = textkit.hash_words(pa.array(texts), textkit.ALNUM)
         self.known = np.unique(found.hashes)
         ids = np.searchsorted(self.known, found.hashes)
@@ -116,6 +151,18 @@ class Scanner:
         for words in sequences:
             self.beside[words[:-1], words[1:]] = True
         self.phrases = self._phrases(sequences[: len(PHRASES)])
+        self.shorter = self._shorter()
+
+    def _shorter(self) -> list[list[tuple[int, int, int]]]:
+        """For each state, places (template, end, length) that hold only a shorter part of its runs."""
+        places: list[list[tuple[int, int, int]]] = [[] for _ in self.automaton.link]
+        for state in sorted(range(1, len(places)), key=self.automaton.length.__getitem__):
+            link = self.automaton.link[state]
+            size = self.automaton.length[link]
+            if size >= SHORTEST_RUN:
+                fresh = self.automaton.ends[link] - self.automaton.ends[state]
+                places[state] = [(template, at, size) for template, at in fresh] + places[link]
+        return places
 
     def _phrases(self, phrases: list[list[int]]) -> list[list[int]]:
         """For each state, the phrases with which its runs can end: its own and those of all shorter suffixes."""
@@ -137,47 +184,73 @@ class Scanner:
         change = np.flatnonzero(pairs[1:] != pairs[:-1])
         return ids, change[::2], change[1::2] + 1
 
-    def scan(self, ids: np.ndarray, stretches: list[tuple[int, int]]) -> tuple[int, int | None, int | None, set[str], set[str], float]:
-        places, first, last = 0, None, None
-        base, labels, score = set(), set(), 0.0
-        chains: dict[int, tuple[int, int, int]] = {}
+    def scan(self, ids: np.ndarray, stretches: list[tuple[int, int]]) -> tuple[list[tuple[int, str]], list[Span], float]:
+        """Starts and labels of phrases, spans of phrases and templates, and the best covered share of any."""
+        places: list[tuple[int, str]] = []
+        best = 0.0
+        spans: dict[tuple[int, int], Span] = {}
+        chains: dict[int, dict[int, Chain]] = {}
         for begin, end in stretches:
-            found = list(self.automaton.statistics(ids[begin:end].tolist()))
-            for i, (state, length) in enumerate(found):
+            for stop, (state, length) in enumerate(self.automaton.statistics(ids[begin:end].tolist()), begin + 1):
                 for phrase in self.phrases[state]:
-                    if self.sizes[phrase] <= length:
-                        start = begin + i + 1 - self.sizes[phrase]
-                        first, last = min(start, start if first is None else first), max(start, last or 0)
-                        places += 1
-                        base.add(self.labels[phrase])
-                        score = 1.0
-                longest = i + 1 == len(found) or found[i + 1][1] <= length
-                if length >= SHORTEST_RUN and longest:
-                    for template, at in self.automaton.ends[state]:
-                        stop, used, covered = chains.get(template, (0, 0, 0))
-                        fresh = min(length, at - used)
-                        if fresh > 0 and covered and begin + i + 1 - length - stop <= GAP:
-                            covered += fresh
-                        else:
-                            covered = length
-                        chains[template] = (begin + i + 1, at, covered)
-                        share = min(1.0, covered / self.sizes[template])
-                        score = max(score, share)
-                        if share >= COVERED:
-                            labels.add(self.labels[template])
-        return places, first, last, base, labels | base, score
-
-
-def scan_licenses(docs: DataFrame) -> DataFrame:
-    """Licenses of each document (``doc_id``, ``text``).
+                    size = self.sizes[phrase]
+                    if size <= length:
+                        places.append((stop - size, self.labels[phrase]))
+                        spans[phrase, stop - size] = Span(self.labels[phrase], stop - size, stop, 1.0)
+                        best = 1.0
+                if length < SHORTEST_RUN:
+                    continue
+                for template, at, size in [*((t, at, length) for t, at in self.automaton.ends[state]), *self.shorter[state]]:
+                    chain = _longest_chain(chains.setdefault(template, {}), stop, at, size)
+                    share = min(1.0, chain.covered / self.sizes[template])
+                    best = max(best, share)
+                    known = spans.get((template, chain.start))
+                    if share >= COVERED and (known is None or known.covered < share):
+                        spans[template, chain.start] = Span(self.labels[template], chain.start, stop, share)
+        return places, _apart(spans.values()), best
+
+
+def _longest_chain(chains: dict[int, Chain], stop: int, at: int, size: int) -> Chain:
+    """Add the run that ends at ``stop`` in the document and at ``at`` in the template to the chain that it makes longest.
+
+    All chains that a later run can still join are kept, by how far document and template are shifted: a part of the
+    template that recurs in between starts a chain of its own and doesn't end the others.
+    """
+    for shift in [shift for shift, chain in chains.items() if stop - size - chain.stop > GAP]:
+        del chains[shift]
+    best = Chain(stop - size, stop, at, size)
+    for chain in chains.values():
+        fresh = min(size, at - chain.used, stop - chain.stop)
+        if fresh > 0 and chain.covered + fresh > best.covered:
+            best = Chain(chain.start, stop, at, chain.covered + fresh)
+    chains[stop - at] = best
+    return best
+
+
+def _apart(spans: Iterable[Span]) -> list[Span]:
+    """Of spans of one label that overlap, the one that covers more; all in reading order."""
+    kept: dict[str, list[Span]] = {}
+    for span in sorted(spans, key=lambda s: (s.start, s.end)):
+        own = kept.setdefault(span.label, [])
+        if own and span.start < own[-1].end:
+            own[-1] = max(own[-1], span, key=lambda s: s.covered * (s.end - s.start))
+        else:
+            own.append(span)
+    return sorted((span for own in kept.values() for span in own), key=lambda s: (s.start, s.end, s.label))
+
+
+def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
+    """Licenses of each document (``doc_id``, ``text``), by ``templates``: labels and texts, also whole license texts.
 
     Returns ``doc_id``, ``n_words``, ``n_base`` (places of phrases), ``first_word`` and ``last_word`` (their smallest and
-    largest start), ``base_labels``, ``labels`` (those of templates too) and ``score`` (the best covered share of any
-    template or phrase).
+    largest start), ``base_labels``, ``labels`` (those of templates too), ``score`` (the best covered share of any
+    template or phrase) and ``spans``: label, start, end (in words, exclusive) and covered share of every notice found.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scanner = Scanner()
+        scanner = Scanner(templates)
+        span = pa.struct([("label", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("covered", pa.float64())])
+        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.float64(), pa.list_(span)]
         for batch in textkit.slices(batches, "text"):
             words = textkit.hash_words(batch.column("text"), textkit.ALNUM)
             ids, begins, ends = scanner.runs(words.hashes)
@@ -189,19 +262,25 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
                     if stop - begin > 1:
                         stretches.setdefault(text, []).append((begin - int(words.bounds[text]), stop - int(words.bounds[text])))
                     begin, text = stop, text + 1
-            rows = [(0, None, None, "", "", 0.0)] * batch.num_rows
+            rows: list[tuple] = [(0, None, None, "", "", 0.0, [])] * batch.num_rows
             for text, own in stretches.items():
-                places, first, last, base, labels, score = scanner.scan(ids[words.bounds[text] : words.bounds[text + 1]], own)
-                rows[text] = (places, first, last, ",".join(sorted(base)), ",".join(sorted(labels)), score)
+                places, spans, score = scanner.scan(ids[words.bounds[text] : words.bounds[text + 1]], own)
+                base = {label for _, label in places}
+                labels = base | {span.label for span in spans}
+                first, last = (min(places)[0], max(places)[0]) if places else (None, None)
+                found = [span._asdict() for span in spans]
+                rows[text] = (len(places), first, last, ",".join(sorted(base)), ",".join(sorted(labels)), score, found)
             columns = list(zip(*rows, strict=True))
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.float64()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(np.diff(words.bounds)), *map(pa.array, columns, kinds)],
-                ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"],
+                ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score", "spans"],
             )
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    schema = "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
+    schema = (
+        "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string,"
+        " score double, spans array<struct<label:string,start:long,end:long,covered:double>>"
+    )
     return texts.mapInArrow(scan, schema)
 
 

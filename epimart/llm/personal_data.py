@@ -3,11 +3,12 @@
 Strict patterns find e-mail addresses, IP addresses, payment cards and phone numbers; these always count. Looser
 patterns propose further spans: secrets, and cards and phone numbers in other spellings. On every candidate, strict
 ones included, several labelers vote: its shape, a checksum or length rule, a gazetteer of prefixes, and the words
-before it. Expectation-maximisation over the counts of all vote patterns in the corpus estimates how reliable each
-labeler is. The posteriors train a linear span classifier, which decides on the looser candidates.
+before it. Expectation-maximisation over the counts of all vote patterns in the corpus estimates for each kind how reliable
+each labeler is. The posteriors train a linear classifier on traits of the spans themselves (length, kinds of characters,
+neighbours), which decides on the looser candidates.
 
-The texts are read once. What is gathered for the estimate is one row per vote pattern, of which there are at most a few
-hundred, whatever the size of the corpus.
+The texts are read once. What is gathered for the estimate is one row per pattern of votes and traits, whose number is
+bounded whatever the size of the corpus.
 
 Defined cases: a null text has no spans. Repeated rows each give their own result. Offsets count code points, and ends
 are exclusive. Only ``doc_id`` and ``text`` are read.
@@ -58,6 +59,11 @@ GAZETTEER = {
     "secret": re.compile(r"[0-9a-f]+\Z|[0-9A-F]+\Z|AKIA|ghp_|sk[-_]|xox"),
 }
 LABELERS = ["strict", "form", "gazetteer", "context"]
+#: Traits that the span classifier sees: lengths reached, characters inside, and what stands around the span.
+LENGTHS = [12, 16, 24, 36, 50]
+INSIDE = [re.compile(p) for p in ("[a-z]", "[A-Z]", "[0-9]", "[ ().-]", "[_/+]", "[0-9]{5}")]
+BEFORE = [re.compile(r"[=:]\s?[\"']?\Z"), re.compile(r"[\"'`]\Z")]
+TRAITS = len(LENGTHS) + len(INSIDE) + len(BEFORE) + 1
 
 
 def _digits(text: str) -> str:
@@ -120,7 +126,7 @@ def candidates(text: str) -> list[tuple[int, int, int, int]]:
 
 
 def _votes(text: str, kind: int, start: int, end: int, strict: bool) -> int:
-    name, value = KINDS[kind], text[start : min(end, start + 400)]
+    name, value = KINDS[kind], text[start:end]
     if name == "card":
         form = _luhn(_digits(value))
     elif name == "secret":
@@ -132,6 +138,13 @@ def _votes(text: str, kind: int, start: int, end: int, strict: bool) -> int:
     return strict | form << 1 | known << 2 | near << 3
 
 
+def _traits(text: str, start: int, end: int, votes: int) -> int:
+    """Bit ``i`` for trait ``i``; the last is a telling word before the span."""
+    value, before = text[start:end], text[max(0, start - 3) : start]
+    traits = [len(value) >= n for n in LENGTHS] + [p.search(value) for p in INSIDE] + [p.search(before) for p in BEFORE]
+    return sum(1 << i for i, has in enumerate([*traits, votes >> LABELERS.index("context") & 1]) if has)
+
+
 def reliability(patterns: np.ndarray, counts: np.ndarray, turns: int = 50) -> np.ndarray:
     """Posterior probability of each vote pattern (rows of 0 and 1) being personal data, by expectation-maximisation."""
     true = (patterns.sum(axis=1) + 0.5) / (patterns.shape[1] + 1)
@@ -145,14 +158,28 @@ def reliability(patterns: np.ndarray, counts: np.ndarray, turns: int = 50) -> np
 
 
 def span_classifier(features: np.ndarray, true: np.ndarray, counts: np.ndarray, turns: int = 25) -> np.ndarray:
-    """Logistic regression on posteriors, one row per pattern weighted by its count; returns each row's probability."""
+    """Logistic regression on posteriors, one row per pattern weighted by its count; returns the weights, the constant last."""
     x = np.hstack([features, np.ones((len(features), 1))])
     w = np.zeros(x.shape[1])
     for _ in range(turns):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         slope = (x * (counts * (p * (1 - p) + 1e-6))[:, None]).T @ x + np.eye(len(w))
         w += np.linalg.solve(slope, x.T @ (counts * (true - p)) - w)
-    return 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+    return w
+
+
+def learn(kinds: np.ndarray, votes: np.ndarray, traits: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Weights of the span classifier, one row per kind, from the counts of all patterns; a kind never seen is refused."""
+    weights = np.zeros((len(KINDS), TRAITS + 1))
+    weights[:, -1] = -1
+    votes, traits = (bits[:, None] >> np.arange(n) & 1 for bits, n in ((votes, len(LABELERS)), (traits, TRAITS)))
+    for kind in np.unique(kinds):
+        mine = kinds == kind
+        patterns, which = np.unique(votes[mine], axis=0, return_inverse=True)
+        which = which.reshape(-1)
+        true = reliability(patterns.astype(float), np.bincount(which, counts[mine]))
+        weights[kind] = span_classifier(traits[mine].astype(float), true[which], counts[mine])
+    return weights
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -163,29 +190,28 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shape = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64()), ("votes", pa.int32())]))
+        shape = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64()), ("votes", pa.int32()), ("traits", pa.int32())]))
         for batch in textkit.slices(batches, "text"):
             found = [
-                [{"start": start, "kind": kind, "end": end, "votes": votes} for kind, start, end, votes in candidates(text or "")]
+                [
+                    {"start": start, "kind": kind, "end": end, "votes": votes, "traits": _traits(text, start, end, votes)}
+                    for kind, start, end, votes in candidates(text or "")
+                ]
                 for text in batch.column("text").to_pylist()
             ]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, shape)], ["doc_id", "found"])
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    found = cut_lineage(texts.mapInArrow(look, "doc_id long, found array<struct<start:long,kind:int,end:long,votes:int>>"))
-    pattern = lambda span: span["kind"] * (1 << len(LABELERS)) + span["votes"]
-    seen = found.select(F.explode(F.transform("found", pattern)).alias("pattern")).groupBy("pattern").count().collect()
-    accepted = [0] * (len(KINDS) << len(LABELERS))
-    if seen:
-        codes, counts = np.array([row["pattern"] for row in seen]), np.array([row["count"] for row in seen], dtype=float)
-        votes = (codes[:, None] >> np.arange(len(LABELERS)) & 1).astype(float)
-        kinds = np.eye(len(KINDS))[codes >> len(LABELERS)]
-        sure = span_classifier(np.hstack([votes, kinds]), reliability(votes, counts), counts)
-        for code, probability in zip(codes, sure, strict=True):
-            accepted[code] = int(probability >= 0.5)
+    found = cut_lineage(texts.mapInArrow(look, "doc_id long, found array<struct<start:long,kind:int,end:long,votes:int,traits:int>>"))
+    pattern = ["kind", "votes", "traits"]
+    seen = found.select(F.explode("found").alias("s")).groupBy(*[F.col(f"s.{c}").alias(c) for c in pattern]).count().collect()
+    columns = np.array([tuple(row) for row in seen], dtype=np.int64).reshape(-1, 4).T
+    weights = constant_array(learn(*columns[:3], columns[3].astype(float)).reshape(-1).tolist(), "double")
+    weight = lambda span, trait: F.get(weights, span["kind"] * (TRAITS + 1) + trait)
+    has = lambda span, trait: F.shiftright(span["traits"], trait).bitwiseAND(1)
     strict = lambda span: span["votes"].bitwiseAND(1) == 1
     bare = lambda span: F.struct(span["start"].alias("start"), span["kind"].alias("kind"), span["end"].alias("end"))
-    good = lambda span: strict(span) | (F.get(constant_array(accepted, "int"), pattern(span)) == 1)
+    good = lambda span: strict(span) | (sum((has(span, t) * weight(span, t) for t in range(TRAITS)), weight(span, TRAITS)) >= 0)
     return found.select(
         "doc_id",
         F.array_sort(F.transform(F.filter("found", strict), bare)).alias("base"),

@@ -130,6 +130,17 @@ def test_decontamination_finds_items_in_long_texts(spark, odd, none):
     assert decontaminate.find_items(odd, tests.limit(0)).count() == decontaminate.find_items(none, tests).count() == 0
 
 
+def test_decontamination_finds_very_short_items(spark):
+    # Made-up items of one to nine words, in other case and between other words; each also lacks in one text its last word.
+    items = [(n, prose(700 + n, n)) for n in range(1, 10)] + [(20, ""), (21, prose(702, 2))]
+    docs = [(n, f"{prose(800 + n, 400)} {items[n - 1][1].upper()}  {prose(900 + n, 30)}") for n in range(1, 10)]
+    docs += [(n + 10, f"{prose(800 + n, 400)} {' '.join(items[n - 1][1].split()[:-1])} {prose(900 + n, 30)}") for n in range(1, 9)]
+    docs, tests = (spark.createDataFrame(rows, f"{name} long, text string") for rows, name in ((docs, "doc_id"), (items, "item_id")))
+    found = decontaminate.find_items(docs, tests).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == sorted([*((n, n) for n in range(1, 10)), (2, 21)])
+    assert sorted(r["doc_id"] for r in decontaminate.drop_contaminated(docs, tests).collect()) == list(range(11, 19))
+
+
 def test_sharding_balances_bytes_and_keeps_groups(spark, odd, none):
     rows = [(i, f"text {i % 300}", 50 + i % 7) for i in range(3000)] + [(9000 + i, "hot", 50) for i in range(1500)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, bytes long")
@@ -198,6 +209,27 @@ def test_license_templates_are_found_when_altered(spark):
     assert {r["doc_id"]: r["labels"] for r in licenses.scan_licenses(rows).collect()} == {1: "mit", 2: ""}
 
 
+def test_license_spans_survive_insertions_that_repeat_the_template(spark):
+    start, end = "permission is hereby granted free of charge to any person", "obtaining a copy of this software"
+    inserted = ["(whoever that is)", "(permission is personal)", "(granted free of charge)"]
+    rows = [(i, f"one two {start} {words} {end} three") for i, words in enumerate(inserted)]
+    rows.append((9, f"{start} {end}. All rights reserved. " + licenses.TEMPLATES[-1][1]))
+    found = {r["doc_id"]: r for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, words in enumerate(inserted):
+        assert [(s["label"], s["start"], s["end"]) for s in found[i]["spans"]] == [("mit", 2, 18 + len(words.split()))]
+    assert [(s["label"], s["start"], s["covered"]) for s in found[9]["spans"]] == [("mit", 0, 1.0), ("reserved", 16, 1.0), ("mpl", 19, 1.0)]
+
+
+def test_given_license_texts_are_found_whole(spark):
+    template = prose(31, 900)  # a made-up license text
+    text = template.split()
+    altered = [w if i % 50 else "other" for i, w in enumerate(text)]
+    docs = spark.createDataFrame([(1, " ".join(["intro", *altered, "end"])), (2, " ".join(text[:400]))], "doc_id long, text string")
+    found = {r["doc_id"]: r for r in licenses.scan_licenses(docs, [("own", template)]).collect()}
+    assert [(s["label"], s["start"], s["end"]) for s in found[1]["spans"]] == [("own", 2, 901)]
+    assert found[2]["labels"] == "" and 0.4 < found[2]["score"] < 0.5
+
+
 def test_strict_personal_data_equals_plain_patterns():
     digits = lambda m: re.sub("[^0-9]", "", m)
     luhn = lambda d: sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(d))) % 10 == 0
@@ -222,6 +254,15 @@ def test_personal_data_adds_secrets_and_survives_odd_rows(spark, odd, none):
     assert personal_data.find_personal_data(odd).count() == len(ODD) and personal_data.find_personal_data(none).count() == 0
 
 
+def test_span_classifier_tells_keys_from_long_words_without_a_telling_word(spark):
+    # Made-up keys, most after a telling word, and made-up file names of the same length.
+    key = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
+    rows = [(i, f'set token="{key(i)}"' if i % 4 else f'use ="{key(i)}"') for i in range(200)]
+    rows += [(1000 + i, f"see chapter/section/part_{i % 10}/{'ab' * 8} there") for i in range(200)]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"] for r in found if r["spans"]} == set(range(200))
+
+
 def test_toxicity_on_held_out_texts(spark, odd, none):
     rng = random.Random(2)
     # Invented texts; some carry insults.

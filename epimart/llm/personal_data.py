@@ -5,7 +5,7 @@ patterns propose further spans: secrets, and cards and phone numbers in other sp
 ones included, several labelers vote: its shape, a checksum or length rule, a gazetteer of prefixes, and the words
 before it. Expectation-maximisation over the counts of all vote patterns in the corpus estimates for each kind how reliable
 each labeler is. The posteriors train a linear classifier on traits of the spans themselves (length, kinds of characters,
-neighbours), which decides on the looser candidates.
+checksum, neighbours), which decides on the looser candidates.
 
 The texts are read once. What is gathered for the estimate is one row per pattern of votes and traits, whose number is
 bounded whatever the size of the corpus.
@@ -63,7 +63,7 @@ LABELERS = ["strict", "form", "gazetteer", "context"]
 LENGTHS = [12, 16, 24, 36, 50]
 INSIDE = [re.compile(p) for p in ("[a-z]", "[A-Z]", "[0-9]", "[ ().-]", "[_/+]", "[0-9]{5}")]
 BEFORE = [re.compile(r"[=:]\s?[\"']?\Z"), re.compile(r"[\"'`]\Z")]
-TRAITS = len(LENGTHS) + len(INSIDE) + len(BEFORE) + 1
+TRAITS = len(LENGTHS) + len(INSIDE) + len(BEFORE) + 2
 
 
 def _digits(text: str) -> str:
@@ -139,10 +139,11 @@ def _votes(text: str, kind: int, start: int, end: int, strict: bool) -> int:
 
 
 def _traits(text: str, start: int, end: int, votes: int) -> int:
-    """Bit ``i`` for trait ``i``; the last is a telling word before the span."""
+    """Bit ``i`` for trait ``i``; the last two are the form (of cards, the checksum) and a telling word before the span."""
     value, before = text[start:end], text[max(0, start - 3) : start]
     traits = [len(value) >= n for n in LENGTHS] + [p.search(value) for p in INSIDE] + [p.search(before) for p in BEFORE]
-    return sum(1 << i for i, has in enumerate([*traits, votes >> LABELERS.index("context") & 1]) if has)
+    traits += [votes >> LABELERS.index(name) & 1 for name in ("form", "context")]
+    return sum(1 << i for i, has in enumerate(traits) if has)
 
 
 def reliability(patterns: np.ndarray, counts: np.ndarray, turns: int = 50) -> np.ndarray:

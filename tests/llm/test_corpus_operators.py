@@ -263,6 +263,13 @@ def test_span_classifier_tells_keys_from_long_words_without_a_telling_word(spark
     assert {r["doc_id"] for r in found if r["spans"]} == set(range(200))
 
 
+def test_numbers_with_a_wrong_checksum_are_no_cards(spark):
+    # Made-up numbers of 16 digits: about one in ten passes the checksum, and the order numbers among them stay out.
+    rows = [(i, f"order 4{i:015d} of today") for i in range(400)]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r["spans"] == r["base"] for r in found) and sum(len(r["base"]) for r in found) == 40
+
+
 def test_toxicity_on_held_out_texts(spark, odd, none):
     rng = random.Random(2)
     # Invented texts; some carry insults.

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.transform import union_all
-from ..sources.catalog import overwrite_table, table_exists
+from ..sources.catalog import overwrite_table, replace_parts, table_exists
 
 KEYS = ("areacode", "reported_date")
+# Column by which merged tables are stored.
+MONTH = "month"
 
 
 def reduce_deaths(feed: DataFrame) -> DataFrame:
@@ -29,13 +31,29 @@ def merged_rows(stored: DataFrame, snapshot: DataFrame, keys: Sequence[str] = KE
     return snapshot.unionByName(kept.select(*snapshot.columns))
 
 
-def merge_snapshot(table: str, snapshot: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
-    """Upsert a reduced snapshot into ``table`` by key, replacing the table atomically; merging the same snapshot
-    again leaves the table unchanged. Returns the table after the merge."""
+def _by_month(df: DataFrame, day: str) -> DataFrame:
+    return df.withColumn(MONTH, F.coalesce(F.date_format(day, "yyyy-MM"), F.lit("none")))
+
+
+def merge_snapshot(table: str, snapshot: DataFrame, keys: Sequence[str] = KEYS, day: str = "reported_date") -> DataFrame:
+    """Upsert a reduced snapshot (one row a key, ``day`` among the keys) into ``table`` and return the table's rows.
+
+    The table is stored by month. Only months in which the snapshot revises or adds a figure are written again, each to
+    a new folder, and a month is switched to its new folder when all are complete: a reader sees a month before or after
+    the merge, never in between. Merging the same snapshot again writes nothing.
+    """
     spark = snapshot.sparkSession
-    stored = spark.table(table)
-    overwrite_table(merged_rows(stored, snapshot, keys), table)
-    return spark.table(table)
+    new = _by_month(snapshot, day)
+    if not table_exists(spark, table):
+        replace_parts(new, table, MONTH)
+    else:
+        stored = spark.table(table).select(*new.columns)
+        same = reduce(and_, [stored[c].eqNullSafe(new[c]) for c in new.columns])
+        months = [r[MONTH] for r in new.join(stored, same, "left_anti").select(MONTH).distinct().collect()]
+        if months:
+            touched = F.col(MONTH).isin(months)
+            replace_parts(merged_rows(stored.where(touched), new.where(touched), keys), table, MONTH)
+    return spark.table(table).select(*snapshot.columns)
 
 
 def extended_history(history: DataFrame, snapshot: DataFrame, number: int) -> DataFrame:

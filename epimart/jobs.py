@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import analytics, audits, export, feed_health, geography, mart, quarantine, regional, series, staging, warehouse
+from .plans import analytics, audits, export, feed_health, geography, mart, peers, quarantine, regional, series, staging, warehouse
 from .plans.sqltext import with_ctes
 from .schemas import FEED_SCHEMAS, VALIDITY_LOG, VALIDITY_LOG_SCHEMA
 from .session import run_folder, unique_name
@@ -495,6 +495,11 @@ def outcomes_vs_region_profile(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def authority_deaths_vs_peers(spark: SparkSession, folder: str) -> DataFrame:
+    f = Feeds(spark, folder)
+    return peers.authority_deaths_vs_peers(f["deaths_utla_feed"], f["ethnicity_feed"])
+
+
 def clean_case_series(spark: SparkSession, folder: str) -> DataFrame:
     f = Feeds(spark, folder)
     return regional.clean_case_series(f["cases_male_feed"], f["cases_female_feed"])

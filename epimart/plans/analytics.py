@@ -435,18 +435,23 @@ def weekly_deaths_by_country(deaths_nation: DataFrame) -> DataFrame:
 POPULATION_MEASURE = "Number of people in this ethnic group"
 
 
-def regional_population(ethnicity_feed: DataFrame) -> DataFrame:
-    """People of each region (``areacode``, ``population``): the newest usable total of the ethnicity statistics."""
+def area_population(ethnicity_feed: DataFrame, geography_type: str) -> DataFrame:
+    """People of each area of a level (``areacode``, ``population``): the newest usable total of the ethnicity statistics."""
     # The first filter is implied by the second, but reaches the Parquet scan.
-    people = trim_strings(ethnicity_feed.where(F.col("measure").contains(POPULATION_MEASURE) & F.col("geography_type").contains("Region")))
+    people = trim_strings(ethnicity_feed.where(F.col("measure").contains(POPULATION_MEASURE) & F.col("geography_type").contains(geography_type)))
     people = people.where(
         (F.col("measure") == POPULATION_MEASURE) & (F.col("ethnicity_type") == "ONS 2011 5+1") & (F.col("ethnicity") == "All")
-        & (F.col("geography_type") == "Region") & (F.col("value") > 0) & (F.col("value") < float("inf"))
+        & (F.col("geography_type") == geography_type) & (F.col("value") > 0) & (F.col("value") < float("inf"))
     )
     newest = F.max(F.struct("time", F.col("value").cast("double").alias("population")))
     return people.groupBy(F.col("geography_code").alias("areacode")).agg(newest.alias("_p")).select("areacode", "_p.population")
 
 
+def regional_population(ethnicity_feed: DataFrame) -> DataFrame:
+    """People of each region."""
+    return area_population(ethnicity_feed, "Region")
+
+
 def vaccination_uptake_by_region(first_doses: DataFrame, second_doses: DataFrame, ethnicity_feed: DataFrame) -> DataFrame:
     """Share of each region's population given a first and a second dose, day by day.
 

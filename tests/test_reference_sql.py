@@ -4,7 +4,7 @@ import pytest
 
 from conftest import data_dir
 from epimart import jobs
-from epimart.plans import analytics, audits, feed_health, geography, mart, quarantine, regional, series, staging
+from epimart.plans import analytics, audits, feed_health, geography, mart, peers, quarantine, regional, series, staging
 from oracle import compare
 
 PAIRS = {
@@ -72,6 +72,7 @@ PAIRS = {
     "build_facts": (jobs.build_facts, jobs.BUILD_FACTS_SQL),
     "weekly_region_report": (jobs.weekly_region_report, regional.WEEKLY_REGION_REPORT_SQL),
     "outcomes_vs_region_profile": (jobs.outcomes_vs_region_profile, jobs.OUTCOMES_VS_REGION_PROFILE_SQL),
+    "authority_deaths_vs_peers": (jobs.authority_deaths_vs_peers, peers.AUTHORITY_DEATHS_VS_PEERS_SQL),
     "clean_case_series": (jobs.clean_case_series, regional.CLEAN_CASE_SERIES_SQL),
     "export_mart": (jobs.export_mart, jobs.EXPORT_MART_SQL),
     "quarantine_feed_rows": (jobs.quarantine_feed_rows, quarantine.QUARANTINE_SQL),
@@ -87,6 +88,7 @@ ODD_ROWS = [
     "lookup_round_trip", "null_profile", "series_gaps", "weighted_ethnic_share", "previous_value",
     "cumulative_to_incremental", "vaccination_uptake_by_region", "export_mart", "quarantine_feed_rows",
     "weekly_region_report", "outcomes_vs_region_profile", "clean_case_series",
+    "authority_deaths_vs_peers",
 ]
 
 

@@ -100,19 +100,20 @@ def replace_parts(df: DataFrame, table: str, part: str) -> None:
     """Replace those parts of ``table`` (one for each value of the text column ``part``) of which ``df`` has rows.
 
     All rows are written to a new version folder first; then each part is pointed at its new sub-folder. Other parts keep
-    their files. The table is created if it doesn't exist. ``part`` must have few values, such as months.
+    their files. The table is created if it doesn't exist. ``part`` must have few values, such as months. A large part is
+    written by several tasks.
     """
     spark = df.sparkSession
     db, name = table.split(".")
     version = f"{database_location(spark, db)}/{name}/v-{uuid.uuid4().hex[:12]}"
-    df.repartition(part).write.mode("errorifexists").partitionBy(part).parquet(version)
+    df.hint("rebalance", part).write.mode("errorifexists").partitionBy(part).parquet(version)
     if not table_exists(spark, table):
         spark.sql(
             f"CREATE TABLE {quote_ident(table)} ({_ddl_columns(df.schema)}) USING parquet PARTITIONED BY (`{part}`) "
             f"LOCATION '{database_location(spark, db)}/{name}/parts'"
         )
     known = {r["partition"] for r in spark.sql(f"SHOW PARTITIONS {quote_ident(table)}").collect()}
-    for row in spark.read.parquet(version).select(F.col(part).cast("string").alias("value")).distinct().collect():
+    for row in spark.read.schema(df.schema).parquet(version).select(F.col(part).alias("value")).distinct().collect():
         spec, folder = f"PARTITION (`{part}` = '{row.value}')", f"'{version}/{part}={row.value}'"
         change = f"{spec} SET LOCATION {folder}" if f"{part}={row.value}" in known else f"ADD {spec} LOCATION {folder}"
         spark.sql(f"ALTER TABLE {quote_ident(table)} {change}")

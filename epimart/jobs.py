@@ -353,8 +353,7 @@ def stage_feeds(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     layout = fresh_layout(spark, "dimensions")
-    warehouse.land_feeds(spark, Feeds(spark, folder).all(), layout.landing)
-    warehouse.stage_feeds(spark, layout, RUN_AT)
+    warehouse.stage_codes(spark, layout, Feeds(spark, folder)["la_lookup"])
     return warehouse.build_dimensions(spark, layout)
 
 

@@ -65,50 +65,29 @@ def hierarchy_conflicts(lookup: DataFrame) -> DataFrame:
 def resolve_code_successions(lookup: DataFrame) -> DataFrame:
     """Follow each district code's successor links to the current code it has become.
 
-    All walks advance together, one join with the successor table per step, until none is active. A walk stops at a
-    current code, at a code with no (or a self-referencing) successor, or after moving to a code the lookup does not
-    have; a walk that revisits a code is a cycle and gets NULL. Walks carry the codes they visited, which is bounded
-    by the longest succession chain; every step adds a new code or ends the walk, so the loop terminates.
+    A walk stops at a current code, at a code with no (or a self-referencing) successor, or after moving to a code the
+    lookup does not have; a walk that revisits a code is a cycle and gets NULL. Every round, each open walk takes over how
+    far the code it has reached has come, so its length doubles and few rounds reach the end of the longest chain. A chain
+    that is longer still has codes further on whose walks end in this round. So once none ends, all open walks are cycles.
     """
     t = trim_strings(lookup.select("ladcd", "ladcd_active", "current"))
-    links = t.select(
-        F.col("ladcd").alias("_code"),
-        F.when(
-            (F.col("current") == CURRENT_FLAG) | F.col("ladcd_active").isNull() | (F.col("ladcd_active") == F.col("ladcd")),
-            F.lit(None).cast("string"),
-        ).otherwise(F.col("ladcd_active")).alias("_next"),
-    )
+    stays = (F.col("current") == CURRENT_FLAG) | F.col("ladcd_active").isNull() | (F.col("ladcd_active") == F.col("ladcd"))
+    moves = ~F.coalesce(stays, F.lit(False))
     walks = t.select(
-        "ladcd", F.col("ladcd").alias("cur"), F.lit(0).alias("hops"), F.array(F.col("ladcd")).alias("path"),
-        F.lit(True).alias("active"), F.lit(False).alias("cycle"),
+        "ladcd", F.when(moves, F.col("ladcd_active")).otherwise(F.col("ladcd")).alias("final_code"),
+        moves.cast("int").alias("hops"), moves.alias("open"),
     )
-    done_parts = []
-    while True:
-        active = walks.where("active")
-        finished = walks.where(~F.col("active"))
-        done_parts.append(finished)
-        if active.isEmpty():
-            break
-        j = active.join(links, active["cur"] == links["_code"], "left")
-        has_row = F.col("_code").isNotNull()
-        moves = has_row & F.col("_next").isNotNull()
-        revisit = moves & F.array_contains(F.col("path"), F.col("_next"))
-        walks = cut_lineage(
-            j.select(
-                "ladcd",
-                F.when(moves, F.col("_next")).otherwise(F.col("cur")).alias("cur"),
-                F.when(moves, F.col("hops") + 1).otherwise(F.col("hops")).alias("hops"),
-                F.when(moves, F.array_append("path", F.col("_next"))).otherwise(F.col("path")).alias("path"),
-                (moves & ~revisit).alias("active"),
-                revisit.alias("cycle"),
-            )
+    before, still_open = None, walks.where("open").count()
+    while still_open and still_open != before:
+        ahead = walks.select(*[F.col(c).alias(f"_{c}") for c in walks.columns])
+        joined = walks.where("open").join(ahead, F.col("final_code") == F.col("_ladcd"), "left")
+        further = joined.select(
+            "ladcd", F.coalesce("_final_code", "final_code").alias("final_code"),
+            (F.col("hops") + F.coalesce("_hops", F.lit(0))).alias("hops"), F.coalesce("_open", F.lit(False)).alias("open"),
         )
-    finished = union_all(*done_parts)
-    return finished.select(
-        "ladcd",
-        F.when(F.col("cycle"), F.lit(None).cast("string")).otherwise(F.col("cur")).alias("final_code"),
-        F.when(F.col("cycle"), F.lit(None).cast("int")).otherwise(F.col("hops")).cast("int").alias("hops"),
-    )
+        walks = cut_lineage(walks.where("not open").unionByName(further))
+        before, still_open = still_open, walks.where("open").count()
+    return walks.select("ladcd", *[F.when(~F.col("open"), F.col(c)).alias(c) for c in ("final_code", "hops")])
 
 
 # ---------------------------------------------------------------------------------------------------------------

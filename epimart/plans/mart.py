@@ -26,10 +26,10 @@ from ..operators.dimensional import (
     resolve_dimension_keys,
 )
 from ..operators.timeseries import date_series
-from ..operators.transform import flatten_hierarchy, stack_measures
+from ..operators.transform import flatten_hierarchy, restrict_to_members, stack_measures
 from .registry import refresh_members
 from .sqltext import with_ctes
-from .staging import staging_ctes
+from .staging import AUTHORITY_LIST_ROWS, staging_ctes
 
 CALENDAR_START = dt.date(2010, 1, 1)
 CALENDAR_END = dt.date(2050, 12, 31)
@@ -194,7 +194,8 @@ def dim_region_education(education: DataFrame) -> DataFrame:
 def dim_region_ethnicity(england_codes: DataFrame, ethnicity: DataFrame) -> DataFrame:
     """English regions holding at least one authority with staged ethnicity figures, ids by code then name."""
     codes = distinct_members(england_codes, ("utlacd", "utlanm", "rgncd", "rgnnm"))
-    covered = codes.join(ethnicity, codes["utlacd"] == ethnicity["geo_code"], "left_semi")
+    figures = restrict_to_members(ethnicity.select("geo_code"), codes, {"geo_code": "utlacd"}, AUTHORITY_LIST_ROWS).distinct()
+    covered = codes.join(figures, codes["utlacd"] == figures["geo_code"], "left_semi")
     regions = distinct_members(covered, ("rgncd", "rgnnm"))
     return dimension_key(regions, ["rgncd", "rgnnm"], "id").select("id", "rgncd", "rgnnm")
 

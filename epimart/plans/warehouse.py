@@ -196,6 +196,20 @@ def stage_feeds(spark: SparkSession, layout: Layout, at: dt.datetime, on_write:
     return _row_counts(spark, {name: layout.staging_table(name) for name in STAGING_SCHEMAS}, "table_name")
 
 
+# Staging tables that come from the geography lookup alone, all that the dimensions need.
+CODE_TABLES = ("country_codes", "england_codes", "yorkshire_codes")
+
+
+def stage_codes(spark: SparkSession, layout: Layout, lookup: DataFrame) -> None:
+    """Rebuild only the staging tables of the geography lookup, for a refresh of the dimensions."""
+    provision(spark, layout)
+    england = staging.stg_england_codes(lookup)
+    built = (staging.stg_country_codes(lookup), england, staging.stg_yorkshire_codes(england))
+    run_concurrently(
+        _publish(df, layout.staging_table(name), STAGING_SCHEMAS[name], _noop) for name, df in zip(CODE_TABLES, built, strict=True)
+    )
+
+
 def _row_counts(spark: SparkSession, tables: Mapping[str, str], label: str) -> DataFrame:
     parts = [
         spark.table(t).agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(F.lit(k).alias(label), "rows")
@@ -222,7 +236,7 @@ def build_dimensions(spark: SparkSession, layout: Layout, on_write: WriteHook =
     Facts must be rebuilt afterwards: location ids are ranks recomputed on every run.
     """
     provision(spark, layout)
-    dims = mart.dimensions(spark, stored_staging(spark, layout))
+    dims = mart.dimensions(spark, {name: spark.table(layout.staging_table(name)) for name in CODE_TABLES})
     run_concurrently(
         _publish(dims[name], layout.mart_table(name), MART_SCHEMAS[name], on_write) for name in DIMENSIONS
     )

@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ..functions.columns import trim_strings, yorkshire_rule
+from ..functions.columns import trim_strings
 from ..operators.timeseries import cumulative_to_incremental
+from ..operators.transform import union_all
+from ..plans.staging import stg_vaccinations
 from ..session import bounded_broadcast
 from ..sources.catalog import replace_parts, table_exists
 
@@ -59,6 +61,10 @@ def append_arrivals(spark: SparkSession, folder: str, schema: StructType, sink:
 # --- results that late rows revise -------------------------------------------------------------------------------
 
 
+def _month(day: str) -> Column:
+    return F.concat(F.lit("month-"), F.coalesce(F.date_format(day, "yyyy-MM"), F.lit("none")))
+
+
 def _append_parts(spark: SparkSession, folder: str, schema: StructType, part: Column, sink: str, checkpoint: str,
                   files_per_batch: int | None) -> DataFrame:
     """:func:`append_arrivals` into a table stored by ``part``, a text column made from each row."""
@@ -111,8 +117,7 @@ def stream_deaths_by_country(spark: SparkSession, folder: str, schema: StructTyp
     never counts twice, however late it arrives. Arrived rows are stored at ``sink`` and the result in ``table``, both by
     month; a late row revises its month.
     """
-    part = F.concat(F.lit("month-"), F.coalesce(F.date_format("date", "yyyy-MM"), F.lit("none")))
-    rows = _append_parts(spark, folder, schema, part, sink, checkpoint, files_per_batch)
+    rows = _append_parts(spark, folder, schema, _month("date"), sink, checkpoint, files_per_batch)
     pairs = trim_strings(lookup.select("utlacd", "ctrycd")).where(F.col("utlacd").isNotNull()).distinct()
     pairs = bounded_broadcast(pairs, 1_000_000)
 
@@ -130,23 +135,20 @@ def stream_deaths_by_country(spark: SparkSession, folder: str, schema: StructTyp
 
 
 def stream_dose_alignment(spark: SparkSession, first_folder: str, second_folder: str, schema: StructType, sink: str,
-                          checkpoint: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
+                          checkpoint: str, table: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Pair first- and second-dose rows by region and day while both feeds arrive as streams.
 
-    A stream-stream inner join keeps both sides in state, so a row pairs whenever its partner arrives, before or
-    after it; each pair is emitted once. Returns the pairs in the staging table's shape.
+    Arrived rows of both feeds are stored under ``sink`` and their pairs in ``table``, by month, so a row pairs whenever its
+    partner arrives and nothing is held in streaming state. Returns the pairs in the staging table's shape.
     """
-    def side(folder: str) -> DataFrame:
-        s = read_arrivals(spark, folder, schema, files_per_batch)
-        return trim_strings(s).withColumn("areaname", yorkshire_rule("areaname"))
-
-    a = side(first_folder).alias("a")
-    b = side(second_folder).alias("b")
-    cond = (F.col("a.areacode") == F.col("b.areacode")) & (F.col("a.date") == F.col("b.date"))
-    pairs = a.join(b, cond, "inner").select(
-        F.col("a.areacode").alias("areacode"), F.col("a.areaname").alias("areaname"),
-        F.col("a.areatype").alias("areatype"), F.col("a.date").alias("reported_date"),
-        F.col("a.numberofvaccines").alias("firstdose"), F.col("b.numberofvaccines").alias("seconddose"),
-    )
-    run_to_completion(pairs, sink, checkpoint)
-    return spark.read.parquet(sink)
+    sides = {"first": first_folder, "second": second_folder}
+    rows = union_all(*[
+        _append_parts(spark, folder, schema, _month("date"), f"{sink}/{side}", f"{checkpoint}/{side}", files_per_batch)
+        .withColumn("side", F.lit(side)) for side, folder in sides.items()
+    ])
+
+    def pairs(of: DataFrame) -> DataFrame:
+        first, second = (of.where(F.col("side") == side) for side in sides)
+        return stg_vaccinations(first, second).withColumn(PART, _month("reported_date"))
+
+    return revise_result(rows, table, pairs)

@@ -56,3 +56,14 @@ def test_successions_end_at_current_unknown_or_no_code(spark):
     assert {r.ladcd: (r.final_code, r.hops) for r in found} == {
         "A": ("C", 2), "B": ("C", 1), "C": ("C", 0), "X": (None, None), "Y": (None, None), "M": ("gone", 1), "N": ("N", 0),
     }
+
+
+def test_long_succession_chains_beside_cycles(spark):
+    """Codes made up for the test: one chain of eleven moves, one that ends outside the lookup, one that runs into a cycle."""
+    chain = [(f"C{n:02d}", f"C{n + 1:02d}", "False") for n in range(11)] + [("C11", "C11", "True")]
+    away = [("A1", "A2", "False"), ("A2", "gone", "False")]
+    cycle = [("X0", "X1", "False"), ("X1", "X2", "False"), ("X2", "X3", "False"), ("X3", "X1", "False")]
+    lookup = spark.createDataFrame(chain + away + cycle, "ladcd string, ladcd_active string, current string")
+    found = {r.ladcd: (r.final_code, r.hops) for r in geography.resolve_code_successions(lookup).collect()}
+    expected = {f"C{n:02d}": ("C11", 11 - n) for n in range(12)} | {"A1": ("gone", 2), "A2": ("gone", 1)}
+    assert found == expected | {code: (None, None) for code, _, _ in cycle}

@@ -97,10 +97,10 @@ def test_country_deaths_count_exact_repeats_once(spark):
 def test_dose_pairs_complete_when_a_partner_arrives_late(spark):
     root = run_folder(spark, "test-stream-doses")
     first, second, sink, ckpt = f"{root}/first", f"{root}/second", f"{root}/out", f"{root}/ckpt"
-    schema = FEED_SCHEMAS["dose_first_feed"]
+    schema, table = FEED_SCHEMAS["dose_first_feed"], _result_table(spark, root)
     _arrive(spark, first, schema, [("E1", "North Yorkshire", "region", D(2021, 3, 1), 5)])
     _arrive(spark, second, schema, [("E1", "x", "region", D(2021, 3, 2), 1)])
-    assert streams.stream_dose_alignment(spark, first, second, schema, sink, ckpt).count() == 0
+    assert streams.stream_dose_alignment(spark, first, second, schema, sink, ckpt, table).count() == 0
     _arrive(spark, second, schema, [("E1", "x", "region", D(2021, 3, 1), 7)])
-    out = streams.stream_dose_alignment(spark, first, second, schema, sink, ckpt).collect()
+    out = streams.stream_dose_alignment(spark, first, second, schema, sink, ckpt, table).collect()
     assert [(r.areaname, r.firstdose, r.seconddose) for r in out] == [("Yorkshire and Humber", 5, 7)]

@@ -303,6 +303,29 @@ def test_landing_again_replaces_the_files_without_deleting(spark):
     assert [r.value for r in spark.read.text(f"{root}/feed.replaced-*").collect()] == ["a"]
 
 
+def _landed_files(spark, path):
+    """Size and rows of every file of a landing."""
+    files = spark.read.format("binaryFile").load(path).select("path", "length").collect()
+    return [(f.length, spark.read.text(f.path).count()) for f in files]
+
+
+def test_landings_take_a_fraction_of_their_text(spark):
+    path = f"{run_folder(spark, 'test-compressed')}/feed"
+    df = spark.range(20_000).select(F.lit("Yorkshire and The Humber").alias("areaname"), "id")
+    text.land_csv(df.coalesce(1), path)
+    assert sum(size for size, _ in _landed_files(spark, path)) < 20_000 * len("Yorkshire and The Humber") / 4
+    assert text.read_csv_typed(spark, path, df.schema).distinct().count() == 20_000
+
+
+def test_one_task_lands_many_short_files(spark, monkeypatch):
+    monkeypatch.setattr(text, "ROWS_PER_FILE", 100)
+    path = f"{run_folder(spark, 'test-short-files')}/feed"
+    df = spark.range(1_000).select(F.col("id").cast("string").alias("id"))
+    text.land_delimited(df.coalesce(1), path, parts=1)
+    assert [rows for _, rows in _landed_files(spark, path)] == [101] * 10  # each with its header
+    assert text.read_csv_header(spark, path).distinct().count() == 1_000
+
+
 @pytest.mark.parametrize("header", [False, True])
 def test_landings_keep_every_character(spark, header):
     values = ["a\r\nb", "a\rb", "\ttab", "tab\t", "\nedge\n", "\\N", "\\\\N", "", None, 'q"~,q', "ŵ"]

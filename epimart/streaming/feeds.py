@@ -21,7 +21,9 @@ from ..plans.staging import stg_vaccinations
 from ..session import bounded_broadcast
 from ..sources.catalog import replace_parts, table_exists
 
-FILES_PER_BATCH = 8
+# Size of the files that one micro-batch takes. A batch costs seconds whatever it holds, so their number must not follow the
+# number of files.
+BYTES_PER_BATCH = 1 << 30
 # Parts that the series of a feed are dealt into. A late row has the increments of its whole part computed again.
 SERIES_PARTS = 16
 PART = "part"
@@ -30,11 +32,10 @@ ARRIVED = "arrived"
 
 
 def read_arrivals(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """A stream over the Parquet files arriving in ``folder``, oldest first."""
-    reader = spark.readStream.schema(schema).format("parquet")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(folder)
+    """A stream over the Parquet files arriving in ``folder``, oldest first, in batches of ``files_per_batch`` files or else of
+    ``BYTES_PER_BATCH``."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+    return spark.readStream.schema(schema).format("parquet").options(**limit).load(folder)
 
 
 def run_to_completion(df: DataFrame, sink: str, checkpoint: str, parts: tuple[str, ...] = ()) -> None:
@@ -52,7 +53,7 @@ def run_to_completion(df: DataFrame, sink: str, checkpoint: str, parts: tuple[st
 
 
 def append_arrivals(spark: SparkSession, folder: str, schema: StructType, sink: str, checkpoint: str,
-                    files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
+                    files_per_batch: int | None = None) -> DataFrame:
     """Append the rows of every arrived file to the table at ``sink`` once; returns the table."""
     run_to_completion(read_arrivals(spark, folder, schema, files_per_batch), sink, checkpoint)
     return spark.read.schema(schema).parquet(sink)
@@ -93,7 +94,7 @@ def revise_result(rows: DataFrame, table: str, compute: Callable[[DataFrame], Da
 
 
 def stream_increments(spark: SparkSession, folder: str, schema: StructType, sink: str, checkpoint: str, table: str,
-                      files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
+                      files_per_batch: int | None = None) -> DataFrame:
     """Daily increments of a cumulative feed whose rows arrive as a stream, late ones included.
 
     Arrived rows are stored at ``sink`` and their increments in ``table``: one row per arrived feed row (areacode, age, date,
@@ -110,7 +111,7 @@ def stream_increments(spark: SparkSession, folder: str, schema: StructType, sink
 
 
 def stream_deaths_by_country(spark: SparkSession, folder: str, schema: StructType, lookup: DataFrame, sink: str,
-                             checkpoint: str, table: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
+                             checkpoint: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Daily deaths and reporting authorities per country from authority rows arriving as a stream.
 
     Authorities map to countries through the lookup's distinct (authority, country) pairs. An exact repeat of a row
@@ -135,7 +136,7 @@ def stream_deaths_by_country(spark: SparkSession, folder: str, schema: StructTyp
 
 
 def stream_dose_alignment(spark: SparkSession, first_folder: str, second_folder: str, schema: StructType, sink: str,
-                          checkpoint: str, table: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
+                          checkpoint: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Pair first- and second-dose rows by region and day while both feeds arrive as streams.
 
     Arrived rows of both feeds are stored under ``sink`` and their pairs in ``table``, by month, so a row pairs whenever its

@@ -69,6 +69,15 @@ def test_increments_revised_by_late_and_repeated_rows(spark):
     assert _parts(spark, table) == after  # nothing arrived, nothing was written
 
 
+def test_many_small_files_are_one_batch(spark):
+    root, schema = run_folder(spark, "test-stream-batches"), FEED_SCHEMAS["deaths_utla_feed"]
+    rows = [("E1", "Area", "utla", D(2021, 1, 1 + i), i) for i in range(20)]
+    spark.createDataFrame(rows, schema).repartition(20, "date").write.option("maxRecordsPerFile", 1).parquet(f"{root}/in")
+    stored = streams.append_arrivals(spark, f"{root}/in", schema, f"{root}/out", f"{root}/ckpt")
+    assert sorted(stored.collect()) == rows
+    assert spark.read.format("binaryFile").load(f"{root}/ckpt/commits").count() == 1
+
+
 def test_streams_before_anything_arrived(spark):
     root = run_folder(spark, "test-stream-empty")
     schema = FEED_SCHEMAS["cases_male_feed"]

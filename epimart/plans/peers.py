@@ -21,6 +21,8 @@ AUTHORITY_LEVEL = "Local Authority"
 # widest grid, whose cells are 2^18 wide.
 SHIFT = 100_000
 WIDEST = 18
+# Tasks that the reporting days are dealt over.
+DAY_PARTS = 200
 
 
 def ethnic_profiles(ethnicity_feed: DataFrame) -> DataFrame:
@@ -71,6 +73,21 @@ def nearest_peers(profiles: DataFrame, peers: int = PEERS) -> DataFrame:
     return found.withColumn("_n", F.row_number().over(nearest)).where(F.col("_n") <= peers).select("areacode", "peer")
 
 
+def peer_rates(days: DataFrame, peers: DataFrame) -> DataFrame:
+    """Each authority's deaths and its peers' deaths per head, for every day on which it and at least one peer report.
+
+    ``peers`` has the columns ``_of``, ``peer`` and the peer's ``population``, and each authority as a peer of itself. Every
+    day's count is needed once for each authority whose peer it is. Whole days are dealt over a fixed number of tasks, so that
+    these copies are summed up where they are made, some days at a time.
+    """
+    dealt = days.where(F.col("date").isNotNull()).repartition(DAY_PARTS, "date")
+    copies = dealt.join(bounded_broadcast(peers, AUTHORITY_LIST_ROWS), F.col("areacode") == F.col("peer"))
+    own = F.col("_of") == F.col("peer")
+    rate = F.sum(F.when(~own, F.col("deaths"))) / F.sum(F.when(~own, F.col("population")))
+    sums = copies.groupBy("_of", "date").agg(F.max(F.when(own, F.col("deaths"))).alias("deaths"), rate.alias("rate"))
+    return sums.dropna(subset=["deaths", "rate"]).withColumnRenamed("_of", "areacode")
+
+
 def authority_deaths_vs_peers(deaths: DataFrame, ethnicity_feed: DataFrame) -> DataFrame:
     """Each authority's deaths and those expected if it had its peers' deaths per head, over the same days.
 
@@ -82,13 +99,10 @@ def authority_deaths_vs_peers(deaths: DataFrame, ethnicity_feed: DataFrame) -> D
     reporting = deaths.select(F.trim("areacode").alias("areacode")).distinct()
     profiles = cut_lineage(ethnic_profiles(ethnicity_feed).join(people, "areacode").join(reporting, "areacode", "left_semi"))
     people = profiles.select("areacode", "population")
-    peers = nearest_peers(profiles.drop("population")).join(people.withColumnRenamed("areacode", "peer"), "peer")
-    peers = cut_lineage(peers.withColumnRenamed("areacode", "_of"))
-
-    expected = days.join(bounded_broadcast(peers, AUTHORITY_LIST_ROWS), F.col("areacode") == F.col("peer"))
-    rate = (F.sum("deaths") / F.sum("population")).alias("rate")
-    expected = expected.groupBy(F.col("_of").alias("areacode"), "date").agg(rate)
-    totals = days.join(expected, ["areacode", "date"]).groupBy("areacode").agg(
+    peers = nearest_peers(profiles.drop("population")).withColumnRenamed("areacode", "_of")
+    own = people.select(F.col("areacode").alias("_of"), F.col("areacode").alias("peer"))
+    peers = cut_lineage(peers.unionByName(own).join(people.withColumnRenamed("areacode", "peer"), "peer"))
+    totals = peer_rates(days, peers).groupBy("areacode").agg(
         F.count("*").alias("days"), F.sum("deaths").alias("deaths"), F.sum("rate").alias("rate")
     )
     compared = totals.join(people, "areacode").withColumn("expected_deaths", F.col("population") * F.col("rate"))

@@ -1,9 +1,11 @@
 """The search for similar authorities equals a comparison of all pairs. All rows are made up for the test."""
 
+import datetime as dt
 import random
 
-from epimart.plans.peers import nearest_peers
+from epimart.plans.peers import nearest_peers, peer_rates
 
+D = dt.date
 COLUMNS = "areacode string, Asian long, Black long, Mixed long, White long, Other long"
 
 
@@ -33,3 +35,16 @@ def test_fewer_authorities_than_peers(spark):
     found = nearest_peers(spark.createDataFrame(rows, COLUMNS), 5).collect()
     assert {tuple(r) for r in found} == _all_pairs(rows, 5)
     assert nearest_peers(spark.createDataFrame([], COLUMNS), 5).isEmpty()
+
+
+def test_rates_move_every_count_once(spark):
+    days = spark.createDataFrame([(a, D(2021, 1, d), n) for a, d, n in [("A", 1, 4), ("B", 1, 6), ("C", 1, 9), ("A", 2, 5), ("C", 3, 1)]],
+                                 "areacode string, date date, deaths long")
+    people = {"A": 10.0, "B": 20.0, "C": 30.0}
+    pairs = spark.createDataFrame([(a, b, people[b]) for a in people for b in people], "_of string, peer string, population double")
+    rates = peer_rates(days, pairs)
+    plan = rates._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1  # the copies made for the authorities aren't shuffled
+    assert {(r.areacode, r.date.day, r.deaths, r.rate) for r in rates.collect()} == {
+        ("A", 1, 4, 15 / 50), ("B", 1, 6, 13 / 40), ("C", 1, 9, 10 / 30)
+    }

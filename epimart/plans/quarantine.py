@@ -6,8 +6,9 @@ neither its feed nor the load. Clean and quarantined rows together are exactly t
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +17,10 @@ from pyspark.sql import functions as F
 from ..functions.columns import trim_strings
 from ..operators.transform import expand_copies, union_all
 from ..schemas import BANDED_FEEDS, DAILY_FEEDS, FEED_SCHEMAS
-from ..session import bounded_broadcast, cut_lineage
+from ..session import bounded_broadcast
 from ..sources.catalog import ensure_database, overwrite_table
 from .feed_health import CODE_LIST_BROADCAST_ROWS, FEED_LEVELS
+from .warehouse import run_concurrently
 
 # The count that each daily feed reports.
 FEED_MEASURES = {
@@ -62,13 +64,20 @@ def quarantined_rows(judged: DataFrame) -> DataFrame:
 def quarantine_feeds(spark: SparkSession, feeds: Mapping[str, DataFrame], db: str, location: str) -> DataFrame:
     """Write the tables ``<feed>_clean`` and ``<feed>_quarantine`` of every daily feed into the database ``db``.
 
-    Returns how many rows of each feed and area had which outcome, counted in the stored tables.
+    Each feed is judged once, into files beside its tables, and several feeds are split at a time. Returns how many rows of
+    each feed and area had which outcome, counted in the stored tables.
     """
     ensure_database(spark, db, location)
-    for name in DAILY_FEEDS:
-        judged = cut_lineage(judged_rows(feeds[name], name, feeds["la_lookup"]))
+
+    def split(name: str) -> None:
+        stored = f"{location}/{name}_judged/v-{uuid.uuid4().hex[:12]}"
+        judged = judged_rows(feeds[name], name, feeds["la_lookup"])
+        judged.write.mode("errorifexists").parquet(stored)
+        judged = spark.read.schema(judged.schema).parquet(stored)
         overwrite_table(judged.where(F.col("outcome") == CLEAN).drop("copies", "outcome"), f"{db}.{name}_clean")
         overwrite_table(quarantined_rows(judged), f"{db}.{name}_quarantine")
+
+    run_concurrently(partial(split, name) for name in DAILY_FEEDS)
     return quarantine_report(spark, db)
 
 

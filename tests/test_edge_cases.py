@@ -1,6 +1,7 @@
 """Hand-written inputs for the load's less obvious rules. All rows here are made up for the tests."""
 
 import datetime as dt
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from epimart.operators.dimensional import gapless_row_numbers, mean_by_parent
 from epimart.operators.quality import dimension_keys, labelled_count, next_batch_id, orphan_counts, orphan_keys
 from epimart.operators.timeseries import cumulative_to_incremental
 from epimart.operators.transform import conform_schema, expand_copies, stack_measures
-from epimart.plans import analytics, audits, mart, staging
+from epimart.plans import analytics, audits, mart, quarantine, staging
 from epimart.schemas import FEED_SCHEMAS, STAGING_SCHEMAS, VALIDITY_LOG_SCHEMA
 from epimart.session import run_folder, unique_name
 from epimart.sources import catalog, text
@@ -359,3 +360,18 @@ def test_repeated_rows_count_once_in_weekly_deaths(spark):
     rows = [("E92", D(2021, 1, 4), 5), ("E92", D(2021, 1, 4), 5), ("E92", D(2021, 1, 4), 7), ("E92", D(2021, 1, 10), 1), ("E92", D(2021, 1, 11), 2)]
     out = analytics.weekly_deaths_by_country(spark.createDataFrame(rows, "areacode string, reported_date date, newdeaths int"))
     assert sorted((r.week_start, r.deaths, r.days) for r in out.collect()) == [(D(2021, 1, 4), 8, 2), (D(2021, 1, 11), 2, 1)]
+
+
+def test_several_feeds_are_quarantined_at_a_time(spark, monkeypatch):
+    together = threading.Barrier(2, timeout=60)  # opens only when two feeds are judged at the same time
+    monkeypatch.setattr(quarantine, "DAILY_FEEDS", ("deaths_nation_feed", "deaths_utla_feed"))
+    judge = quarantine.judged_rows
+    monkeypatch.setattr(quarantine, "judged_rows", lambda *given: (together.wait(), judge(*given))[1])
+    row = {"areacode": "E1", "areaname": "Area", "areatype": "utla", "date": D(2021, 1, 1), "newdeathsbydeathdate": 1}
+    feeds = {name: feed(spark, name, [row] * 3) for name in quarantine.DAILY_FEEDS}
+    feeds["la_lookup"] = feed(spark, "la_lookup", [{"utlacd": "E1", "ctrycd": "E1"}])
+    db = unique_name("quarantine")
+    out = quarantine.quarantine_feeds(spark, feeds, db, f"{run_folder(spark, 'test-quarantine')}/{db}.db").collect()
+    assert sorted((r.feed, r.outcome, r.rows) for r in out) == [
+        (name, outcome, n) for name in quarantine.DAILY_FEEDS for outcome, n in (("clean", 1), ("duplicate", 2))
+    ]

@@ -22,6 +22,8 @@ from pyspark.sql.types import StructType
 from ..operators.transform import union_all
 
 _CHUNK = 1 << 20
+# Ending of files that are published, and kept, gzip-compressed.
+PACKED = ".gz"
 
 
 def _open_source(location: str):
@@ -50,7 +52,8 @@ def _fetcher(landing: str):
         for batch in batches:
             out = []
             for feed, location in zip(batch["feed"], batch["location"]):
-                target = f"{landing}/{feed}/{feed}-{uuid.uuid4().hex[:12]}.csv"
+                packed = PACKED if urllib.parse.urlparse(location).path.endswith(PACKED) else ""
+                target = f"{landing}/{feed}/{feed}-{uuid.uuid4().hex[:12]}.csv{packed}"
                 try:
                     with _open_source(location) as src, _open_target(target) as dst:
                         copied = 0
@@ -129,15 +132,27 @@ def _whole_records(lines: DataFrame, quotes_before: list[tuple[int, int]], heade
     return whole.select(F.regexp_replace("record", "\r$", "").alias("record")).where(F.trim("record") != "")
 
 
+def read_files(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
+    """All fetched files of one feed, each with a header. A compressed file can't be split and is parsed by one task."""
+    packed = [path for path in paths if path.endswith(PACKED)]
+    frames = [read_fetched(spark, path, schema) for path in paths if path not in packed]
+    if packed:
+        options = {"header": "true", "quote": '"', "escape": '"', "mode": "PERMISSIVE", "multiLine": "true"}
+        frames.append(spark.read.schema(schema).options(**options).csv(packed))
+    return union_all(*frames)
+
+
 def ingest_feeds(
     spark: SparkSession, manifest: DataFrame, schemas: Mapping[str, StructType], landing: str
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Fetch all manifest feeds in parallel and bind each one to its schema.
+    """Fetch all manifest feeds in parallel and bind each one to its schema. A feed may be published as several files.
 
     Returns the row count per feed (data lines, header excluded, repeats kept) and the parsed feeds by name.
     """
-    fetched = fetch_feeds(manifest, landing).collect()  # one small row per feed: where its file landed
-    frames = {r.feed: read_fetched(spark, r.path, schemas[r.feed]) for r in fetched}
+    files: dict[str, list[str]] = {}
+    for r in fetch_feeds(manifest, landing).collect():  # one small row per file: where it landed
+        files.setdefault(r.feed, []).append(r.path)
+    frames = {feed: read_files(spark, paths, schemas[feed]) for feed, paths in files.items()}
     counts = union_all(
         *[df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("feed"), "rows") for name, df in frames.items()]
     )

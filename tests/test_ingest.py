@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql.types import DateType, IntegerType, StringType, StructType
 
 from epimart.session import run_folder
-from epimart.sources.ingest import read_fetched
+from epimart.sources.ingest import ingest_feeds, read_fetched
 
 SCHEMA = StructType().add("id", IntegerType()).add("day", DateType()).add("name", StringType())
 
@@ -50,3 +50,15 @@ def test_a_quote_without_partner_does_not_swallow_records(spark):
 
 def test_a_file_with_only_a_header_has_no_rows(spark):
     assert read_fetched(spark, _file(spark, ["id,day,name"]), SCHEMA).collect() == []
+
+
+def test_a_feed_in_several_compressed_files_is_read_whole(spark):
+    root = run_folder(spark, "test-ingest-packed")
+    names = [(i, None, f'two\nlines "{i}"') for i in range(30)]  # made-up names
+    options = {"header": "true", "escape": '"', "compression": "gzip"}
+    spark.createDataFrame(names, SCHEMA).repartition(3).write.options(**options).csv(f"{root}/published")
+    published = [(f.path,) for f in spark.read.format("binaryFile").load(f"{root}/published").select("path").collect()]
+    manifest = spark.createDataFrame([("feed", path) for path, in published], "feed string, location string")
+    counts, frames = ingest_feeds(spark, manifest, {"feed": SCHEMA}, f"{root}/fetched")
+    assert len(published) == 3 and [tuple(r) for r in counts.collect()] == [("feed", 30)]
+    assert sorted(frames["feed"].collect()) == names

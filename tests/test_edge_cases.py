@@ -1,6 +1,7 @@
 """Hand-written inputs for the load's less obvious rules. All rows here are made up for the tests."""
 
 import datetime as dt
+import gzip
 import threading
 
 import pytest
@@ -318,6 +319,14 @@ def test_landings_take_a_fraction_of_their_text(spark):
     assert text.read_csv_typed(spark, path, df.schema).distinct().count() == 20_000
 
 
+def test_landings_are_smaller_than_the_fastest_compression_makes_them(spark):
+    path = f"{run_folder(spark, 'test-well-compressed')}/feed"
+    df = spark.range(20_000).select(F.concat(F.lit("Area "), F.col("id") % 211).alias("areaname"), (F.col("id") * F.col("id") % 9973).alias("value"))
+    text.land_csv(df.coalesce(1), path)
+    lines = "".join(f"{r.value}\n" for r in spark.read.text(path).collect())
+    assert sum(size for size, _ in _landed_files(spark, path)) < 0.9 * len(gzip.compress(lines.encode(), 1))
+
+
 def test_one_task_lands_many_short_files(spark, monkeypatch):
     monkeypatch.setattr(text, "ROWS_PER_FILE", 100)
     path = f"{run_folder(spark, 'test-short-files')}/feed"

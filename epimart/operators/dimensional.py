@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import bounded_broadcast, cut_lineage
+from ..session import bounded_broadcast, store_rows
 from .transform import expand_stored_copies
 
 
@@ -62,7 +62,7 @@ def gapless_row_numbers(
 
     1. Count the copies of every distinct row, so that a row repeated a third of the table is sorted only once.
     2. Range-partition the distinct rows by ``order`` and then by their other columns, sort each partition and sum up
-       the copies before each row. Range bounds come from sampling, so this one partitioning is checkpointed: the
+       the copies before each row. Range bounds come from sampling, so the rows are stored with their partition: the
        sums per partition and the numbers must not come from two different ones.
     3. Turn the sums per partition, one row each however large the input, into offsets, send them to all tasks, and
        make the copies again, each with its own number.
@@ -77,7 +77,7 @@ def gapless_row_numbers(
     sort_cols = _ordered(order) + [F.col(c).asc_nulls_first() for c in cols if c not in order]
     ranged = distinct.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
     tagged = ranged.select("*", F.spark_partition_id().alias("_gl_part"), F.lit(0).cast("long").alias("_gl_start"))
-    summed = cut_lineage(tagged.mapInArrow(_running_copies, tagged.schema))
+    summed = store_rows(tagged.mapInArrow(_running_copies, tagged.schema), "numbering")
     sizes = summed.groupBy("_gl_part").agg(F.sum("_gl_copies").alias("size")).collect()
     offsets, running = [], 0
     for row in sorted(sizes, key=lambda r: r["_gl_part"]):

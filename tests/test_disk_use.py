@@ -1,6 +1,7 @@
-"""What jobs leave on disk."""
+"""What jobs leave on disk, and what they send through it."""
 
 import os
+import re
 import time
 
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from epimart import jobs
 from epimart.operators.dimensional import gapless_row_numbers
+from epimart.operators.timeseries import cumulative_to_incremental
 from epimart.plans import warehouse
 from epimart.session import checkpoint_root
 from epimart.sources.feeds import Feeds
@@ -39,3 +41,11 @@ def test_numbering_stores_its_rows_compressed(spark):
     before = stored()
     gapless_row_numbers(rows, ["day", "area"], "rid", partitions=4)
     assert 0 < stored() - before < 10 * 200_000
+
+
+def test_increments_shuffle_only_what_copies_are_made_from(spark):
+    totals = spark.createDataFrame([("R", 1, 5), ("R", 2, 9)], "k string, day int, total int")
+    out = cumulative_to_incremental(totals, ["k"], ["day", "total"], {"total": "new"})
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    (shuffled,) = re.findall(r"hashpartitioning\(([^)]*), \d+\), REPARTITION_BY_NUM", plan)
+    assert {c.split("#")[0] for c in shuffled.split(", ")} == {"k", "day", "total", "_first_new", "_chunk"}

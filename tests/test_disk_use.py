@@ -11,7 +11,8 @@ from epimart import jobs
 from epimart.operators.dimensional import gapless_row_numbers
 from epimart.operators.timeseries import cumulative_to_incremental
 from epimart.plans import warehouse
-from epimart.session import checkpoint_root
+from epimart.session import checkpoint_root, run_folder
+from epimart.sources import text
 from epimart.sources.feeds import Feeds
 
 
@@ -49,3 +50,20 @@ def test_increments_shuffle_only_what_copies_are_made_from(spark):
     plan = out._jdf.queryExecution().executedPlan().toString()
     (shuffled,) = re.findall(r"hashpartitioning\(([^)]*), \d+\), REPARTITION_BY_NUM", plan)
     assert {c.split("#")[0] for c in shuffled.split(", ")} == {"k", "day", "total", "_first_new", "_chunk"}
+
+
+def test_landing_unchanged_rows_again_takes_no_more_room(spark):
+    root = run_folder(spark, "test-landings")
+    local = root.removeprefix("file:")
+
+    def land(*values: str) -> list[str]:
+        text.land_csv(spark.createDataFrame([(v,) for v in values], "x string").repartition(2), f"{root}/feed")
+        assert sorted(r.value for r in spark.read.text(f"{root}/feed").collect()) == sorted(values)
+        return sorted(name.split("-")[0] for name in os.listdir(local))
+
+    assert land("a", "b") == ["feed"]
+    assert land("a", "b") == ["feed"]
+    assert land("a", "c") == ["feed", "feed.replaced"]  # files of the same length, but not the same rows
+    part = next(name for name in os.listdir(f"{local}/feed") if name.startswith("part-"))
+    os.remove(f"{local}/feed/{part}")
+    assert land("a", "c") == ["feed", "feed.replaced", "feed.replaced"]
